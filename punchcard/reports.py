@@ -10,7 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from punchcard.plans import ledger, membership, points, purchases, quality, visits
+from punchcard.plans import (
+    approximate,
+    baskets,
+    ledger,
+    membership,
+    models,
+    points,
+    purchases,
+    quality,
+    visits,
+)
 from punchcard.sources.tables import load_tables
 
 
@@ -208,3 +218,51 @@ def product_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchase_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return quality.purchase_quality_report(t.purchases, t.menu)
+
+
+def approx_item_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return approximate.approx_item_buyers(t.purchases, t.menu)
+
+
+def approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_daily_visitors(load_tables(spark, tables_dir).purchases)
+
+
+def approx_spend_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return approximate.approx_spend_percentiles(t.purchases, t.menu)
+
+
+def approx_top_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return approximate.approx_top_items(t.purchases, t.menu)
+
+
+def purchase_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.purchase_sample(load_tables(spark, tables_dir).purchases)
+
+
+def same_day_item_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return baskets.same_day_item_pairs(t.purchases, t.menu)
+
+
+def item_affinity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return baskets.item_affinity_components(t.purchases, t.menu)
+
+
+def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return models.rfm_segments(t.purchases, t.menu)
+
+
+def member_join_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return models.member_join_propensity(t.purchases, t.menu, t.members)
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return models.daily_revenue_forecast(t.purchases, t.menu)
