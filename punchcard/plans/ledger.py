@@ -91,3 +91,21 @@ SELECT *, CASE WHEN is_member = 'Y' THEN
           END AS purchase_rank
 FROM ledger
 """
+
+
+def flagged_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Every priced purchase with its Y/N member flag: the ledger without blank member rows."""
+    lines = purchase_lines(
+        priced(purchases, menu), ["customer_id", "order_date", "product_name", "price"]
+    )
+    flagged = lines.join(members.select("customer_id", "join_date"), "customer_id", "left")
+    return expand_units(
+        flagged.select(
+            "customer_id",
+            "order_date",
+            "product_name",
+            "price",
+            membership_flag(F.col("order_date"), F.col("join_date")).alias("is_member"),
+            "units",
+        )
+    )

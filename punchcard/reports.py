@@ -12,16 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from punchcard.plans import (
     approximate,
+    balances,
     baskets,
     ledger,
+    maintenance,
     membership,
     models,
     points,
+    publish,
     purchases,
     quality,
     visits,
 )
-from punchcard.sources.tables import load_tables
+from punchcard.sources.tables import load_tables, table_path
+from punchcard.sources.workspace import job_folder
+from punchcard.streaming import jobs as stream_jobs
+from punchcard.streaming.sources import member_update_stream, purchase_stream
 
 
 def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,3 +272,111 @@ def member_join_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return models.daily_revenue_forecast(t.purchases, t.menu)
+
+
+# --- jobs that maintain tables ---------------------------------------------------
+#
+# These keep their tables under the session's shared checkpoint folder, in a
+# subfolder per job and input folder, so running one again on the same input
+# finds its earlier work and changes nothing.
+
+
+def menu_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = job_folder(spark, "menu_load", tables_dir)
+    return maintenance.load_menu(spark, table_path(tables_dir, "menu"), f"{target}/menu")
+
+
+def purchases_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "purchases_ingest", tables_dir)
+    return maintenance.ingest_purchase_files(
+        spark, tables_dir, f"{root}/curated", f"{root}/quarantine", file_glob="purchases.parquet"
+    )
+
+
+def members_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "members_upsert", tables_dir)
+    return maintenance.upsert_members(
+        spark, t.members, t.member_updates, f"{root}/members", f"{root}/quarantine"
+    )
+
+
+def members_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "members_history", tables_dir)
+    return maintenance.record_member_history(
+        spark, t.members, t.member_updates, f"{root}/history", f"{root}/quarantine"
+    )
+
+
+def ledger_table_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "ledger_table_write", tables_dir)
+    return publish.write_ledger_table(spark, load_tables(spark, tables_dir), f"{root}/ledger")
+
+
+def loyalty_marts_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "loyalty_marts_publish", tables_dir)
+    return publish.publish_loyalty_marts(spark, load_tables(spark, tables_dir), root)
+
+
+def points_balance_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "points_balance_incremental", tables_dir)
+    return balances.update_points_balance(spark, t.purchases, t.menu, t.members, root)
+
+
+# --- streaming jobs over the purchases file as it lands in the tables folder ------
+
+
+def _purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purchase_stream(spark, tables_dir, file_glob="purchases.parquet")
+
+
+def purchases_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "purchases_stream_ingest", tables_dir)
+    return stream_jobs.ingest_purchase_stream(spark, _purchases(spark, tables_dir), root)
+
+
+def members_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "members_stream_upsert", tables_dir)
+    updates = member_update_stream(spark, tables_dir, file_glob="member_updates.parquet")
+    return stream_jobs.members_stream_upsert(spark, updates, t.members, root)
+
+
+def stream_customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "stream_customer_spend", tables_dir)
+    return stream_jobs.stream_customer_spend(spark, _purchases(spark, tables_dir), t.menu, root)
+
+
+def stream_member_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "stream_member_points", tables_dir)
+    return stream_jobs.stream_member_points(
+        spark, _purchases(spark, tables_dir), t.menu, t.members, root
+    )
+
+
+def stream_visit_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "stream_visit_days", tables_dir)
+    return stream_jobs.stream_visit_days(spark, _purchases(spark, tables_dir), root)
+
+
+def stream_daily_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "stream_daily_item_counts", tables_dir)
+    return stream_jobs.stream_daily_item_counts(spark, _purchases(spark, tables_dir), t.menu, root)
+
+
+def stream_purchase_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "stream_purchase_flags", tables_dir)
+    return stream_jobs.stream_purchase_flags(
+        spark, _purchases(spark, tables_dir), t.menu, t.members, root
+    )
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "stream_late_arrivals", tables_dir)
+    return stream_jobs.stream_late_arrivals(spark, _purchases(spark, tables_dir), root)
