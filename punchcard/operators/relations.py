@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from punchcard.operators.lineage import materialize
+
 MENU_COLUMNS = ("product_id", "product_name", "price")
 
 
@@ -85,3 +87,21 @@ def keep_top_rank(
     name = rank_col or "_rank"
     ranked = df.withColumn(name, F.dense_rank().over(window)).where(F.col(name) <= max_rank)
     return ranked if rank_col else ranked.drop(name)
+
+
+# Largest row count of a derived table that is broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialize a derived table and mark it for broadcast only if its size is proven small.
+
+    The table is written to the shared checkpoint folder, then its rows are
+    counted up to ``max_rows + 1``. Within the bound it is broadcast, so the
+    large side of the join stays where it is; beyond it the join falls back to
+    a shuffle join chosen by the planner.
+    """
+    written = materialize(df)
+    if written.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(written)
+    return written

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import AMOUNT_TYPE, month_start
-from punchcard.operators.relations import keep_top_rank, priced, purchase_lines, with_menu
+from punchcard.operators.lineage import materialize
+from punchcard.operators.relations import (
+    broadcast_if_bounded,
+    keep_top_rank,
+    priced,
+    purchase_lines,
+    with_menu,
+)
 
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -156,10 +163,16 @@ FROM dated d JOIN firsts f
 
 
 def best_selling_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """The item name or names bought most often, with their count; ties kept."""
+    """The item name or names bought most often, with their count; ties kept.
+
+    The maximum is a window over the per-name counts, one row per item name,
+    so purchases are scanned once.
+    """
     counts = item_purchase_counts(purchases, menu)
-    most = counts.agg(F.max("times_purchased")).scalar()
-    return counts.where(F.col("times_purchased") == most)
+    most = F.max("times_purchased").over(Window.partitionBy())
+    return counts.withColumn("_most", most).where(F.col("times_purchased") == F.col("_most")).drop(
+        "_most"
+    )
 
 
 BEST_SELLING_ITEMS_SQL = """
@@ -178,10 +191,13 @@ def top_spenders(purchases: DataFrame, menu: DataFrame, k: int = 100) -> DataFra
     A global rank window would put every customer in one task. Instead the
     ``k`` largest totals are found with a distributed top-k (each partition
     keeps its own ``k`` best), their minimum becomes the cut, and only the
-    customers at or above the cut are ranked.
+    customers at or above the cut are ranked. Spend per customer is
+    checkpointed once and read by both steps.
     """
-    spend = customer_spend(purchases, menu).where(
-        F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()
+    spend = materialize(
+        customer_spend(purchases, menu).where(
+            F.col("customer_id").isNotNull() & F.col("total_amount").isNotNull()
+        )
     )
     cut = (
         spend.orderBy(F.col("total_amount").desc())
@@ -287,18 +303,21 @@ def daily_price_rank(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     Ranking every purchase in a window per day would put a whole day in one
     task. The rank only depends on the day's distinct prices, so those are
     ranked (a table of days times menu prices) and joined back on the
-    null-safe pair (order_date, price); adaptive execution broadcasts that
-    small ranked table once its real size is known.
+    null-safe pair (order_date, price). The ranked table is materialized and
+    broadcast when its row count is within a proven bound, so the purchases
+    are never shuffled for the join.
     """
     sales = priced(purchases, menu).select("customer_id", "order_date", "product_name", "price")
     day_prices = sales.select("order_date", "price").distinct()
     rank = F.dense_rank().over(
         Window.partitionBy("order_date").orderBy(F.col("price").desc_nulls_last())
     )
-    ranks = day_prices.select(
-        F.col("order_date").alias("rank_date"),
-        F.col("price").alias("rank_price"),
-        rank.cast("int").alias("price_rank"),
+    ranks = broadcast_if_bounded(
+        day_prices.select(
+            F.col("order_date").alias("rank_date"),
+            F.col("price").alias("rank_price"),
+            rank.cast("int").alias("price_rank"),
+        )
     )
     joined = sales.join(
         ranks,
