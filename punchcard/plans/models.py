@@ -87,7 +87,11 @@ def rfm_segments(
     z_cols = [f"z_{c}" for c in RFM_FEATURES]
     points = [F.col(c) for c in z_cols]
     distinct_points = features.select(*z_cols).distinct().limit(k).count()
-    k = max(1, min(k, distinct_points))
+    if distinct_points == 0:
+        return features.select(
+            "customer_id", "recency_days", "frequency", "monetary", F.lit(0).alias("segment")
+        )
+    k = min(k, distinct_points)
     vectors = VectorAssembler(inputCols=z_cols, outputCol="features").transform(features)
     model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vectors)
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
@@ -191,6 +195,11 @@ def member_join_propensity(
     train = data.where(~is_held_out(F.col("customer_id"))).withColumn(
         "label_d", F.col("label").cast("double")
     )
+    classes = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
+    if len(classes) < 2:
+        # Nothing to separate: every customer gets the training share of members.
+        share = float(classes.get(1, 0)) / max(1, sum(classes.values()))
+        return data.select("customer_id", "label", F.lit(share).alias("score"))
     model = LogisticRegression(
         featuresCol="features", labelCol="label_d", maxIter=100, regParam=0.001
     ).fit(train)
@@ -233,12 +242,16 @@ def daily_revenue_forecast(
             inputCols=[f"wd{d}" for d in range(1, 8)] + ["trend"], outputCol="features"
         ).transform(framed)
 
-    model = LinearRegression(featuresCol="features", labelCol="label", fitIntercept=False).fit(
-        design(daily)
-    )
     days = daily.sparkSession.range(1, horizon_days + 1).select(
         F.date_add(F.lit(cutoff), F.col("id").cast("int")).alias("day")
     )
+    if daily.limit(1).count() == 0:
+        return days.select(
+            F.col("day").alias("forecast_date"), F.lit(0.0).alias("revenue_forecast")
+        )
+    model = LinearRegression(featuresCol="features", labelCol="label", fitIntercept=False).fit(
+        design(daily)
+    )
     forecast = model.transform(design(days))
     return forecast.select(
         F.col("day").alias("forecast_date"),
