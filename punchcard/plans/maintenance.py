@@ -151,15 +151,18 @@ def invalid_member_events(updates: DataFrame) -> DataFrame:
     )
 
 
-def _newest_first() -> list[F.Column]:
-    return [F.col("changed_at").desc_nulls_last(), F.col("update_id").desc_nulls_last()]
-
-
 def latest_member_events(updates: DataFrame) -> DataFrame:
-    """Each customer's deciding event: the last valid one by changed_at, then update_id."""
+    """Each customer's deciding event: the last valid one by changed_at, then update_id.
+
+    A ``max`` over a struct ordered (changed_at, update_id, ...) picks it as an
+    aggregate, so Spark combines it map-side and a customer with a huge number
+    of events never has them sorted in one task.
+    """
     events = valid_member_events(updates)
-    pick = F.row_number().over(Window.partitionBy("customer_id").orderBy(*_newest_first()))
-    return events.withColumn("_pick", pick).where(F.col("_pick") == 1).drop("_pick")
+    last = F.max(F.struct("changed_at", "update_id", "join_date", "change_type")).alias("e")
+    return events.groupBy("customer_id").agg(last).select(
+        "e.update_id", "customer_id", "e.join_date", "e.change_type", "e.changed_at"
+    )
 
 
 def merge_member_events(state: DataFrame, updates: DataFrame) -> DataFrame:
@@ -288,17 +291,39 @@ def member_history(members: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def close_versions(versions: DataFrame) -> DataFrame:
-    """Set each version's ``valid_to`` to the next version's ``valid_from``."""
-    order = Window.partitionBy("customer_id").orderBy(
-        F.col("update_id").isNotNull(), F.col("valid_from").asc_nulls_first(), "update_id"
-    )
-    return versions.select(
+    """Set each version's ``valid_to`` to the next version's ``valid_from``.
+
+    Versions are ordered per customer: initial rows (no event) first, then by
+    valid_from and update_id. To keep a customer with very many versions from
+    landing in one task, the ordering runs within (customer, UTC day of
+    valid_from) slices; the last version of a slice is then closed by the first
+    ``valid_from`` of the customer's next slice, found with a window over one
+    summary row per slice.
+    """
+    day = F.floor(F.unix_micros("valid_from") / F.lit(86_400_000_000))
+    sliced = versions.withColumn("_slice", day)
+    order = [F.col("update_id").isNotNull(), F.col("valid_from").asc_nulls_first(), "update_id"]
+    inside = Window.partitionBy("customer_id", "_slice").orderBy(*order)
+    within = sliced.withColumn("_next", F.lead("valid_from").over(inside))
+    starts = sliced.groupBy("customer_id", "_slice").agg(F.min("valid_from").alias("_first"))
+    following = Window.partitionBy("customer_id").orderBy(F.col("_slice").asc_nulls_first())
+    handover = starts.select(
         "customer_id",
+        "_slice",
+        F.lead("_first").over(following).alias("_next_slice_first"),
+    )
+    joined = within.join(
+        handover,
+        (within.customer_id == handover.customer_id) & within._slice.eqNullSafe(handover._slice),
+        "inner",
+    )
+    return joined.select(
+        within.customer_id,
         "update_id",
         "join_date",
         "deleted",
         "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
+        F.coalesce(F.col("_next"), F.col("_next_slice_first")).alias("valid_to"),
     )
 
 
