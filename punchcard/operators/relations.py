@@ -43,11 +43,49 @@ def with_menu(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return purchases.join(menu.select(*MENU_COLUMNS), "product_id", "left")
 
 
+PRICED_COLUMNS = ("customer_id", "order_date", "product_name", "price")
+
+
 def purchase_lines(
     rows: DataFrame, keys: Sequence[str], units: str = "units"
 ) -> DataFrame:
-    """Collapse identical ``keys`` into one line carrying their row count."""
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(units))
+    """Collapse identical ``keys`` into one line carrying how many purchases it stands for.
+
+    Rows that already carry ``units`` (lines themselves) are summed; plain rows
+    count one each.
+    """
+    weight = F.sum(units) if units in rows.columns else F.count(F.lit(1))
+    return rows.groupBy(*keys).agg(weight.cast("long").alias(units))
+
+
+def priced_rows(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Priced purchases as weighted rows: one row per purchase with ``units`` 1."""
+    return priced(purchases, menu).select(*PRICED_COLUMNS, F.lit(1).cast("long").alias("units"))
+
+
+def priced_lines(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Priced purchases compacted to one line per customer, day, item name and price.
+
+    Every analysis that accepts ``lines`` gives the same result from this
+    table as from ``purchases`` and ``menu``, so a job running many of them can
+    compute it once and share it.
+    """
+    return purchase_lines(priced_rows(purchases, menu), PRICED_COLUMNS)
+
+
+def weighted_rows(purchases: DataFrame, menu: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """Shared ``lines`` when given, otherwise one weighted row per priced purchase."""
+    return lines if lines is not None else priced_rows(purchases, menu)
+
+
+def compacted_lines(purchases: DataFrame, menu: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """Shared ``lines`` when given, otherwise the priced lines of ``purchases``."""
+    return lines if lines is not None else priced_lines(purchases, menu)
+
+
+def times_units(col: str) -> Column:
+    """A per-purchase value multiplied by the number of purchases the row stands for."""
+    return F.col(col) * F.col("units")
 
 
 def expand_units(lines: DataFrame, units: str = "units", outer: bool = False) -> DataFrame:

@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import membership_flag
-from punchcard.operators.relations import expand_units, priced, purchase_lines
+from punchcard.operators.relations import compacted_lines, expand_units
 
 LEDGER_COLUMNS = ["customer_id", "order_date", "product_name", "price", "is_member"]
 
 
-def _ledger_lines(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    lines = purchase_lines(
-        priced(purchases, menu), ["customer_id", "order_date", "product_name", "price"]
-    )
+def _ledger_lines(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None
+) -> DataFrame:
+    lines = compacted_lines(purchases, menu, lines)
     member_keys = members.select(
         F.col("customer_id").alias("member_id"), F.col("join_date")
     )
@@ -40,12 +40,15 @@ def _ledger_lines(purchases: DataFrame, menu: DataFrame, members: DataFrame) ->
     )
 
 
-def purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def purchase_ledger(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Every priced purchase with a Y/N member flag, plus a blank row per non-buying member.
 
-    Sorted by customer, NULL first.
+    Sorted by customer, NULL first. ``lines``, when given, is
+    ``priced_lines(purchases, menu)`` shared between analyses.
     """
-    lines = _ledger_lines(purchases, menu, members)
+    lines = _ledger_lines(purchases, menu, members, lines)
     ordered = lines.orderBy(F.col("customer_id").asc_nulls_first())
     return expand_units(ordered, outer=True)
 
@@ -60,7 +63,9 @@ ORDER BY s.customer_id NULLS FIRST
 """
 
 
-def ranked_purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def ranked_purchase_ledger(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """The purchase ledger with each member purchase's date rank among the customer's rows.
 
     The rank counts all of the customer's ledger rows with an earlier date
@@ -68,7 +73,7 @@ def ranked_purchase_ledger(purchases: DataFrame, menu: DataFrame, members: DataF
     share a rank and leave a gap; 'N' rows show NULL. On lines the rank is
     one plus the units on strictly earlier days.
     """
-    lines = _ledger_lines(purchases, menu, members)
+    lines = _ledger_lines(purchases, menu, members, lines)
     by_day = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first())
     up_to_day = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     same_day = Window.partitionBy("customer_id", "order_date")
@@ -93,11 +98,11 @@ FROM ledger
 """
 
 
-def flagged_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def flagged_purchases(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Every priced purchase with its Y/N member flag: the ledger without blank member rows."""
-    lines = purchase_lines(
-        priced(purchases, menu), ["customer_id", "order_date", "product_name", "price"]
-    )
+    lines = compacted_lines(purchases, menu, lines)
     flagged = lines.join(members.select("customer_id", "join_date"), "customer_id", "left")
     return expand_units(
         flagged.select(

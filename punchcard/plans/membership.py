@@ -16,22 +16,33 @@ from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import AMOUNT_TYPE, month_index, month_start
 from punchcard.operators.relations import (
+    PRICED_COLUMNS,
     attach_membership,
     expand_units,
     keep_top_rank,
     priced,
+    priced_rows,
     purchase_lines,
+    times_units,
 )
 
-LINE_KEYS = ["customer_id", "order_date", "product_name", "price"]
 
+def _known(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
 
-def member_lines(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Priced purchase lines of members, with each member's join date."""
-    rows = priced(
-        purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), menu
-    )
-    return attach_membership(purchase_lines(rows, LINE_KEYS), members)
+
+def member_lines(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
+    """Priced purchase lines of members, with each member's join date.
+
+    ``lines``, when given, is ``priced_lines(purchases, menu)`` computed once
+    and shared between analyses; every analysis here accepts it and gives the
+    same result.
+    """
+    if lines is None:
+        lines = purchase_lines(priced_rows(_known(purchases), menu), PRICED_COLUMNS)
+    return attach_membership(_known(lines), members)
 
 
 def _items_on_ranked_day(lines: DataFrame, latest: bool) -> DataFrame:
@@ -40,10 +51,14 @@ def _items_on_ranked_day(lines: DataFrame, latest: bool) -> DataFrame:
     return expand_units(day.select("customer_id", "product_name", "units"))
 
 
-def first_items_as_member(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def first_items_as_member(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Every purchase on each member's first buying day on or after joining."""
-    lines = member_lines(purchases, menu, members).where(F.col("order_date") >= F.col("join_date"))
-    return _items_on_ranked_day(lines, latest=False)
+    kept = member_lines(purchases, menu, members, lines).where(
+        F.col("order_date") >= F.col("join_date")
+    )
+    return _items_on_ranked_day(kept, latest=False)
 
 
 FIRST_ITEMS_AS_MEMBER_SQL = """
@@ -60,11 +75,13 @@ SELECT customer_id, product_name FROM ranked WHERE r = 1
 
 
 def earliest_items_before_joining(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
 ) -> DataFrame:
     """Every purchase on each member's oldest buying day strictly before joining."""
-    lines = member_lines(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    return _items_on_ranked_day(lines, latest=False)
+    kept = member_lines(purchases, menu, members, lines).where(
+        F.col("order_date") < F.col("join_date")
+    )
+    return _items_on_ranked_day(kept, latest=False)
 
 
 EARLIEST_ITEMS_BEFORE_JOINING_SQL = """
@@ -81,11 +98,13 @@ SELECT customer_id, product_name FROM ranked WHERE r = 1
 
 
 def last_items_before_joining(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
 ) -> DataFrame:
     """Every purchase on each member's last buying day strictly before joining."""
-    lines = member_lines(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
-    return _items_on_ranked_day(lines, latest=True)
+    kept = member_lines(purchases, menu, members, lines).where(
+        F.col("order_date") < F.col("join_date")
+    )
+    return _items_on_ranked_day(kept, latest=True)
 
 
 LAST_ITEMS_BEFORE_JOINING_SQL = """
@@ -101,22 +120,27 @@ SELECT customer_id, product_name FROM ranked WHERE r = 1
 """
 
 
-def member_days(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def member_days(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Per member and buying day: priced items with a name, purchases and spend."""
-    rows = priced(
-        purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()), menu
-    )
+    rows = _known(lines) if lines is not None else priced_rows(_known(purchases), menu)
+    named = F.when(F.col("product_name").isNotNull(), F.col("units")).otherwise(F.lit(0))
     days = rows.groupBy("customer_id", "order_date").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count("product_name").alias("named_items"),
-        F.sum("price").alias("amount"),
+        F.sum("units").alias("purchases"),
+        F.sum(named).alias("named_items"),
+        F.sum(times_units("price")).alias("amount"),
     )
     return attach_membership(days, members)
 
 
-def spend_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def spend_before_joining(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Item count and spend of each member strictly before the join date."""
-    before = member_days(purchases, menu, members).where(F.col("order_date") < F.col("join_date"))
+    before = member_days(purchases, menu, members, lines).where(
+        F.col("order_date") < F.col("join_date")
+    )
     return before.groupBy("customer_id").agg(
         F.sum("named_items").cast("long").alias("total_items"),
         F.sum("amount").cast(AMOUNT_TYPE).alias("amount_spent"),

@@ -20,6 +20,8 @@ from punchcard.functions.expressions import (
     DEFAULT_PROMO_DAYS,
     DEFAULT_RATE,
 )
+from punchcard.operators.lineage import materialize
+from punchcard.operators.relations import priced_lines
 from punchcard.plans import ledger, membership, points, purchases
 from punchcard.sources.tables import Tables
 from punchcard.sources.versioned import VersionedTable
@@ -64,28 +66,44 @@ def loyalty_marts(
     multiplier: int = DEFAULT_MULTIPLIER,
     promo_days: int = DEFAULT_PROMO_DAYS,
     as_of: str = "2024-01-31",
+    lines: DataFrame | None = None,
 ) -> dict[str, Callable[[], DataFrame]]:
-    """The seventeen loyalty analyses, each as a deferred DataFrame builder."""
+    """The seventeen loyalty analyses, each as a deferred DataFrame builder.
+
+    ``lines`` is ``priced_lines(purchases, menu)`` to share among the
+    analyses; fifteen of them read only it, and visit days and the opening
+    day also read purchases.
+    """
     p, m, b = tables.purchases, tables.menu, tables.members
     return {
-        "customer_spend": lambda: purchases.customer_spend(p, m),
+        "customer_spend": lambda: purchases.customer_spend(p, m, lines),
         "visit_days": lambda: purchases.visit_days(p),
-        "opening_day_items": lambda: purchases.opening_day_items(p, m),
-        "item_purchase_counts": lambda: purchases.item_purchase_counts(p, m),
-        "favorite_items": lambda: purchases.favorite_items(p, m),
-        "first_items_as_member": lambda: membership.first_items_as_member(p, m, b),
-        "earliest_items_before_joining": lambda: membership.earliest_items_before_joining(p, m, b),
-        "spend_before_joining": lambda: membership.spend_before_joining(p, m, b),
-        "member_points": lambda: points.member_points(p, m, b, bonus_items, rate, multiplier),
-        "join_month_points": lambda: points.join_month_points(p, m, b, promo_days, rate, multiplier),
-        "purchase_ledger": lambda: ledger.purchase_ledger(p, m, b),
-        "ranked_purchase_ledger": lambda: ledger.ranked_purchase_ledger(p, m, b),
-        "first_items": lambda: purchases.first_items(p, m),
-        "best_selling_items": lambda: purchases.best_selling_items(p, m),
-        "last_items_before_joining": lambda: membership.last_items_before_joining(p, m, b),
-        "customer_points": lambda: points.customer_points(p, m, bonus_items, rate, multiplier),
+        "opening_day_items": lambda: purchases.opening_day_items(p, m, lines),
+        "item_purchase_counts": lambda: purchases.item_purchase_counts(p, m, lines),
+        "favorite_items": lambda: purchases.favorite_items(p, m, lines),
+        "first_items_as_member": lambda: membership.first_items_as_member(p, m, b, lines),
+        "earliest_items_before_joining": lambda: membership.earliest_items_before_joining(
+            p, m, b, lines
+        ),
+        "spend_before_joining": lambda: membership.spend_before_joining(p, m, b, lines),
+        "member_points": lambda: points.member_points(
+            p, m, b, bonus_items, rate, multiplier, lines
+        ),
+        "join_month_points": lambda: points.join_month_points(
+            p, m, b, promo_days, rate, multiplier, lines
+        ),
+        "purchase_ledger": lambda: ledger.purchase_ledger(p, m, b, lines),
+        "ranked_purchase_ledger": lambda: ledger.ranked_purchase_ledger(p, m, b, lines),
+        "first_items": lambda: purchases.first_items(p, m, lines),
+        "best_selling_items": lambda: purchases.best_selling_items(p, m, lines),
+        "last_items_before_joining": lambda: membership.last_items_before_joining(
+            p, m, b, lines
+        ),
+        "customer_points": lambda: points.customer_points(
+            p, m, bonus_items, rate, multiplier, lines
+        ),
         "points_as_of": lambda: points.points_as_of(
-            p, m, b, as_of, bonus_items, promo_days, rate, multiplier
+            p, m, b, as_of, bonus_items, promo_days, rate, multiplier, lines
         ),
     }
 
@@ -102,11 +120,15 @@ def publish_loyalty_marts(
 ) -> DataFrame:
     """Run every loyalty analysis, publish each under ``target``, and write a manifest.
 
-    Each analysis table is replaced atomically on its own; the manifest,
-    written last, lists every analysis with the row count of the version just
-    published. Returns the manifest.
+    Purchases are priced and compacted to lines once, checkpointed to the
+    shared checkpoint folder, and every analysis that can reads those lines
+    instead of scanning and shuffling purchases again. Each analysis table is
+    replaced atomically on its own; the manifest, written last, lists every
+    analysis with the row count of the version just published. Returns the
+    manifest.
     """
-    builders = loyalty_marts(tables, bonus_items, rate, multiplier, promo_days, as_of)
+    lines = materialize(priced_lines(tables.purchases, tables.menu))
+    builders = loyalty_marts(tables, bonus_items, rate, multiplier, promo_days, as_of, lines)
     counts = []
     for name in MART_NAMES:
         table = VersionedTable(spark, f"{target.rstrip('/')}/{name}")

@@ -20,16 +20,24 @@ from punchcard.operators.relations import (
     keep_top_rank,
     priced,
     purchase_lines,
+    times_units,
+    weighted_rows,
     with_menu,
 )
 
 
-def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Total price paid by each customer over all priced purchases."""
+def customer_spend(
+    purchases: DataFrame, menu: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
+    """Total price paid by each customer over all priced purchases.
+
+    ``lines``, when given, is ``priced_lines(purchases, menu)`` computed once
+    and shared between analyses; the result is the same.
+    """
     return (
-        priced(purchases, menu)
+        weighted_rows(purchases, menu, lines)
         .groupBy("customer_id")
-        .agg(F.sum("price").cast(AMOUNT_TYPE).alias("total_amount"))
+        .agg(F.sum(times_units("price")).cast(AMOUNT_TYPE).alias("total_amount"))
     )
 
 
@@ -53,7 +61,9 @@ FROM purchases GROUP BY customer_id
 """
 
 
-def opening_day_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def opening_day_items(
+    purchases: DataFrame, menu: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Distinct customer and item pairs bought on the table's earliest order date.
 
     The earliest date is taken over all purchases, priced or not, as one
@@ -61,9 +71,13 @@ def opening_day_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     row. Sorted by customer, NULL first.
     """
     opening_day = purchases.agg(F.min("order_date")).scalar()
-    return (
+    on_day = (
         priced(purchases.where(F.col("order_date") == opening_day), menu)
-        .select("customer_id", "product_name")
+        if lines is None
+        else lines.where(F.col("order_date") == opening_day)
+    )
+    return (
+        on_day.select("customer_id", "product_name")
         .distinct()
         .orderBy(F.col("customer_id").asc_nulls_first())
     )
@@ -77,12 +91,15 @@ ORDER BY p.customer_id NULLS FIRST
 """
 
 
-def item_purchase_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def item_purchase_counts(
+    purchases: DataFrame, menu: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Purchase count of every sold item name; the NULL name counts 0."""
+    named = F.when(F.col("product_name").isNotNull(), F.col("units")).otherwise(F.lit(0))
     return (
-        priced(purchases, menu)
+        weighted_rows(purchases, menu, lines)
         .groupBy("product_name")
-        .agg(F.count("product_name").alias("times_purchased"))
+        .agg(F.sum(named).cast("long").alias("times_purchased"))
     )
 
 
@@ -93,12 +110,14 @@ GROUP BY m.product_name
 """
 
 
-def customer_item_counts(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def customer_item_counts(
+    purchases: DataFrame, menu: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """How many times each customer bought each item name."""
     return (
-        priced(purchases, menu)
+        weighted_rows(purchases, menu, lines)
         .groupBy("customer_id", "product_name")
-        .agg(F.count(F.lit(1)).alias("times_purchased"))
+        .agg(F.sum("units").cast("long").alias("times_purchased"))
     )
 
 
@@ -109,13 +128,15 @@ GROUP BY p.customer_id, m.product_name
 """
 
 
-def favorite_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def favorite_items(
+    purchases: DataFrame, menu: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Each customer's most bought item names, ties kept; ``item_rank`` is always 1.
 
     The window runs over per-customer item counts, at most one row per item
     name per customer, so a heavy customer is a small partition here.
     """
-    counts = customer_item_counts(purchases, menu)
+    counts = customer_item_counts(purchases, menu, lines)
     top = keep_top_rank(
         counts, ["customer_id"], [F.col("times_purchased").desc()], rank_col="item_rank"
     )
@@ -138,10 +159,12 @@ FROM ranked WHERE item_rank = 1
 """
 
 
-def first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def first_items(
+    purchases: DataFrame, menu: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """Distinct item names each customer bought on their own first dated buying day."""
     days = purchase_lines(
-        priced(purchases.where(F.col("order_date").isNotNull()), menu),
+        weighted_rows(purchases, menu, lines).where(F.col("order_date").isNotNull()),
         ["customer_id", "order_date", "product_name"],
     )
     first = keep_top_rank(days, ["customer_id"], [F.col("order_date").asc()])
@@ -162,13 +185,15 @@ FROM dated d JOIN firsts f
 """
 
 
-def best_selling_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def best_selling_items(
+    purchases: DataFrame, menu: DataFrame, lines: DataFrame | None = None
+) -> DataFrame:
     """The item name or names bought most often, with their count; ties kept.
 
     The maximum is a window over the per-name counts, one row per item name,
     so purchases are scanned once.
     """
-    counts = item_purchase_counts(purchases, menu)
+    counts = item_purchase_counts(purchases, menu, lines)
     most = F.max("times_purchased").over(Window.partitionBy())
     return counts.withColumn("_most", most).where(F.col("times_purchased") == F.col("_most")).drop(
         "_most"

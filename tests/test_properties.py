@@ -140,3 +140,16 @@ def test_spend_percentiles_empty_population(spark, size):
 def test_every_report_has_a_runner():
     for name in ("customer_spend", "ranked_purchase_ledger", "stream_late_arrivals"):
         assert callable(getattr(reports, name))
+
+
+def test_shared_lines_give_the_same_marts(spark):
+    from punchcard.operators.relations import priced_lines
+    from punchcard.plans.publish import loyalty_marts
+
+    t = load_tables(spark, tables_dir("odd"))
+    lines = priced_lines(t.purchases, t.menu).cache()
+    direct = loyalty_marts(t)
+    shared = loyalty_marts(t, lines=lines)
+    for name in direct:
+        assert multiset(direct[name]()) == multiset(shared[name]()), name
+    lines.unpersist()
