@@ -60,9 +60,40 @@ class VersionedTable:
         return f"{self.root}/_commits"
 
     def current(self) -> Version | None:
-        """The newest committed version, or None for a table never written."""
+        """The newest committed version, or None for a table never written.
+
+        Marker folder names start with the zero-padded version, so listing the
+        names (a metadata call) finds the newest; only that marker is read. A
+        marker whose write never completed has no data file and is skipped.
+        """
+        names = self._marker_names()
+        if names is None:
+            return self._newest_of(f"{self._commits}/*")
+        for name in sorted(names, reverse=True):
+            head = self._newest_of(f"{self._commits}/{name}")
+            if head is not None:
+                return head
+        return None
+
+    def _marker_names(self) -> list[str] | None:
+        """Names under ``_commits`` via the Hadoop file system, or None if it is not reachable."""
+        context = self.spark.sparkContext
+        jvm = getattr(context, "_jvm", None)
+        if jvm is None:
+            return None
+        path = jvm.org.apache.hadoop.fs.Path(self._commits)
+        fs = path.getFileSystem(context._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        return [
+            status.getPath().getName()
+            for status in fs.listStatus(path)
+            if status.isDirectory() and not status.getPath().getName().startswith(("_", "."))
+        ]
+
+    def _newest_of(self, location: str) -> Version | None:
         try:
-            markers = self.spark.read.schema(_MARKER_SCHEMA).json(f"{self._commits}/*")
+            markers = self.spark.read.schema(_MARKER_SCHEMA).json(location)
             newest = markers.orderBy(markers.version.desc()).limit(1).collect()
         except AnalysisException:
             return None
