@@ -49,7 +49,11 @@ def purchase_ledger(
     ``priced_lines(purchases, menu)`` shared between analyses.
     """
     lines = _ledger_lines(purchases, menu, members, lines)
-    ordered = lines.orderBy(F.col("customer_id").asc_nulls_first())
+    # Order within a customer is open; sorting by day too lets the range
+    # partitioner split a customer with very many lines across partitions.
+    ordered = lines.orderBy(
+        F.col("customer_id").asc_nulls_first(), F.col("order_date").asc_nulls_first()
+    )
     return expand_units(ordered, outer=True)
 
 

@@ -19,6 +19,7 @@ from punchcard.plans import (
     membership,
     models,
     points,
+    primitives,
     publish,
     purchases,
     quality,
@@ -380,3 +381,138 @@ def stream_purchase_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_late_arrivals", tables_dir)
     return stream_jobs.stream_late_arrivals(spark, _purchases(spark, tables_dir), root)
+
+
+# --- building blocks, one relational operation each ---------------------------------
+
+
+def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.scan_table(spark, tables_dir)
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.project_columns(load_tables(spark, tables_dir))
+
+
+def project_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.project_star(load_tables(spark, tables_dir))
+
+
+def filter_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_equals(load_tables(spark, tables_dir))
+
+
+def filter_date_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_date_compare(load_tables(spark, tables_dir))
+
+
+def filter_and(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_and(load_tables(spark, tables_dir))
+
+
+def predicate_between(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.predicate_between(load_tables(spark, tables_dir))
+
+
+def case_when(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.case_when(load_tables(spark, tables_dir))
+
+
+def case_null_mask(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.case_null_mask(load_tables(spark, tables_dir))
+
+
+def filter_scalar_subquery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.filter_scalar_subquery(load_tables(spark, tables_dir))
+
+
+def cte_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.cte_chain(spark, load_tables(spark, tables_dir))
+
+
+def join_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.join_inner(load_tables(spark, tables_dir))
+
+
+def join_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.join_three_way(load_tables(spark, tables_dir))
+
+
+def join_date_inequality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.join_date_inequality(load_tables(spark, tables_dir))
+
+
+def join_date_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.join_date_interval(load_tables(spark, tables_dir))
+
+
+def join_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.join_full_outer(load_tables(spark, tables_dir))
+
+
+def agg_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_sum(load_tables(spark, tables_dir))
+
+
+def agg_count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_count_rows(load_tables(spark, tables_dir))
+
+
+def agg_count_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_count_column(load_tables(spark, tables_dir))
+
+
+def agg_count_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_count_distinct(load_tables(spark, tables_dir))
+
+
+def agg_global_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_global_min(load_tables(spark, tables_dir))
+
+
+def agg_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_distinct_rows(load_tables(spark, tables_dir))
+
+
+def agg_conditional_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.agg_conditional_sum(load_tables(spark, tables_dir))
+
+
+def window_popularity_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.window_popularity_rank(load_tables(spark, tables_dir))
+
+
+def window_visit_number(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.window_visit_number(load_tables(spark, tables_dir))
+
+
+def window_daily_price_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.window_daily_price_rank(load_tables(spark, tables_dir))
+
+
+def window_purchase_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.window_purchase_rank(load_tables(spark, tables_dir))
+
+
+def sort_ascending(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.sort_ascending(load_tables(spark, tables_dir))
+
+
+def top_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.top_per_group(load_tables(spark, tables_dir))
+
+
+def date_add_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.date_add_days(load_tables(spark, tables_dir))
+
+
+def date_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.date_month_end(load_tables(spark, tables_dir))
+
+
+def math_multiply(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.math_multiply(load_tables(spark, tables_dir))
+
+
+def string_equals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return primitives.string_equals(load_tables(spark, tables_dir))
