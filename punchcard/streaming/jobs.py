@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from punchcard.functions.expressions import (
     delay_days,
 )
 from punchcard.operators.relations import priced
-from punchcard.plans.balances import BALANCE_SCHEMA, add_points
+from punchcard.plans.balances import BALANCE_SCHEMA
 from punchcard.plans.ledger import flagged_purchases
 from punchcard.plans.maintenance import (
     MEMBER_STATE_SCHEMA,
@@ -41,7 +41,16 @@ from punchcard.plans.maintenance import (
 from punchcard.plans.points import member_points
 from punchcard.sources.tables import PURCHASES_SCHEMA
 from punchcard.sources.versioned import VersionedTable
-from punchcard.streaming.sinks import append_files, applied_batch, merge_batches, run
+from punchcard.streaming.sinks import (
+    append_files,
+    applied_batch,
+    latest_per_key,
+    merge_batches,
+    merge_on_read,
+    read_resolved,
+    run,
+    summed_per_key,
+)
 
 
 def _paths(root: str, name: str) -> tuple[str, str]:
@@ -59,20 +68,6 @@ def _read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
         raise
 
 
-def _same_key(left: str, right: str, keys: Sequence[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def upsert_rows(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``stored`` with the rows of ``updates`` replacing those of the same key (NULL = NULL)."""
-    kept = stored.alias("s").join(updates.alias("u"), _same_key("s", "u", keys), "left_anti")
-    return kept.unionByName(updates.select(*stored.columns))
-
-
 # --- ingestion -------------------------------------------------------------
 
 
@@ -109,11 +104,24 @@ def ingest_purchase_stream(spark: SparkSession, stream: DataFrame, root: str) ->
 # --- running aggregates ------------------------------------------------------
 
 
-def _upsert_merge(keys: Sequence[str]):
+SPEND_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("total_amount", T.DecimalType(22, 2)),
+    ]
+)
+
+VISIT_DAYS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("visit_days", T.LongType()),
+    ]
+)
+
+
+def _appending(resolve):
     def merge(batch: DataFrame, table: VersionedTable, batch_id: int) -> None:
-        stored = table.read()
-        result = batch if stored is None else upsert_rows(stored, batch, keys)
-        table.replace(result, {"batch_id": batch_id})
+        merge_on_read(table, batch, batch_id, resolve)
 
     return merge
 
@@ -133,19 +141,9 @@ def stream_customer_spend(
         .agg(F.sum("price").cast(AMOUNT_TYPE).alias("total_amount"))
     )
     result, ckpt = _paths(root, "result")
-    run(
-        merge_batches(
-            totals, spark, result, ckpt, "customer_spend", _upsert_merge(["customer_id"]), "update"
-        )
-    )
-    return VersionedTable(spark, result).read_or_empty(
-        T.StructType(
-            [
-                T.StructField("customer_id", T.StringType()),
-                T.StructField("total_amount", T.DecimalType(22, 2)),
-            ]
-        )
-    )
+    resolve = latest_per_key(["customer_id"])
+    run(merge_batches(totals, spark, result, ckpt, "customer_spend", _appending(resolve), "update"))
+    return read_resolved(VersionedTable(spark, result), resolve, SPEND_SCHEMA)
 
 
 def stream_visit_days(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
@@ -162,19 +160,9 @@ def stream_visit_days(spark: SparkSession, stream: DataFrame, root: str) -> Data
         .agg(F.count("order_date").alias("visit_days"))
     )
     result, ckpt = _paths(root, "result")
-    run(
-        merge_batches(
-            days, spark, result, ckpt, "visit_days", _upsert_merge(["customer_id"]), "update"
-        )
-    )
-    return VersionedTable(spark, result).read_or_empty(
-        T.StructType(
-            [
-                T.StructField("customer_id", T.StringType()),
-                T.StructField("visit_days", T.LongType()),
-            ]
-        )
-    )
+    resolve = latest_per_key(["customer_id"])
+    run(merge_batches(days, spark, result, ckpt, "visit_days", _appending(resolve), "update"))
+    return read_resolved(VersionedTable(spark, result), resolve, VISIT_DAYS_SCHEMA)
 
 
 def stream_member_points(
@@ -194,14 +182,15 @@ def stream_member_points(
     join) and added to the stored balances.
     """
 
+    resolve = summed_per_key(["customer_id"], {"total_points": "decimal(25,2)"})
+
     def merge(batch: DataFrame, table: VersionedTable, batch_id: int) -> None:
         earned = member_points(batch, menu, members, bonus_items, rate, multiplier)
-        stored = table.read_or_empty(BALANCE_SCHEMA)
-        table.replace(add_points(stored, earned), {"batch_id": batch_id})
+        merge_on_read(table, earned, batch_id, resolve)
 
     result, ckpt = _paths(root, "result")
     run(merge_batches(stream, spark, result, ckpt, "member_points", merge))
-    return VersionedTable(spark, result).read_or_empty(BALANCE_SCHEMA)
+    return read_resolved(VersionedTable(spark, result), resolve, BALANCE_SCHEMA)
 
 
 # --- per-row outputs -----------------------------------------------------------
@@ -271,6 +260,8 @@ def stream_daily_item_counts(
     late_root, _ = _paths(root, "late")
     closed_root, _ = _paths(root, "closed")
 
+    resolve = summed_per_key(["order_date", "product_name"], {"times_purchased": "bigint"})
+
     def merge(batch: DataFrame, table: VersionedTable, batch_id: int) -> None:
         rows = priced(batch.where(F.col("order_date").isNotNull()), menu)
         is_late = arrived_late(F.col("order_date"), F.col("loaded_at"), lateness_days)
@@ -288,13 +279,7 @@ def stream_daily_item_counts(
             .groupBy("order_date", "product_name")
             .agg(F.count(F.lit(1)).alias("times_purchased"))
         )
-        stored = table.read_or_empty(DAILY_COUNT_SCHEMA)
-        counts = (
-            stored.unionByName(fresh)
-            .groupBy("order_date", "product_name")
-            .agg(F.sum("times_purchased").cast("long").alias("times_purchased"))
-        )
-        table.replace(counts, {"batch_id": batch_id, "clock_micros": clock})
+        merge_on_read(table, fresh, batch_id, resolve, {"clock_micros": clock})
 
         closed = VersionedTable(spark, closed_root)
         closed_head = closed.current()
@@ -304,13 +289,14 @@ def stream_daily_item_counts(
         # A day D closes at 00:00 UTC of D + lateness_days.
         arrival_day = dt.datetime.fromtimestamp(clock / 1_000_000, dt.timezone.utc).date()
         through = (arrival_day - dt.timedelta(days=lateness_days)).isoformat()
-        newly = table.read().where(F.col("order_date") <= F.lit(through).cast("date"))
+        counts = read_resolved(table, resolve, DAILY_COUNT_SCHEMA)
+        newly = counts.where(F.col("order_date") <= F.lit(through).cast("date"))
         if closed_through is not None:
             newly = newly.where(F.col("order_date") > F.lit(closed_through).cast("date"))
         closed.append(newly, {"batch_id": batch_id, "closed_through": through})
 
     run(merge_batches(stream, spark, result, ckpt, "daily_item_counts", merge))
-    return VersionedTable(spark, result).read_or_empty(DAILY_COUNT_SCHEMA)
+    return read_resolved(VersionedTable(spark, result), resolve, DAILY_COUNT_SCHEMA)
 
 
 # --- members -------------------------------------------------------------------

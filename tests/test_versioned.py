@@ -32,3 +32,30 @@ def test_unfinished_marker_is_ignored(spark, scratch):
     assert rows(table.read()) == [(1, "a")]
     table.replace(spark.createDataFrame([(5, "e")], "k int, v string"))
     assert rows(table.read()) == [(5, "e")]
+
+
+def test_merge_on_read_resolves_through_compaction(spark, scratch):
+    from punchcard.streaming.sinks import latest_per_key, merge_on_read, read_resolved, summed_per_key
+
+    schema = "k string, v long"
+    latest = VersionedTable(spark, f"{scratch}/latest")
+    total = VersionedTable(spark, f"{scratch}/total")
+    pick = latest_per_key(["k"])
+    add = summed_per_key(["k"], {"v": "bigint"})
+    batches = [
+        [("a", 1), (None, 5)],
+        [("a", 2), ("b", 7)],
+        [("b", None)],
+        [("c", 3), (None, 6)],
+        [("a", 4)],
+    ]
+    for batch_id, batch in enumerate(batches):
+        df = spark.createDataFrame(batch, schema)
+        merge_on_read(latest, df, batch_id, pick, compact_every=2)
+        merge_on_read(total, df, batch_id, add, compact_every=2)
+    assert latest.current().state["batch_id"] == 4
+    assert len(latest.current().parts) <= 3
+    resolved = {tuple(r) for r in read_resolved(latest, pick, schema).collect()}
+    assert resolved == {("a", 4), ("b", None), ("c", 3), (None, 6)}
+    summed = {tuple(r) for r in read_resolved(total, add, schema).collect()}
+    assert summed == {("a", 7), ("b", 7), ("c", 3), (None, 11)}
