@@ -252,3 +252,112 @@ def test_plans_stay_in_the_jvm_without_products(diner, name):
     plan = ALL_PLANS[name](*diner)._jdf.queryExecution().executedPlan().toString()
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "NestedLoopJoin"):
         assert forbidden not in plan
+
+
+def _with_sales(spark, diner, extra):
+    s, m, b = diner
+    more = spark.createDataFrame(
+        [(c, d(o) if o else None, p, dt.datetime(2024, 3, 1)) for c, o, p in extra], s.schema
+    )
+    return s.unionByName(more), m, b
+
+
+def test_empty_sales(spark, diner):
+    s, m, b = diner
+    empty = s.limit(0)
+    for df in (
+        purchases.customer_spend(empty, m),
+        purchases.visit_days(empty),
+        purchases.opening_day_items(empty, m),
+        purchases.item_purchase_counts(empty, m),
+        purchases.favorite_items(empty, m),
+        membership.first_items_as_member(empty, m, b),
+        membership.earliest_items_before_joining(empty, m, b),
+        membership.spend_before_joining(empty, m, b),
+        points.member_points(empty, m, b),
+        points.join_month_points(empty, m, b),
+    ):
+        assert df.count() == 0
+    blank = [(None, None, None, None, "N")] * 5
+    same(ledger.purchase_ledger(empty, m, b), blank)
+    same(ledger.ranked_purchase_ledger(empty, m, b), [r + (None,) for r in blank])
+
+
+def test_empty_members(diner):
+    s, m, b = diner
+    none = b.limit(0)
+    for df in (
+        membership.first_items_as_member(s, m, none),
+        membership.earliest_items_before_joining(s, m, none),
+        membership.spend_before_joining(s, m, none),
+        points.member_points(s, m, none),
+        points.join_month_points(s, m, none),
+    ):
+        assert df.count() == 0
+    flags = [r.is_member for r in ledger.purchase_ledger(s, m, none).collect()]
+    assert len(flags) == 17 and set(flags) == {"N"}
+
+
+def test_unknown_product_on_an_earlier_day(spark, diner):
+    s, m, b = _with_sales(spark, diner, [("C", "2024-01-01", 99)])
+    assert purchases.opening_day_items(s, m).count() == 0
+    assert multiset_of(purchases.first_items(s, m)) == multiset_of(purchases.first_items(*diner[:2]))
+
+
+def multiset_of(df):
+    return Counter(canonical_rows([tuple(r) for r in df.collect()]))
+
+
+def test_sale_without_a_date(spark, diner):
+    s, m, b = _with_sales(spark, diner, [("A", None, 3)])
+    spend = {r[0]: r[1] for r in purchases.customer_spend(s, m).collect()}
+    assert spend["A"] == 80
+    assert multiset_of(purchases.visit_days(s)) == multiset_of(purchases.visit_days(diner[0]))
+    for build in (
+        membership.first_items_as_member,
+        membership.earliest_items_before_joining,
+        membership.spend_before_joining,
+        points.member_points,
+        points.join_month_points,
+    ):
+        assert multiset_of(build(s, m, b)) == multiset_of(build(*diner))
+    undated = [r for r in ledger.purchase_ledger(s, m, b).collect() if r.order_date is None and r.customer_id]
+    assert [r.is_member for r in undated] == ["N"]
+    before = {(r.order_date, r.product_name): r.purchase_rank
+              for r in ledger.ranked_purchase_ledger(*diner).collect() if r.customer_id == "A" and r.purchase_rank}
+    after = {(r.order_date, r.product_name): r.purchase_rank
+             for r in ledger.ranked_purchase_ledger(s, m, b).collect() if r.customer_id == "A" and r.purchase_rank}
+    assert after == {k: v + 1 for k, v in before.items()}
+
+
+def test_sale_without_a_customer(spark, diner):
+    s, m, b = _with_sales(spark, diner, [(None, "2024-01-05", 3)])
+    spend = {r[0]: r[1] for r in purchases.customer_spend(s, m).collect()}
+    assert spend[None] == 5
+    assert multiset_of(points.member_points(s, m, b)) == multiset_of(points.member_points(*diner))
+
+
+def test_soup_without_price_or_name(spark, diner):
+    s, _, b = diner
+    no_price = spark.createDataFrame(
+        [(i, n, None if n == "soup" else Decimal(p)) for i, n, p in MENU],
+        "product_id bigint, product_name string, price decimal(12,2)",
+    )
+    spend = {r[0]: r[1] for r in purchases.customer_spend(s, no_price).collect()}
+    assert spend["F"] is None
+    assert ("F", 1, None) in {tuple(r) for r in membership.spend_before_joining(s, no_price, b).collect()}
+    no_name = spark.createDataFrame(
+        [(i, None if n == "soup" else n, Decimal(p)) for i, n, p in MENU],
+        "product_id bigint, product_name string, price decimal(12,2)",
+    )
+    assert (None, 0) in {tuple(r) for r in purchases.item_purchase_counts(s, no_name).collect()}
+    assert (None, "F", 1, 1) in {tuple(r) for r in purchases.favorite_items(s, no_name).collect()}
+
+
+def test_renamed_item_merges_by_name(spark, diner):
+    s, _, _ = diner
+    renamed = spark.createDataFrame(
+        [(i, "noodles" if n == "soup" else n, Decimal(p)) for i, n, p in MENU],
+        "product_id bigint, product_name string, price decimal(12,2)",
+    )
+    same(purchases.item_purchase_counts(s, renamed), [("noodles", 13), ("sushi", 4)])
