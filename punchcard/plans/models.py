@@ -18,7 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punchcard.functions.expressions import AMOUNT_TYPE
+from punchcard.functions.expressions import AMOUNT_TYPE, is_standard_customer_code
 from punchcard.operators.lineage import materialize
 from punchcard.operators.relations import with_menu
 from punchcard.plans.purchases import daily_revenue
@@ -137,13 +137,28 @@ PROPENSITY_FEATURES = (
     "log_items",
     "log_span_days",
     "log_recency_days",
+    "log_active_months",
+    "first_visit_offset",
     "lines_per_visit",
+    "average_price",
     "weekend_share",
+    "standard_code",
 )
 
 
-def customer_behaviour(purchases: DataFrame, menu: DataFrame, as_of: str = "2024-12-31") -> DataFrame:
-    """Purchase-only features per customer code (no membership information)."""
+def customer_behaviour(
+    purchases: DataFrame,
+    menu: DataFrame,
+    span_start: str = "2023-01-01",
+    as_of: str = "2024-12-31",
+) -> DataFrame:
+    """Purchase-only features per customer code (no membership information).
+
+    Volume (purchases, visit days, spend, distinct items, active months),
+    timing (first visit, recency, span), habits (lines per visit, average
+    price, weekend share) and whether the code is well formed, since codes
+    typed with a variant spelling at the till are a different population.
+    """
     rows = with_menu(purchases.where(F.col("customer_id").isNotNull()), menu)
     weekend = F.dayofweek("order_date").isin(1, 7)
     stats = rows.groupBy("customer_id").agg(
@@ -151,12 +166,14 @@ def customer_behaviour(purchases: DataFrame, menu: DataFrame, as_of: str = "2024
         F.count_distinct("order_date").alias("visit_days"),
         F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("spend"),
         F.count_distinct("product_id").alias("items"),
+        F.count_distinct(F.trunc("order_date", "month")).alias("active_months"),
         F.min("order_date").alias("first_day"),
         F.max("order_date").alias("last_day"),
         F.avg(F.when(weekend, 1.0).otherwise(0.0)).alias("weekend_share"),
     )
     span = F.coalesce(F.datediff("last_day", "first_day"), F.lit(0))
     recency = F.coalesce(F.datediff(F.lit(as_of).cast("date"), F.col("last_day")), F.lit(0))
+    offset = F.coalesce(F.datediff(F.col("first_day"), F.lit(span_start).cast("date")), F.lit(0))
     return stats.select(
         "customer_id",
         F.log1p("purchases").alias("log_purchases"),
@@ -165,8 +182,14 @@ def customer_behaviour(purchases: DataFrame, menu: DataFrame, as_of: str = "2024
         F.log1p("items").alias("log_items"),
         F.log1p(F.greatest(span, F.lit(0))).alias("log_span_days"),
         F.log1p(F.greatest(recency, F.lit(0))).alias("log_recency_days"),
+        F.log1p("active_months").alias("log_active_months"),
+        offset.cast("double").alias("first_visit_offset"),
         (F.col("purchases") / F.greatest(F.col("visit_days"), F.lit(1))).alias("lines_per_visit"),
+        (F.col("spend") / F.greatest(F.col("purchases"), F.lit(1))).alias("average_price"),
         F.coalesce(F.col("weekend_share"), F.lit(0.0)).alias("weekend_share"),
+        F.when(is_standard_customer_code(F.col("customer_id")), 1.0)
+        .otherwise(0.0)
+        .alias("standard_code"),
     )
 
 
