@@ -83,3 +83,54 @@ SELECT customer_id, MIN(visit_date) AS streak_start, MAX(visit_date) AS streak_e
        CAST(MAX(visit_date) - MIN(visit_date) + 1 AS INTEGER) AS days
 FROM anchored GROUP BY customer_id, anchor
 """
+
+
+def repeat_purchase_rate(purchases: DataFrame, within_days: int = 30) -> DataFrame:
+    """Share of new customers who came back within ``within_days`` of their first visit.
+
+    Customers are grouped by the month of their first visit day (any purchase
+    row counts). ``returned`` counts those with another visit day at most
+    ``within_days`` days after the first. Works on distinct visit days, so a
+    customer contributes at most one row per calendar day to each shuffle.
+    """
+    days = visit_dates(purchases)
+    firsts = days.groupBy("customer_id").agg(F.min("visit_date").alias("first_visit"))
+    gap = F.datediff(F.col("visit_date"), F.col("first_visit"))
+    came_back = (
+        days.join(firsts, "customer_id", "inner")
+        .groupBy("customer_id", "first_visit")
+        .agg(F.max(F.when((gap > 0) & (gap <= within_days), 1).otherwise(0)).alias("returned"))
+    )
+    return (
+        came_back.groupBy(F.trunc("first_visit", "month").alias("first_month"))
+        .agg(
+            F.count(F.lit(1)).alias("new_customers"),
+            F.sum("returned").cast("long").alias("returned"),
+        )
+        .select(
+            "first_month",
+            "new_customers",
+            "returned",
+            (F.col("returned") / F.col("new_customers")).cast("double").alias("repeat_rate"),
+        )
+    )
+
+
+REPEAT_PURCHASE_RATE_SQL = """
+WITH days AS (
+  SELECT DISTINCT customer_id, order_date AS visit_date FROM purchases
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), firsts AS (
+  SELECT customer_id, MIN(visit_date) AS first_visit FROM days GROUP BY customer_id
+), flags AS (
+  SELECT f.customer_id, f.first_visit,
+         MAX(CASE WHEN d.visit_date > f.first_visit AND d.visit_date <= f.first_visit + 30
+                  THEN 1 ELSE 0 END) AS returned
+  FROM firsts f JOIN days d ON d.customer_id = f.customer_id
+  GROUP BY f.customer_id, f.first_visit
+)
+SELECT CAST(date_trunc('month', first_visit) AS DATE) AS first_month,
+       COUNT(*) AS new_customers, SUM(returned) AS returned,
+       SUM(returned) / COUNT(*) AS repeat_rate
+FROM flags GROUP BY 1
+"""

@@ -209,6 +209,20 @@ def visit_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.visit_streaks(load_tables(spark, tables_dir).purchases)
 
 
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.repeat_purchase_rate(load_tables(spark, tables_dir).purchases)
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return baskets.basket_size_distribution(t.purchases, t.menu)
+
+
+def points_liability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return points.points_liability(t.purchases, t.menu, t.members)
+
+
 def unknown_product_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return quality.unknown_product_sales(t.purchases, t.menu)
