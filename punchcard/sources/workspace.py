@@ -13,6 +13,10 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+# Version of the on-disk layout of job tables. A change to how a job stores
+# its tables bumps it, so a job never reads tables written in an older layout.
+LAYOUT_VERSION = 2
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The configured shared checkpoint folder of the session."""
@@ -26,4 +30,4 @@ def shared_folder(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over ``source``."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_folder(spark)}/punchcard/{job}/{digest}"
+    return f"{shared_folder(spark)}/punchcard/layout-{LAYOUT_VERSION}/{job}/{digest}"
