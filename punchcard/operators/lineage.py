@@ -8,25 +8,36 @@ the plan of the next round starts from the written data.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder, if one is configured."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+def shared_checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir`` (or a folder already set on the
+    context). A session on a local master without one gets a fresh temporary
+    folder; on a cluster a missing setting is an error, because a folder on
+    one machine is not shared.
+    """
+    context = spark.sparkContext
+    configured = context.getConf().get("spark.checkpoint.dir", None)
+    folder = configured or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="punchcard-checkpoints-")
+        context.setCheckpointDir(folder)
+        return folder
+    raise RuntimeError(
+        "spark.checkpoint.dir is not set; point it at shared storage so jobs can checkpoint"
+    )
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        configured = checkpoint_dir(spark)
-        if configured is None:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder"
-            )
-        spark.sparkContext.setCheckpointDir(configured)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_checkpoint_folder(df.sparkSession))
     return df.checkpoint(eager=True)

@@ -13,21 +13,15 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
+from punchcard.operators.lineage import shared_checkpoint_folder
+
 # Version of the on-disk layout of job tables. A change to how a job stores
 # its tables bumps it, so a job never reads tables written in an older layout.
 LAYOUT_VERSION = 2
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The configured shared checkpoint folder of the session."""
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    folder = configured or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return folder.rstrip("/")
-
-
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """A stable folder for ``job`` run over ``source``."""
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{shared_folder(spark)}/punchcard/layout-{LAYOUT_VERSION}/{job}/{digest}"
+    root = shared_checkpoint_folder(spark)
+    return f"{root}/punchcard/layout-{LAYOUT_VERSION}/{job}/{digest}"
