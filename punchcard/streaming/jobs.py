@@ -35,6 +35,7 @@ from punchcard.plans.maintenance import (
     MEMBER_STATE_SCHEMA,
     MEMBERS_UPSERT_SQL,
     initial_member_state,
+    latest_member_events,
     merge_member_events,
     visible_members,
 )
@@ -309,21 +310,26 @@ def members_stream_upsert(
 
     Events may arrive in any order: the stored rows remember the event that
     wrote them, so an older event arriving late never overwrites a newer one.
-    The first micro-batch starts from ``members``.
+    The table starts from ``members``. Each micro-batch looks up the current
+    rows of only the customers it touches, merges its events into them and
+    appends the changed rows; readers take each customer's newest row.
     """
+    resolve = latest_per_key(["customer_id"])
 
     def merge(batch: DataFrame, table: VersionedTable, batch_id: int) -> None:
-        stored = table.read()
-        state = stored if stored is not None else initial_member_state(members)
-        table.replace(merge_member_events(state, batch), {"batch_id": batch_id})
+        if table.current() is None:
+            merge_on_read(table, initial_member_state(members), -1, resolve)
+        touched = latest_member_events(batch).select("customer_id")
+        stored = table.read().join(touched, "customer_id", "left_semi")
+        changed = merge_member_events(resolve(stored), batch)
+        merge_on_read(table, changed, batch_id, resolve)
 
     result, ckpt = _paths(root, "result")
     run(merge_batches(updates, spark, result, ckpt, "members_upsert", merge))
     table = VersionedTable(spark, result)
-    stored = table.read()
-    if stored is None:
+    if table.current() is None:
         return visible_members(initial_member_state(members))
-    return visible_members(stored.select(*MEMBER_STATE_SCHEMA.fieldNames()))
+    return visible_members(read_resolved(table, resolve, MEMBER_STATE_SCHEMA))
 
 
 # Once every row has been read, each stream's result equals a batch question
