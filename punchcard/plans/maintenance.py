@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from punchcard.functions.expressions import normalized_change_type
-from punchcard.sources.tables import MEMBERS_SCHEMA, MENU_SCHEMA, PURCHASES_SCHEMA
+from punchcard.sources.tables import MENU_SCHEMA, PURCHASES_SCHEMA
 from punchcard.sources.versioned import VersionedTable
 
 # How many offending ids an error message names; the count covers all of them.
