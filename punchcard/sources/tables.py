@@ -1,7 +1,7 @@
 """Reading the point-of-sale and loyalty tables with their declared schemas.
 
 Every table is read with an explicit schema rather than an inferred one, so a
-file that drifts from the contract fails at the scan instead of silently
+file that drifts from its declared schema fails at the scan instead of silently
 changing a column's type further down a plan.
 """
 
