@@ -59,3 +59,13 @@ def test_merge_on_read_resolves_through_compaction(spark, scratch):
     assert resolved == {("a", 4), ("b", None), ("c", 3), (None, 6)}
     summed = {tuple(r) for r in read_resolved(total, add, schema).collect()}
     assert summed == {("a", 7), ("b", 7), ("c", 3), (None, 11)}
+
+
+def test_command_line_publishes_a_version(spark, scratch):
+    from punchcard.__main__ import available, main
+
+    from .conftest import tables_dir
+
+    assert "customer_spend" in available() and "stream_late_arrivals" in available()
+    assert main(["customer_spend", "--tables", tables_dir("sf0.001"), "--output", f"{scratch}/o"]) == 0
+    assert VersionedTable(spark, f"{scratch}/o").read().count() > 0
