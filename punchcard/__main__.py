@@ -1,6 +1,6 @@
 """Run one analysis or job from the command line.
 
-    spark-submit --py-files punchcard.zip -m punchcard customer_spend \\
+    spark-submit --py-files punchcard.zip punchcard/__main__.py customer_spend \\
         --tables /data/loyalty --output /data/marts/customer_spend
 
 With ``--output`` the result is published there as a versioned table (readers
