@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from punchcard.functions.expressions import normalized_change_type
 from punchcard.sources.tables import MENU_SCHEMA, PURCHASES_SCHEMA
-from punchcard.sources.versioned import VersionedTable
+from punchcard.sources.versioned import VersionedTable, latest_per_key, merge_on_read
 
 # How many offending ids an error message names; the count covers all of them.
 _IDS_IN_MESSAGE = 20
@@ -266,6 +266,16 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
+def _event_versions(events: DataFrame) -> DataFrame:
+    return events.select(
+        "customer_id",
+        "update_id",
+        F.when(F.col("change_type") == "upsert", F.col("join_date")).alias("join_date"),
+        (F.col("change_type") == "delete").alias("deleted"),
+        F.col("changed_at").alias("valid_from"),
+    )
+
+
 def member_history(members: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each member record with the span it was current.
 
@@ -280,13 +290,7 @@ def member_history(members: DataFrame, updates: DataFrame) -> DataFrame:
         F.lit(False).alias("deleted"),
         F.lit(None).cast("timestamp").alias("valid_from"),
     )
-    events = valid_member_events(updates).select(
-        "customer_id",
-        "update_id",
-        F.when(F.col("change_type") == "upsert", F.col("join_date")).alias("join_date"),
-        (F.col("change_type") == "delete").alias("deleted"),
-        F.col("changed_at").alias("valid_from"),
-    )
+    events = _event_versions(valid_member_events(updates))
     return close_versions(initial.unionByName(events))
 
 
@@ -336,32 +340,31 @@ def record_member_history(
 ) -> DataFrame:
     """Add the versions of new change events to the stored member history.
 
-    Events whose update_id is already in the history are skipped, new versions
-    are appended and the previous version of each customer is closed. The
-    first run also records the initial members rows. Rerunning on the same
-    feed changes nothing.
+    The first run records the initial members rows and every valid event.
+    Later runs skip events whose update_id is already recorded, and append
+    only what changes. That is the new versions plus the customers' earlier
+    versions with their ``valid_to`` closed again. The table is merge-on-read
+    by (customer_id, update_id), so a run writes in proportion to the
+    customers it touches. Rerunning on the same feed changes nothing.
     """
     table = VersionedTable(spark, history_root)
-    stored = table.read()
-    if stored is None:
-        history = member_history(members, updates)
-    else:
-        known = stored.select("update_id").where(F.col("update_id").isNotNull())
-        fresh = valid_member_events(updates).join(known, "update_id", "left_anti")
-        versions = stored.drop("valid_to").unionByName(
-            fresh.select(
-                "customer_id",
-                "update_id",
-                F.when(F.col("change_type") == "upsert", F.col("join_date")).alias("join_date"),
-                (F.col("change_type") == "delete").alias("deleted"),
-                F.col("changed_at").alias("valid_from"),
-            )
-        )
-        history = close_versions(versions)
+    resolve = latest_per_key(["customer_id", "update_id"])
+    head = table.current()
     if quarantine_root:
         VersionedTable(spark, quarantine_root).replace(invalid_member_events(updates))
-    table.replace(history)
-    return table.read()
+    if head is None:
+        merge_on_read(table, member_history(members, updates), 0, resolve)
+        return resolve(table.read())
+    stored = resolve(table.read())
+    known = stored.select("update_id").where(F.col("update_id").isNotNull())
+    fresh = _event_versions(valid_member_events(updates).join(known, "update_id", "left_anti"))
+    if fresh.limit(1).count() == 0:
+        return stored
+    touched = fresh.select("customer_id").distinct()
+    earlier = stored.join(touched, "customer_id", "left_semi").drop("valid_to")
+    reclosed = close_versions(earlier.unionByName(fresh))
+    merge_on_read(table, reclosed, int(head.state.get("batch_id", 0)) + 1, resolve)
+    return resolve(table.read())
 
 
 MEMBERS_HISTORY_SQL = """

@@ -24,8 +24,11 @@ import json
 import uuid
 from dataclasses import dataclass, field
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _MARKER_SCHEMA = T.StructType(
@@ -155,3 +158,74 @@ class VersionedTable:
         merged = {} if head is None else dict(head.state)
         merged.update(state or {})
         return self._commit(version, parts, schema, merged)
+
+
+# --- merge-on-read tables ----------------------------------------------------------
+#
+# A table that changes a few keys at a time appends only the changed rows,
+# tagged with the id of the write (a stream batch or a job run); readers resolve
+# the rows per key. Every so often a write compacts the table to its resolved
+# rows, so reads stay short.
+
+BATCH_COLUMN = "_batch"
+
+# Parts a merge-on-read table may gather before the next write compacts it.
+COMPACT_EVERY = 32
+
+
+def latest_per_key(keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolve appended updates: the row of the newest batch for each key (NULL keys included)."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        values = [c for c in rows.columns if c not in keys and c != BATCH_COLUMN]
+        newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
+        return rows.groupBy(*keys).agg(newest).select(*keys, *[f"_row.{v}" for v in values])
+
+    return resolve
+
+
+def summed_per_key(keys: list[str], casts: dict[str, str]) -> Callable[[DataFrame], DataFrame]:
+    """Resolve appended increments: their sum per key (NULL when every increment is NULL)."""
+
+    def resolve(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            *[F.sum(c).cast(t).alias(c) for c, t in casts.items()]
+        )
+
+    return resolve
+
+
+def merge_on_read(
+    table: VersionedTable,
+    rows: DataFrame,
+    batch_id: int,
+    resolve: Callable[[DataFrame], DataFrame],
+    state: dict | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> None:
+    """Append one batch's rows, compacting the table once it holds ``compact_every`` parts.
+
+    Appending costs what the batch changed, not the size of the table;
+    compaction rewrites the resolved rows once in a while so reads stay short.
+    """
+    tagged = rows.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    head = table.current()
+    new_state = {"batch_id": batch_id, **(state or {})}
+    if head is None or len(head.parts) < compact_every:
+        table.append(tagged, new_state)
+        return
+    everything = table.read().unionByName(tagged)
+    compacted = resolve(everything).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+    merged = dict(head.state)
+    merged.update(new_state)
+    table.replace(compacted, merged)
+
+
+def read_resolved(
+    table: VersionedTable, resolve: Callable[[DataFrame], DataFrame], schema
+) -> DataFrame:
+    """The resolved rows of a merge-on-read table, or an empty frame of ``schema``."""
+    rows = table.read()
+    if rows is None:
+        return table.spark.createDataFrame([], schema)
+    return resolve(rows)
