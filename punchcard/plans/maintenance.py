@@ -14,7 +14,12 @@ from pyspark.sql import types as T
 
 from punchcard.functions.expressions import normalized_change_type
 from punchcard.sources.tables import MENU_SCHEMA, PURCHASES_SCHEMA
-from punchcard.sources.versioned import VersionedTable, latest_per_key, merge_on_read
+from punchcard.sources.versioned import (
+    VersionedTable,
+    latest_per_key,
+    merge_on_read,
+    read_resolved,
+)
 
 # How many offending ids an error message names; the count covers all of them.
 _IDS_IN_MESSAGE = 20
@@ -214,6 +219,29 @@ def visible_members(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).select("customer_id", "join_date")
 
 
+def member_state(table: VersionedTable) -> DataFrame:
+    """The current member state rows (tombstones included) of a maintained members table."""
+    return read_resolved(table, latest_per_key(["customer_id"]), MEMBER_STATE_SCHEMA)
+
+
+def apply_member_events(
+    table: VersionedTable, members: DataFrame, updates: DataFrame, write_id: int
+) -> None:
+    """Merge change events into a maintained members table, writing only what changes.
+
+    The table starts from ``members``. The current rows of the customers the
+    events touch are looked up, the events merged into them, and the changed
+    rows appended under ``write_id``; readers take each customer's newest
+    row. The table is merge-on-read by customer_id.
+    """
+    resolve = latest_per_key(["customer_id"])
+    if table.current() is None:
+        merge_on_read(table, initial_member_state(members), -1, resolve)
+    touched = latest_member_events(updates).select("customer_id")
+    current = resolve(table.read().join(touched, "customer_id", "left_semi"))
+    merge_on_read(table, merge_member_events(current, updates), write_id, resolve)
+
+
 def upsert_members(
     spark: SparkSession,
     members: DataFrame,
@@ -228,12 +256,12 @@ def upsert_members(
     after the merge.
     """
     table = VersionedTable(spark, state_root)
-    current = table.read()
-    state = current if current is not None else initial_member_state(members)
+    head = table.current()
     if quarantine_root:
         VersionedTable(spark, quarantine_root).replace(invalid_member_events(updates))
-    table.replace(merge_member_events(state, updates))
-    return visible_members(table.read())
+    run_id = int(head.state.get("batch_id", -1)) + 1 if head else 0
+    apply_member_events(table, members, updates, run_id)
+    return visible_members(member_state(table))
 
 
 MEMBERS_UPSERT_SQL = """

@@ -32,11 +32,10 @@ from punchcard.operators.relations import priced
 from punchcard.plans.balances import BALANCE_SCHEMA
 from punchcard.plans.ledger import flagged_purchases
 from punchcard.plans.maintenance import (
-    MEMBER_STATE_SCHEMA,
     MEMBERS_UPSERT_SQL,
+    apply_member_events,
     initial_member_state,
-    latest_member_events,
-    merge_member_events,
+    member_state,
     visible_members,
 )
 from punchcard.plans.points import member_points
@@ -314,22 +313,15 @@ def members_stream_upsert(
     rows of only the customers it touches, merges its events into them and
     appends the changed rows; readers take each customer's newest row.
     """
-    resolve = latest_per_key(["customer_id"])
-
     def merge(batch: DataFrame, table: VersionedTable, batch_id: int) -> None:
-        if table.current() is None:
-            merge_on_read(table, initial_member_state(members), -1, resolve)
-        touched = latest_member_events(batch).select("customer_id")
-        stored = table.read().join(touched, "customer_id", "left_semi")
-        changed = merge_member_events(resolve(stored), batch)
-        merge_on_read(table, changed, batch_id, resolve)
+        apply_member_events(table, members, batch, batch_id)
 
     result, ckpt = _paths(root, "result")
     run(merge_batches(updates, spark, result, ckpt, "members_upsert", merge))
     table = VersionedTable(spark, result)
     if table.current() is None:
         return visible_members(initial_member_state(members))
-    return visible_members(read_resolved(table, resolve, MEMBER_STATE_SCHEMA))
+    return visible_members(member_state(table))
 
 
 # Once every row has been read, each stream's result equals a batch question
