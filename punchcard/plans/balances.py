@@ -2,10 +2,11 @@
 
 The balance table stores, per member, the points earned so far. A run takes
 the purchase rows that arrived after the last processed arrival time, turns
-them into points by the member points rule, and adds them to the stored
-balances. The new balances and the new arrival point are committed together,
-so a run that stops part-way leaves the previous state intact and the next run
-picks up exactly where the last commit ended.
+them into points by the member points rule, and appends the points earned
+per member (a merge-on-read table: readers sum them per member, and writes
+compact it now and then). The new points and the new arrival point are
+committed together, so a run that stops part-way leaves the previous state
+intact and the next run picks up exactly where the last commit ended.
 """
 
 from __future__ import annotations
@@ -23,7 +24,12 @@ from punchcard.functions.expressions import (
     TOTAL_POINTS_TYPE,
 )
 from punchcard.plans.points import member_points
-from punchcard.sources.versioned import VersionedTable
+from punchcard.sources.versioned import (
+    VersionedTable,
+    merge_on_read,
+    read_resolved,
+    summed_per_key,
+)
 
 BALANCE_SCHEMA = T.StructType(
     [
@@ -33,21 +39,6 @@ BALANCE_SCHEMA = T.StructType(
 )
 
 
-def add_points(balances: DataFrame, earned: DataFrame) -> DataFrame:
-    """Add newly earned points to stored balances, per customer.
-
-    NULL means no priced points yet: NULL plus NULL stays NULL, otherwise NULL
-    counts as zero.
-    """
-    joined = balances.withColumnRenamed("total_points", "old").join(
-        earned.withColumnRenamed("total_points", "new"), "customer_id", "full"
-    )
-    total = F.when(
-        F.col("old").isNull() & F.col("new").isNull(), F.lit(None).cast(TOTAL_POINTS_TYPE)
-    ).otherwise(F.coalesce(F.col("old"), F.lit(0)) + F.coalesce(F.col("new"), F.lit(0)))
-    return joined.select("customer_id", total.cast(TOTAL_POINTS_TYPE).alias("total_points"))
-
-
 def update_points_balance(
     spark: SparkSession,
     purchases: DataFrame,
@@ -68,19 +59,22 @@ def update_points_balance(
     after the run.
     """
     table = VersionedTable(spark, balance_root)
+    resolve = summed_per_key(["customer_id"], {"total_points": "decimal(25,2)"})
     head = table.current()
     after = head.state["loaded_through_micros"] if head else None
     if up_to_micros is None:
         up_to_micros = purchases.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
     if up_to_micros is None or (after is not None and up_to_micros <= after):
-        return table.read_or_empty(BALANCE_SCHEMA)
+        return read_resolved(table, resolve, BALANCE_SCHEMA)
     arrived = purchases.where(F.col("loaded_at") <= F.timestamp_micros(F.lit(up_to_micros)))
     if after is not None:
         arrived = arrived.where(F.col("loaded_at") > F.timestamp_micros(F.lit(after)))
     earned = member_points(arrived, menu, members, bonus_items, rate, multiplier)
-    stored = table.read_or_empty(BALANCE_SCHEMA)
-    table.replace(add_points(stored, earned), {"loaded_through_micros": int(up_to_micros)})
-    return table.read()
+    run_id = int(head.state.get("batch_id", -1)) + 1 if head else 0
+    merge_on_read(
+        table, earned, run_id, resolve, {"loaded_through_micros": int(up_to_micros)}
+    )
+    return read_resolved(table, resolve, BALANCE_SCHEMA)
 
 
 # After every arrival has been folded in, the balances equal member points
