@@ -59,7 +59,7 @@ def update_points_balance(
     after the run.
     """
     table = VersionedTable(spark, balance_root)
-    resolve = summed_per_key(["customer_id"], {"total_points": "decimal(25,2)"})
+    resolve = summed_per_key(["customer_id"], {"total_points": TOTAL_POINTS_TYPE})
     head = table.current()
     after = head.state["loaded_through_micros"] if head else None
     if up_to_micros is None:
