@@ -81,7 +81,7 @@ def update_points_balance(
 # over the whole purchases table.
 POINTS_BALANCE_INCREMENTAL_SQL = """
 SELECT p.customer_id,
-       SUM(CASE WHEN m.product_name = 'sushi' THEN m.price * 20 ELSE m.price * 10 END)
+       SUM(m.price * 10 * CASE WHEN m.product_name = 'sushi' THEN 2 ELSE 1 END)
          AS total_points
 FROM purchases p JOIN menu m ON p.product_id = m.product_id
 JOIN members b ON p.customer_id = b.customer_id

@@ -94,11 +94,21 @@ WITH ledger AS (
   FROM (SELECT p.customer_id, p.order_date, m.product_name, m.price
         FROM purchases p JOIN menu m ON p.product_id = m.product_id) s
   FULL JOIN members b ON s.customer_id = b.customer_id
+), per_day AS (
+  SELECT customer_id, order_date, COUNT(*) AS n FROM ledger
+  WHERE customer_id IS NOT NULL GROUP BY ALL
+), earlier AS (
+  SELECT a.customer_id, a.order_date, COALESCE(SUM(e.n), 0) AS rows_before
+  FROM per_day a LEFT JOIN per_day e
+    ON e.customer_id = a.customer_id
+   AND a.order_date IS NOT NULL
+   AND (e.order_date IS NULL OR e.order_date < a.order_date)
+  GROUP BY ALL
 )
-SELECT *, CASE WHEN is_member = 'Y' THEN
-            CAST(RANK() OVER (PARTITION BY customer_id ORDER BY order_date NULLS FIRST) AS INTEGER)
-          END AS purchase_rank
-FROM ledger
+SELECT l.*, CASE WHEN l.is_member = 'Y' THEN CAST(r.rows_before + 1 AS INTEGER) END
+         AS purchase_rank
+FROM ledger l LEFT JOIN earlier r
+  ON l.customer_id = r.customer_id AND l.order_date IS NOT DISTINCT FROM r.order_date
 """
 
 

@@ -62,15 +62,16 @@ def first_items_as_member(
 
 
 FIRST_ITEMS_AS_MEMBER_SQL = """
-WITH joined AS (
+WITH kept AS (
   SELECT p.customer_id, p.order_date, m.product_name
   FROM purchases p JOIN menu m ON p.product_id = m.product_id
   JOIN members b ON p.customer_id = b.customer_id
   WHERE p.order_date >= b.join_date
-), ranked AS (
-  SELECT *, DENSE_RANK() OVER (PARTITION BY customer_id ORDER BY order_date) AS r FROM joined
+), chosen AS (
+  SELECT customer_id, MIN(order_date) AS chosen_day FROM kept GROUP BY customer_id
 )
-SELECT customer_id, product_name FROM ranked WHERE r = 1
+SELECT k.customer_id, k.product_name
+FROM kept k JOIN chosen c ON k.customer_id = c.customer_id AND k.order_date = c.chosen_day
 """
 
 
@@ -85,15 +86,16 @@ def earliest_items_before_joining(
 
 
 EARLIEST_ITEMS_BEFORE_JOINING_SQL = """
-WITH joined AS (
+WITH kept AS (
   SELECT p.customer_id, p.order_date, m.product_name
   FROM purchases p JOIN menu m ON p.product_id = m.product_id
   JOIN members b ON p.customer_id = b.customer_id
   WHERE p.order_date < b.join_date
-), ranked AS (
-  SELECT *, DENSE_RANK() OVER (PARTITION BY customer_id ORDER BY order_date) AS r FROM joined
+), chosen AS (
+  SELECT customer_id, MIN(order_date) AS chosen_day FROM kept GROUP BY customer_id
 )
-SELECT customer_id, product_name FROM ranked WHERE r = 1
+SELECT k.customer_id, k.product_name
+FROM kept k JOIN chosen c ON k.customer_id = c.customer_id AND k.order_date = c.chosen_day
 """
 
 
@@ -108,15 +110,16 @@ def last_items_before_joining(
 
 
 LAST_ITEMS_BEFORE_JOINING_SQL = """
-WITH joined AS (
+WITH kept AS (
   SELECT p.customer_id, p.order_date, m.product_name
   FROM purchases p JOIN menu m ON p.product_id = m.product_id
   JOIN members b ON p.customer_id = b.customer_id
   WHERE p.order_date < b.join_date
-), ranked AS (
-  SELECT *, DENSE_RANK() OVER (PARTITION BY customer_id ORDER BY order_date DESC) AS r FROM joined
+), chosen AS (
+  SELECT customer_id, MAX(order_date) AS chosen_day FROM kept GROUP BY customer_id
 )
-SELECT customer_id, product_name FROM ranked WHERE r = 1
+SELECT k.customer_id, k.product_name
+FROM kept k JOIN chosen c ON k.customer_id = c.customer_id AND k.order_date = c.chosen_day
 """
 
 

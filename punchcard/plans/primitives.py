@@ -148,35 +148,40 @@ SELECT * FROM purchases WHERE order_date = (SELECT MIN(order_date) FROM purchase
 
 
 def cte_chain(spark: SparkSession, t: Tables) -> DataFrame:
-    """Each customer's favourite item names written as chained common table expressions."""
+    """Each member's purchases and spend before joining, written as chained common table expressions.
+
+    The chain prices purchases and sums them per customer and day, attaches
+    the join date, keeps the days before joining and totals them. Summing per
+    day first keeps the members join to one row per customer and day.
+    """
     return spark.sql(
         """
-        WITH counts AS (
-          SELECT p.customer_id, m.product_name, COUNT(*) AS times_purchased
+        WITH priced_days AS (
+          SELECT p.customer_id, p.order_date, COUNT(*) AS purchases, SUM(m.price) AS spend
           FROM {purchases} p JOIN {menu} m ON p.product_id = m.product_id
-          GROUP BY p.customer_id, m.product_name
-        ), ranked AS (
-          SELECT *, DENSE_RANK() OVER (PARTITION BY customer_id
-                                       ORDER BY times_purchased DESC) AS item_rank
-          FROM counts
+          GROUP BY p.customer_id, p.order_date
+        ), member_days AS (
+          SELECT d.*, b.join_date
+          FROM priced_days d JOIN {members} b ON d.customer_id = b.customer_id
+        ), before_joining AS (
+          SELECT * FROM member_days WHERE order_date < join_date
         )
-        SELECT customer_id, product_name, times_purchased FROM ranked WHERE item_rank = 1
+        SELECT customer_id, SUM(purchases) AS purchases_before,
+               CAST(SUM(spend) AS DECIMAL(22,2)) AS spend_before
+        FROM before_joining GROUP BY customer_id
         """,
         purchases=t.purchases,
         menu=t.menu,
+        members=t.members,
     )
 
 
 CTE_CHAIN_SQL = """
-WITH counts AS (
-  SELECT p.customer_id, m.product_name, COUNT(*) AS times_purchased
-  FROM purchases p JOIN menu m ON p.product_id = m.product_id
-  GROUP BY p.customer_id, m.product_name
-), ranked AS (
-  SELECT *, DENSE_RANK() OVER (PARTITION BY customer_id ORDER BY times_purchased DESC) AS item_rank
-  FROM counts
-)
-SELECT customer_id, product_name, times_purchased FROM ranked WHERE item_rank = 1
+SELECT p.customer_id, COUNT(*) AS purchases_before, SUM(m.price) AS spend_before
+FROM purchases p JOIN menu m ON p.product_id = m.product_id
+JOIN members b ON p.customer_id = b.customer_id
+WHERE p.order_date < b.join_date
+GROUP BY p.customer_id
 """
 
 

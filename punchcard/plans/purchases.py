@@ -150,12 +150,12 @@ WITH counts AS (
   SELECT p.customer_id, m.product_name, COUNT(*) AS times_purchased
   FROM purchases p JOIN menu m ON p.product_id = m.product_id
   GROUP BY p.customer_id, m.product_name
-), ranked AS (
-  SELECT *, DENSE_RANK() OVER (PARTITION BY customer_id ORDER BY times_purchased DESC) AS item_rank
-  FROM counts
+), most AS (
+  SELECT customer_id, MAX(times_purchased) AS top_count FROM counts GROUP BY customer_id
 )
-SELECT product_name, customer_id, times_purchased, CAST(item_rank AS INTEGER) AS item_rank
-FROM ranked WHERE item_rank = 1
+SELECT c.product_name, c.customer_id, c.times_purchased, CAST(1 AS INTEGER) AS item_rank
+FROM counts c JOIN most t
+  ON c.customer_id IS NOT DISTINCT FROM t.customer_id AND c.times_purchased = t.top_count
 """
 
 
@@ -314,9 +314,11 @@ WITH counts AS (
   WHERE p.order_date IS NOT NULL
   GROUP BY 1, 2
 ), ranked AS (
-  SELECT *, CAST(DENSE_RANK() OVER (PARTITION BY month ORDER BY times_purchased DESC) AS INTEGER)
-         AS item_rank
-  FROM counts
+  SELECT c.*,
+         CAST(1 + (SELECT COUNT(DISTINCT o.times_purchased) FROM counts o
+                   WHERE o.month = c.month AND o.times_purchased > c.times_purchased)
+              AS INTEGER) AS item_rank
+  FROM counts c
 )
 SELECT * FROM ranked WHERE item_rank <= 3
 """
@@ -354,10 +356,22 @@ def daily_price_rank(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 DAILY_PRICE_RANK_SQL = """
-SELECT p.customer_id, p.order_date, m.product_name, m.price,
-       CAST(DENSE_RANK() OVER (PARTITION BY p.order_date ORDER BY m.price DESC NULLS LAST)
-            AS INTEGER) AS price_rank
-FROM purchases p JOIN menu m ON p.product_id = m.product_id
+WITH sales AS (
+  SELECT p.customer_id, p.order_date, m.product_name, m.price
+  FROM purchases p JOIN menu m ON p.product_id = m.product_id
+), day_prices AS (
+  SELECT DISTINCT order_date, price FROM sales
+), ranks AS (
+  SELECT d.order_date, d.price,
+         CAST(1 + (SELECT COUNT(DISTINCT h.price) FROM day_prices h
+                   WHERE h.order_date IS NOT DISTINCT FROM d.order_date
+                     AND h.price IS NOT NULL
+                     AND (d.price IS NULL OR h.price > d.price)) AS INTEGER) AS price_rank
+  FROM day_prices d
+)
+SELECT s.customer_id, s.order_date, s.product_name, s.price, r.price_rank
+FROM sales s JOIN ranks r
+  ON s.order_date IS NOT DISTINCT FROM r.order_date AND s.price IS NOT DISTINCT FROM r.price
 """
 
 
