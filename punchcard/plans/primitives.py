@@ -353,8 +353,7 @@ def agg_conditional_sum(t: Tables, item: str = "sushi") -> DataFrame:
 
 AGG_CONDITIONAL_SUM_SQL = """
 SELECT p.customer_id,
-       SUM(CASE WHEN m.product_name = 'sushi' THEN m.price * 20 ELSE m.price * 10 END)
-         AS weighted_total
+       SUM(m.price * CASE WHEN m.product_name = 'sushi' THEN 20 ELSE 10 END) AS weighted_total
 FROM purchases p JOIN menu m ON p.product_id = m.product_id GROUP BY p.customer_id
 """
 

@@ -14,7 +14,7 @@ from .conftest import tables_dir
 from .oracle import assert_same_multiset, canonical_rows, duckdb_connection
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.01"])
+@pytest.fixture(scope="module", params=["odd", "sf0.01", "sf0.1"])
 def tables(request):
     path = tables_dir(request.param)
     return path, duckdb_connection(path)
