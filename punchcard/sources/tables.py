@@ -82,3 +82,26 @@ def load_tables(spark: SparkSession, tables_dir: str) -> Tables:
         members=read_table(spark, tables_dir, "members"),
         member_updates=read_table(spark, tables_dir, "member_updates"),
     )
+
+
+def read_catalog_table(spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
+    """Read one table from the session catalog, qualified by ``schema`` or from the default one.
+
+    Columns are selected and cast to the declared schema, so a catalog table
+    with compatible types (say INT ids) reads the same as the Parquet files.
+    """
+    qualified = f"{schema}.{name}" if schema else name
+    table = spark.table(qualified)
+    return table.select(
+        *[table[field.name].cast(field.dataType).alias(field.name) for field in SCHEMAS[name].fields]
+    )
+
+
+def catalog_tables(spark: SparkSession, schema: str | None = None) -> Tables:
+    """Open the four tables from the session catalog (for example a metastore database)."""
+    return Tables(
+        purchases=read_catalog_table(spark, "purchases", schema),
+        menu=read_catalog_table(spark, "menu", schema),
+        members=read_catalog_table(spark, "members", schema),
+        member_updates=read_catalog_table(spark, "member_updates", schema),
+    )

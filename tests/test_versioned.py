@@ -69,3 +69,21 @@ def test_command_line_publishes_a_version(spark, scratch):
     assert "customer_spend" in available() and "stream_late_arrivals" in available()
     assert main(["customer_spend", "--tables", tables_dir("sf0.001"), "--output", f"{scratch}/o"]) == 0
     assert VersionedTable(spark, f"{scratch}/o").read().count() > 0
+
+
+def test_catalog_tables_read_like_files(spark):
+    from punchcard.plans.purchases import customer_spend
+    from punchcard.sources.tables import catalog_tables, load_tables
+
+    from .conftest import tables_dir
+
+    files = load_tables(spark, tables_dir("sf0.001"))
+    for name in ("purchases", "menu", "members", "member_updates"):
+        getattr(files, name).createOrReplaceTempView(name)
+    catalog = catalog_tables(spark)
+    assert catalog.menu.schema == files.menu.schema
+    got = sorted(map(tuple, customer_spend(catalog.purchases, catalog.menu).collect()), key=str)
+    want = sorted(map(tuple, customer_spend(files.purchases, files.menu).collect()), key=str)
+    assert got == want
+    for name in ("purchases", "menu", "members", "member_updates"):
+        spark.catalog.dropTempView(name)
