@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -78,7 +79,13 @@ def merge_batches(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= applied_batch(table.current()):
             return
-        merge(batch, table, batch_id)
+        # A merge may read the micro-batch more than once (outputs, clock);
+        # keep it for the duration instead of re-reading its files.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge(batch, table, batch_id)
+        finally:
+            batch.unpersist()
 
     return (
         stream.writeStream.queryName(name)
