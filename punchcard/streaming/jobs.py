@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,7 +63,7 @@ def _read_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     """Rows committed by a file sink, or none before its first batch."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as error:
+    except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
             return spark.createDataFrame([], schema)
         raise
