@@ -141,3 +141,27 @@ def test_members_stream_upsert_with_events_out_of_order(spark, odd, scratch):
     stream = member_update_stream(spark, landing, "*.parquet", max_files_per_trigger=1)
     result = jobs.members_stream_upsert(spark, stream, t.members, out)
     assert_same_multiset(result, con, jobs.MEMBERS_STREAM_UPSERT_SQL)
+
+
+def test_replayed_batch_is_not_counted_twice(spark, odd, scratch):
+    """A batch whose sink commit landed but whose checkpoint commit did not is replayed once."""
+    path, con = odd
+    t = load_tables(spark, path)
+    landing = f"{scratch}/landing"
+    split_purchases(path, landing, PARTS)
+    out = f"{scratch}/out"
+
+    def run_once():
+        stream = purchase_stream(spark, landing, "*.parquet", max_files_per_trigger=2)
+        return jobs.stream_member_points(spark, stream, t.menu, t.members, out)
+
+    run_once()
+    commits = f"{out}/_checkpoints/result/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    # Forget the checkpoint's record of the last batch, as a crash right after the
+    # sink's commit would, so the restarted query runs that batch again.
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    result = run_once()
+    assert_same_multiset(result, con, jobs.STREAM_MEMBER_POINTS_SQL)
