@@ -8,6 +8,7 @@ guarantees.
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
 
 import duckdb
@@ -163,3 +164,21 @@ def test_read_table_uses_declared_schema(spark, odd):
     assert read_table(spark, path, "menu").schema.simpleString() == (
         "struct<product_id:bigint,product_name:string,price:decimal(12,2)>"
     )
+
+
+def test_ingest_resumes_after_a_stop_between_commits(spark, odd, scratch):
+    path, con = odd
+    landing = f"{scratch}/landing"
+    split_purchases(path, landing, 3)
+    curated, quarantine = f"{scratch}/curated", f"{scratch}/quarantine"
+    maintenance.ingest_purchase_files(spark, landing, curated, quarantine, "*.parquet")
+    held_before = VersionedTable(spark, quarantine).read().count()
+    # Drop the curated table's only commit marker, as a run that stopped after the
+    # quarantine commit but before the curated one would have left things.
+    commits = f"{curated}/_commits"
+    for name in os.listdir(commits):
+        shutil.rmtree(f"{commits}/{name}")
+    assert VersionedTable(spark, curated).current() is None
+    result = maintenance.ingest_purchase_files(spark, landing, curated, quarantine, "*.parquet")
+    assert_same_multiset(result, con, maintenance.PURCHASES_INGEST_SQL)
+    assert VersionedTable(spark, quarantine).read().count() == held_before
