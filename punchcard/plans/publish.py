@@ -9,6 +9,7 @@ mix.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,23 +118,29 @@ def publish_loyalty_marts(
     multiplier: int = DEFAULT_MULTIPLIER,
     promo_days: int = DEFAULT_PROMO_DAYS,
     as_of: str = "2024-01-31",
+    parallelism: int = 4,
 ) -> DataFrame:
     """Run every loyalty analysis, publish each under ``target``, and write a manifest.
 
     Purchases are priced and compacted to lines once, checkpointed to the
     shared checkpoint folder, and every analysis that can reads those lines
     instead of scanning and shuffling purchases again. Each analysis table is
-    replaced atomically on its own; the manifest, written last, lists every
-    analysis with the row count of the version just published. Returns the
-    manifest.
+    replaced atomically on its own, up to ``parallelism`` at a time; the
+    manifest, written last, lists every analysis with the row count of the
+    version just published. Returns the manifest.
     """
     lines = materialize(priced_lines(tables.purchases, tables.menu))
     builders = loyalty_marts(tables, bonus_items, rate, multiplier, promo_days, as_of, lines)
-    counts = []
-    for name in MART_NAMES:
+
+    def publish(name: str) -> tuple[str, int]:
         table = VersionedTable(spark, f"{target.rstrip('/')}/{name}")
         table.replace(builders[name]())
-        counts.append((name, table.read().count()))
+        return name, table.read().count()
+
+    # The analyses are independent Spark jobs; submitting a few at once keeps
+    # the cluster busy while small ones finish.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(publish, MART_NAMES))
     manifest = VersionedTable(spark, f"{target.rstrip('/')}/_manifest")
     manifest.replace(spark.createDataFrame(counts, MANIFEST_SCHEMA).coalesce(1))
     return manifest.read().select("analysis", F.col("row_count").cast("long"))
