@@ -28,11 +28,15 @@ RFM_FEATURES = ("recency_days", "frequency", "monetary")
 
 def rfm_features(purchases: DataFrame, menu: DataFrame, as_of: str = "2024-12-31") -> DataFrame:
     """Recency, visit frequency and spend of every customer with a dated purchase."""
-    rows = with_menu(purchases.where(F.col("customer_id").isNotNull()), menu)
-    stats = rows.groupBy("customer_id").agg(
+    days = (
+        with_menu(purchases.where(F.col("customer_id").isNotNull()), menu)
+        .groupBy("customer_id", "order_date")
+        .agg(F.sum("price").alias("amount"))
+    )
+    stats = days.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_date").alias("frequency"),
-        F.coalesce(F.sum("price"), F.lit(0)).cast(AMOUNT_TYPE).alias("monetary"),
+        F.count("order_date").alias("frequency"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT_TYPE).alias("monetary"),
     )
     return stats.where(F.col("last_order_date").isNotNull()).select(
         "customer_id",

@@ -378,20 +378,23 @@ FROM sales s JOIN ranks r
 def customer_summary(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """One profile row per customer code found in purchases or members.
 
-    Purchases are aggregated per customer first (map-side partial
-    aggregation), then the one-row-per-customer result is outer-joined with
-    members, so the join never sees raw purchase rows.
+    Purchases are aggregated per customer and day, then per customer (both
+    with map-side partial aggregation; counting the day rows gives the visit
+    days without a separate distinct aggregation), and the one-row-per-customer
+    result is outer-joined with members, so the join never sees raw purchase
+    rows.
     """
-    stats = (
+    days = (
         with_menu(purchases.where(F.col("customer_id").isNotNull()), menu)
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("purchases"),
-            F.count_distinct("order_date").alias("visit_days"),
-            F.sum("price").alias("total_amount"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+        .groupBy("customer_id", "order_date")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("amount"))
+    )
+    stats = days.groupBy("customer_id").agg(
+        F.sum("purchases").alias("purchases"),
+        F.count("order_date").alias("visit_days"),
+        F.sum("amount").alias("total_amount"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     profile = stats.join(
         members.select("customer_id", "join_date", F.lit(True).alias("_member")),
