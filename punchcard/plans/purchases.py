@@ -253,15 +253,20 @@ SELECT * FROM ranked WHERE spend_rank <= 100
 
 
 def daily_revenue(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Priced purchases, distinct buyers and revenue for each dated order day."""
-    return (
+    """Priced purchases, distinct buyers and revenue for each dated order day.
+
+    Aggregating per day and customer first, then per day, counts the buyers
+    as day-customer rows, without a separate distinct aggregation.
+    """
+    buyers = (
         priced(purchases.where(F.col("order_date").isNotNull()), menu)
-        .groupBy("order_date")
-        .agg(
-            F.count(F.lit(1)).alias("purchases"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.coalesce(F.sum("price"), F.lit(0)).cast(AMOUNT_TYPE).alias("revenue"),
-        )
+        .groupBy("order_date", "customer_id")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("amount"))
+    )
+    return buyers.groupBy("order_date").agg(
+        F.sum("purchases").cast("long").alias("purchases"),
+        F.count("customer_id").alias("customers"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(AMOUNT_TYPE).alias("revenue"),
     )
 
 

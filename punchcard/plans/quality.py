@@ -21,12 +21,17 @@ def unknown_product_sales(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     unknown = purchases.where(F.col("product_id").isNotNull()).join(
         menu.select("product_id"), "product_id", "left_anti"
     )
-    return unknown.groupBy("product_id").agg(
+    per_customer = unknown.groupBy("product_id", "customer_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("customer_id").alias("customers"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
+    return per_customer.groupBy("product_id").agg(
+        F.sum("rows").cast("long").alias("rows"),
+        F.count("customer_id").alias("customers"),
+        F.min("first_order_date").alias("first_order_date"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
 
 
 UNKNOWN_PRODUCT_SALES_SQL = """
