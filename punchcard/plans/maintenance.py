@@ -282,18 +282,6 @@ SELECT customer_id, join_date FROM latest WHERE kind = 'upsert'
 """
 
 
-HISTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("update_id", T.LongType()),
-        T.StructField("join_date", T.DateType()),
-        T.StructField("deleted", T.BooleanType()),
-        T.StructField("valid_from", T.TimestampType()),
-        T.StructField("valid_to", T.TimestampType()),
-    ]
-)
-
-
 def _event_versions(events: DataFrame) -> DataFrame:
     return events.select(
         "customer_id",
