@@ -76,8 +76,10 @@ def ingest_purchase_stream(spark: SparkSession, stream: DataFrame, root: str) ->
     """Keep a curated purchases table current from a stream, quarantining incomplete rows.
 
     Valid rows (customer_id, order_date and product_id present) are appended
-    unchanged; the others go to ``quarantine`` with a reason. Both are
-    exactly-once file sinks. Returns the curated rows.
+    unchanged; the others go to ``quarantine`` with a reason. One query reads
+    each arriving file once and writes both tables from its micro-batch; each
+    table records the batch ids it holds, so a replayed batch is written to
+    neither twice. Returns the curated rows.
     """
     valid = (
         F.col("customer_id").isNotNull()
@@ -88,18 +90,18 @@ def ingest_purchase_stream(spark: SparkSession, stream: DataFrame, root: str) ->
         "; ",
         *[F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in PURCHASES_SCHEMA.fieldNames()[:3]],
     )
-    curated, curated_ckpt = _paths(root, "curated")
-    quarantine, quarantine_ckpt = _paths(root, "quarantine")
-    run(append_files(stream.where(valid), curated, curated_ckpt, "purchases_curated"))
-    run(
-        append_files(
-            stream.where(~valid).select("*", reason.alias("reason")),
-            quarantine,
-            quarantine_ckpt,
-            "purchases_quarantine",
-        )
-    )
-    return _read_files(spark, curated, PURCHASES_SCHEMA)
+    curated_root, ckpt = _paths(root, "curated")
+    quarantine_root, _ = _paths(root, "quarantine")
+
+    def merge(batch: DataFrame, curated: VersionedTable, batch_id: int) -> None:
+        quarantine = VersionedTable(spark, quarantine_root)
+        if batch_id > applied_batch(quarantine.current()):
+            held = batch.where(~valid).select("*", reason.alias("reason"))
+            quarantine.append(held, {"batch_id": batch_id})
+        curated.append(batch.where(valid), {"batch_id": batch_id})
+
+    run(merge_batches(stream, spark, curated_root, ckpt, "purchases_ingest", merge))
+    return VersionedTable(spark, curated_root).read_or_empty(PURCHASES_SCHEMA)
 
 
 # --- running aggregates ------------------------------------------------------

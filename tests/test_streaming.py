@@ -8,16 +8,18 @@ each test covers several micro-batches and a restart from the checkpoint.
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import duckdb
 import pytest
 
 from punchcard.sources.tables import load_tables, table_path
+from punchcard.sources.versioned import VersionedTable
 from punchcard.streaming import jobs
 from punchcard.streaming.sources import member_update_stream, purchase_stream
 
 from .conftest import tables_dir
-from .oracle import assert_same_multiset, duckdb_connection
+from .oracle import assert_same_multiset, canonical_rows, duckdb_connection
 from .test_jobs import split_purchases
 
 SIZE = "odd"
@@ -45,6 +47,9 @@ def test_stream_ingest(spark, odd, scratch):
         spark, path, scratch, lambda s: jobs.ingest_purchase_stream(spark, s, f"{scratch}/out")
     )
     assert_same_multiset(result, con, jobs.PURCHASES_STREAM_INGEST_SQL)
+    held = VersionedTable(spark, f"{scratch}/out/quarantine").read().drop("reason")
+    both = Counter(canonical_rows([tuple(r) for r in result.collect() + held.collect()]))
+    assert both == Counter(canonical_rows(con.sql("SELECT * FROM purchases").fetchall()))
 
 
 def test_stream_customer_spend(spark, odd, scratch):
@@ -101,8 +106,6 @@ def test_stream_daily_item_counts_and_closed_days(spark, odd, scratch):
         spark, path, scratch, lambda s: jobs.stream_daily_item_counts(spark, s, menu, out)
     )
     assert_same_multiset(result, con, jobs.STREAM_DAILY_ITEM_COUNTS_SQL)
-    from punchcard.sources.versioned import VersionedTable
-
     closed = VersionedTable(spark, f"{out}/closed").read()
     (last,) = con.sql(
         "SELECT CAST(MAX(loaded_at) AT TIME ZONE 'UTC' AS DATE) - 3 FROM purchases"
