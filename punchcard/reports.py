@@ -3,7 +3,9 @@
 Each function takes a ``SparkSession`` and the folder holding the Parquet
 tables (``purchases``, ``menu``, ``members``, ``member_updates``) and returns
 the analysis as a lazy DataFrame. Parameters take their documented defaults;
-call the functions in :mod:`punchcard.plans` directly to change them.
+call the functions in :mod:`punchcard.plans` directly to change them. Every
+function here can also be run by name from the command line
+(``python -m punchcard NAME --tables FOLDER``).
 """
 
 from __future__ import annotations
