@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable
+from functools import cached_property
 from itertools import chain
 
 import regex
@@ -37,7 +38,7 @@ ODD_SPACE = re.compile(r"\s ")
 
 LEAF_CHARS = 2_000
 FIRST_WINDOW = 8
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -68,12 +69,17 @@ class ByteBPE:
         }
         self.bytes_of = {i: token for token, i in ranks.items()}
         self.bytes_of |= {i: token.encode("utf-8") for token, i in self.special.items()}
-        self.library = tiktoken.Encoding(
-            "bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special
-        )
+        self.ranks = ranks
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.words: dict[str, tuple[int, ...]] = {}
 
+    @cached_property
+    def library(self) -> tiktoken.Encoding:
+        """What encodes short texts; decoding does without it."""
+        return tiktoken.Encoding(
+            "bpe", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens=self.special
+        )
+
     def encode(self, text: str) -> list[int]:
         """The token ids of a whole text."""
         if not text:
