@@ -7,13 +7,15 @@ law makes the result a uniformly random arrangement:
 
 1. count the rows of each input partition;
 2. draw the matrix, the same for everyone who knows the seed: partitions are
-   halved again and again, and each half draws its share of every target;
-3. each partition permutes its own rows among the targets it must serve;
-4. rows are exchanged, and each target permutes what it received.
-
-Shards are made of cells of bounded size, so no task holds a whole shard. The
-driver sees one count per partition and per cell. A task that runs again draws
-the same numbers, so lost executors change nothing.
+   halved again and again, and each half draws its share of every shard;
+3. each partition permutes its own rows among the shards it must serve and gives
+   each row a random key;
+4. rows are exchanged, and each shard permutes what it received by sorting it by
+   key. Ranges of keys form cells that sort on their own, so no task holds a whole
+   shard; counting the cells first tells where each one starts.
+
+The driver sees one count per partition. A task that runs again draws the same
+numbers, so lost executors change nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from punchcard.operators.relations import broadcast_if_bounded
 
 # NumPy's generator draws from populations up to this size.
 LARGEST_POPULATION = 10**9
@@ -79,69 +83,70 @@ def matrix_row(
     return open_places
 
 
-def shuffle_into_shards(
-    df: DataFrame, shards: int = 16, seed: int = 0, rows_per_cell: int = 100_000
-) -> DataFrame:
-    """All rows and columns of ``df`` plus ``shard`` and ``slot``, a row's place in its shard.
-
-    Shard sizes differ by at most one row and slots run from 0 without gaps;
-    every arrangement is equally likely. Values play no part, so nulls and
-    repeated rows are shuffled like any others, and an empty table stays empty.
-    ``df`` is read twice and must yield the same partitions both times, as files
-    and checkpoints do; a task that finds another number of rows fails. Columns
-    already named ``shard`` or ``slot`` are replaced.
-    """
-    kept = [c for c in df.columns if c.lower() not in {"shard", "slot"}]
-    df = df.select(*(df[c] for c in kept))
-    counted = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    counts = [0] * (max([r["p"] for r in counted], default=0) + 1)
-    for r in counted:
-        counts[r["p"]] = r["count"]
-    cells = [
-        (shard, size)
-        for shard, rows in enumerate(near_equal(sum(counts), shards))
-        for size in near_equal(rows, max(1, -(-rows // rows_per_cell)))
-    ]
-    sizes = [size for _, size in cells]
-    plan = df.sparkSession.sparkContext.broadcast((counts, sizes))
+def deal(df: DataFrame, counts: list[int], shards: int, seed: int) -> DataFrame:
+    """Add ``shard`` and a random ``_key`` to every row, as the matrix demands."""
+    plan = df.sparkSession.sparkContext.broadcast(counts)
     schema = StructType(
-        df.schema.fields + [StructField("_cell", LongType()), StructField("_key", LongType())]
+        df.schema.fields + [StructField("shard", IntegerType()), StructField("_key", LongType())]
     )
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, sizes = plan.value
-        me, at = TaskContext.get().partitionId(), 0
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, me, at = plan.value, TaskContext.get().partitionId(), 0
         expected = counts[me] if me < len(counts) else 0
         rng = np.random.default_rng([seed, len(counts), me])
-        target = np.empty(0, dtype=np.int64)
+        shard = np.empty(0, dtype=np.int32)
         if expected:
-            target = np.repeat(np.arange(len(sizes)), matrix_row(counts, sizes, me, seed))
-            rng.shuffle(target)
+            row = matrix_row(counts, near_equal(sum(counts), shards), me, seed)
+            shard = np.repeat(np.arange(shards, dtype=np.int32), row)
+            rng.shuffle(shard)
+        key = rng.integers(0, 2**63 - 1, expected)
         for batch in batches:
             upto = at + batch.num_rows
             if upto > expected:
                 break
-            key = rng.integers(0, 2**63 - 1, batch.num_rows)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(target[at:upto]), pa.array(key)],
-                names=[*batch.schema.names, "_cell", "_key"],
+                [*batch.columns, pa.array(shard[at:upto]), pa.array(key[at:upto])],
+                names=[*batch.schema.names, "shard", "_key"],
             )
             at = upto
         if at != expected:
             raise RuntimeError("the input changed between two reads; write it to a table first")
 
-    starts, place = [], {}
-    for shard, size in cells:
-        starts.append((shard, place.get(shard, 0)))
-        place[shard] = place.get(shard, 0) + size
-    of_cell = df.sparkSession.createDataFrame(
-        [(i, shard, start) for i, (shard, start) in enumerate(starts)],
-        "_cell long, shard int, _start long",
+    return df.mapInArrow(run, schema)
+
+
+def shuffle_into_shards(
+    df: DataFrame, shards: int = 16, seed: int = 0, rows_per_cell: int = 20_000
+) -> DataFrame:
+    """All rows and columns of ``df`` plus ``shard`` and ``slot``, a row's place in its shard.
+
+    Shard sizes differ by at most one row and slots run from 0 without gaps;
+    every arrangement is equally likely. Values play no part, so nulls and
+    repeated rows are shuffled like any others, and an empty table stays empty.
+    ``df`` must yield the same partitions each time it is read, as files and
+    checkpoints do; a task that finds another number of rows fails. Columns
+    already named ``shard`` or ``slot`` are replaced.
+    """
+    kept = [c for c in df.columns if c.lower() not in {"shard", "slot"}]
+    counted = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    counts = [0] * (max([r["p"] for r in counted], default=0) + 1)
+    for r in counted:
+        counts[r["p"]] = r["count"]
+    cell_bits = (sum(counts) // (shards * rows_per_cell)).bit_length()
+    cell = F.shiftrightunsigned("_key", 63 - cell_bits).alias("_cell")
+    rowless = df.select(F.lit(True).alias("_row"))
+    before = Window.partitionBy("shard").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        deal(rowless, counts, shards, seed)
+        .groupBy("shard", cell)
+        .count()
+        .select("shard", "_cell", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     )
-    order = F.row_number().over(Window.partitionBy("_cell").orderBy("_key"))
+    order = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_key"))
     return (
-        df.mapInArrow(deal, schema)
+        deal(df.select(*(df[c] for c in kept)), counts, shards, seed)
+        .select("*", cell)
         .withColumn("_order", order)
-        .join(F.broadcast(of_cell), "_cell")
+        .join(broadcast_if_bounded(starts), ["shard", "_cell"])
         .select(*kept, "shard", (F.col("_start") + F.col("_order") - 1).alias("slot"))
     )
