@@ -8,8 +8,9 @@ labelled good documents rules out that more than ``max_risk`` of all good ones
 lie above it. Testing in this fixed order needs no correction for the number
 of cutoffs; the strata and rules share the error budget ``delta``
 (Bonferroni), so with probability ``1 - delta`` every chosen cutoff keeps its
-promise. Of the safe cutoffs the one with the fewest labelled mistakes is
-taken, the most lenient if several tie. A stratum with too few labels gets no
+promise. Of the safe cutoffs the one with the least cost on the labels is taken, a
+rejected good document costing as much as ten bad ones kept; the most lenient if
+several tie. A stratum with too few labels gets no
 cutoff and loses no document to the rules.
 
 Words are runs of anything but ASCII white space. A null text has no words.
@@ -39,6 +40,7 @@ MAX_REPEAT_PERCENT = 50
 
 # Every rule is a fault between 0 (none) and 1, cut into this many steps.
 STEPS = 100
+GOOD_COST = 10
 RULES = {
     "symbols": lambda: F.try_divide("n_symbols", "n_words"),
     "capitals": lambda: F.try_divide("n_capitals", "word_chars"),
@@ -159,14 +161,15 @@ def learn_cutoffs(
     def choose(steps: pd.DataFrame) -> pd.DataFrame:
         good, bad = (dict(zip(steps["step"], steps[c], strict=True)) for c in ("good", "bad"))
         allowed = tolerated(sum(good.values()), max_risk / len(RULES), delta / tests)
-        chosen, fewest, lost, caught = None, 0, 0, 0
+        chosen, least_cost, lost, caught = None, 0, 0, 0
         for cutoff in range(STEPS - 1, -1, -1):
             lost += good.get(cutoff + 1, 0)
             caught += bad.get(cutoff + 1, 0)
             if lost > allowed:
                 break
-            if lost - caught < fewest:
-                chosen, fewest = cutoff, lost - caught
+            cost = GOOD_COST * lost - caught
+            if cost < least_cost:
+                chosen, least_cost = cutoff, cost
         rows = [] if chosen is None else [(steps["stratum"].iloc[0], steps["rule"].iloc[0], chosen)]
         return pd.DataFrame(rows, columns=["stratum", "rule", "cutoff"])
 
