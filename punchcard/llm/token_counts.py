@@ -17,6 +17,7 @@ no tokens.
 
 from __future__ import annotations
 
+import math
 import re
 
 import ahocorasick
@@ -46,8 +47,21 @@ class UnigramCounter:
         self.known = frozenset(piece for piece in pieces if len(piece) == 1)
         self.remembered: dict[str, int] = {}
 
+    def count_short_word(self, word: str) -> int:
+        """Pieces in the best split of a short word whose letters all have pieces.
+
+        At each end the automaton lists longer pieces, which start earlier, first.
+        """
+        best, pieces = [0.0] + [-math.inf] * len(word), [0] * (len(word) + 1)
+        for end, (length, score) in self.automaton.iter(word):
+            start = end + 1 - length
+            score += best[start]
+            if score > best[end + 1]:
+                best[end + 1], pieces[end + 1] = score, pieces[start] + 1
+        return pieces[-1]
+
     def count_word(self, word: str) -> int:
-        """Pieces in the best split of a word of any length."""
+        """Pieces in the best split of any word, in memory for one piece's length."""
         size = self.window
         best, pieces = [0.0] * size, [0] * size
         matches = self.automaton.iter(word)
@@ -86,9 +100,12 @@ class UnigramCounter:
             spaces = SPACE
             count = remembered.get(marked)
             if count is None:
-                count = self.count_word(marked)
-                if len(marked) <= REMEMBERED_LENGTH:
-                    remembered[marked] = count
+                if len(marked) > REMEMBERED_LENGTH:
+                    count = self.count_word(marked)
+                elif self.known.issuperset(marked):
+                    count = remembered[marked] = self.count_short_word(marked)
+                else:
+                    count = remembered[marked] = self.count_word(marked)
             total += count
         return total + (self.count_word(spaces[:-1]) if len(spaces) > 1 else 0)
 
