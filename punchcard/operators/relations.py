@@ -13,8 +13,8 @@ Two ideas run through this module.
   a ``units`` count. Map-side partial aggregation does most of that work before
   any exchange, and the hot customer shrinks to at most one line per day and
   item. Per-purchase output is restored at the very end with
-  :func:`expand_units`, which repeats each line ``units`` times inside the
-  task that produced it.
+  :func:`expand_units`, which deals the lines out evenly and repeats each
+  ``units`` times.
 """
 
 from __future__ import annotations
@@ -88,15 +88,28 @@ def times_units(col: str) -> Column:
     return F.col(col) * F.col("units")
 
 
+# Most purchases that one piece of a line stands for when lines are expanded.
+UNITS_PER_PIECE = 10_000
+
+
 def expand_units(lines: DataFrame, units: str = "units", outer: bool = False) -> DataFrame:
     """Repeat each line ``units`` times, restoring one row per purchase.
 
-    With ``outer=True`` a line whose ``units`` is NULL yields one row, so rows
-    added by an outer join survive.
+    Joins and windows leave all lines of a customer in one task. So that this
+    task doesn't write all of a very large customer's purchases, lines are cut
+    into pieces and dealt out evenly before they are expanded. With
+    ``outer=True`` a line whose ``units`` is NULL yields one row, so rows added
+    by an outer join survive.
     """
+    count = F.coalesce(F.col(units), F.lit(1)) if outer else F.col(units)
+    last = F.floor((count - 1) / UNITS_PER_PIECE)
+    left = count - F.col("_piece") * UNITS_PER_PIECE
+    pieces = lines.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_piece"))
+    dealt = pieces.withColumn(units, F.least(left, F.lit(UNITS_PER_PIECE))).repartition(
+        int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    )
     repeat = F.array_repeat(F.lit(True), F.col(units).cast("int"))
-    exploder = F.explode_outer if outer else F.explode
-    return lines.select("*", exploder(repeat).alias("_copy")).drop("_copy", units)
+    return dealt.select("*", F.explode(repeat).alias("_copy")).drop("_copy", "_piece", units)
 
 
 def members_by_customer(members: DataFrame) -> DataFrame:
@@ -127,19 +140,20 @@ def keep_top_rank(
     return ranked if rank_col else ranked.drop(name)
 
 
-# Largest row count of a derived table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Most bytes of a derived table, written out as JSON, that are broadcast to every task.
+BROADCAST_BYTES = 64_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Materialize a derived table and mark it for broadcast only if its size is proven small.
 
-    The table is written to the shared checkpoint folder, then its rows are
-    counted up to ``max_rows + 1``. Within the bound it is broadcast, so the
+    The table is written to the shared checkpoint folder, then measured. Within
+    the bound it is broadcast, so the
     large side of the join stays where it is; beyond it the join falls back to
     a shuffle join chosen by the planner.
     """
     written = materialize(df)
-    if written.limit(max_rows + 1).count() <= max_rows:
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    if (written.agg(size).first()[0] or 0) <= max_bytes:
         return F.broadcast(written)
     return written

@@ -37,6 +37,7 @@ def _ledger_lines(
         "price",
         membership_flag(F.col("order_date"), F.col("join_date")).alias("is_member"),
         "units",
+        "member_id",
     )
 
 
@@ -49,12 +50,14 @@ def purchase_ledger(
     ``priced_lines(purchases, menu)`` shared between analyses.
     """
     lines = _ledger_lines(purchases, menu, members, lines)
-    # Order within a customer is open; sorting by day too lets the range
-    # partitioner split a customer with very many lines across partitions.
-    ordered = lines.orderBy(
-        F.col("customer_id").asc_nulls_first(), F.col("order_date").asc_nulls_first()
+    # Order within a customer is open; the further keys let the range partitioner
+    # split a customer with very many purchases, and the blank rows.
+    keys = ("customer_id", "order_date", "product_name", "price", "member_id")
+    return (
+        expand_units(lines, outer=True)
+        .orderBy(*(F.col(key).asc_nulls_first() for key in keys))
+        .drop("member_id")
     )
-    return expand_units(ordered, outer=True)
 
 
 PURCHASE_LEDGER_SQL = """
@@ -77,10 +80,13 @@ def ranked_purchase_ledger(
     share a rank and leave a gap; 'N' rows show NULL. On lines the rank is
     one plus the units on strictly earlier days.
     """
-    lines = _ledger_lines(purchases, menu, members, lines)
-    by_day = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first())
+    lines = _ledger_lines(purchases, menu, members, lines).withColumn(
+        "blank_of", F.when(F.col("customer_id").isNull(), F.col("member_id"))
+    )
+    # Blank rows have no customer; their member keeps them out of one big partition.
+    by_day = Window.partitionBy("customer_id", "blank_of").orderBy(F.col("order_date").asc_nulls_first())
     up_to_day = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = Window.partitionBy("customer_id", "order_date")
+    same_day = Window.partitionBy("customer_id", "blank_of", "order_date")
     earlier_units = F.sum("units").over(up_to_day) - F.sum("units").over(same_day)
     rank = F.when(F.col("is_member") == "Y", (earlier_units + 1).cast("int"))
     ranked = lines.select(*LEDGER_COLUMNS, rank.alias("purchase_rank"), "units")

@@ -21,9 +21,6 @@ from punchcard.sources.versioned import (
     read_resolved,
 )
 
-# How many offending ids an error message names; the count covers all of them.
-_IDS_IN_MESSAGE = 20
-
 
 class MenuValidationError(ValueError):
     """The menu has NULL or repeated product ids."""
@@ -45,13 +42,11 @@ def load_menu(spark: SparkSession, source: str, target: str) -> DataFrame:
     written then. Names and prices are kept exactly as stored.
     """
     menu = spark.read.schema(MENU_SCHEMA).parquet(source)
-    problems = menu_problems(menu)
-    bad = problems.orderBy(F.col("product_id").asc_nulls_first()).limit(_IDS_IN_MESSAGE).collect()
+    bad = menu_problems(menu).orderBy(F.col("product_id").asc_nulls_first()).collect()
     if bad:
-        total = problems.count()
         shown = ", ".join("NULL" if r.product_id is None else str(r.product_id) for r in bad)
         raise MenuValidationError(
-            f"menu has {total} NULL or repeated product ids, e.g. {shown}; nothing was written"
+            f"menu has {len(bad)} NULL or repeated product ids: {shown}; nothing was written"
         )
     table = VersionedTable(spark, target)
     table.replace(menu)
@@ -242,6 +237,18 @@ def apply_member_events(
     merge_on_read(table, merge_member_events(current, updates), write_id, resolve)
 
 
+def quarantine_member_events(
+    spark: SparkSession, updates: DataFrame, quarantine_root: str, state: dict | None = None
+) -> None:
+    """Add the invalid events of a feed to the quarantine, each ``update_id`` once."""
+    table = VersionedTable(spark, quarantine_root)
+    invalid = invalid_member_events(updates)
+    rejected, held = invalid.dropDuplicates(["update_id"]), table.read()
+    if held is not None:
+        rejected = rejected.join(held.select("update_id"), "update_id", "left_anti")
+    table.append(rejected.select(*invalid.columns), state)
+
+
 def upsert_members(
     spark: SparkSession,
     members: DataFrame,
@@ -258,7 +265,7 @@ def upsert_members(
     table = VersionedTable(spark, state_root)
     head = table.current()
     if quarantine_root:
-        VersionedTable(spark, quarantine_root).replace(invalid_member_events(updates))
+        quarantine_member_events(spark, updates, quarantine_root)
     run_id = int(head.state.get("batch_id", -1)) + 1 if head else 0
     apply_member_events(table, members, updates, run_id)
     return visible_members(member_state(table))
@@ -367,7 +374,7 @@ def record_member_history(
     resolve = latest_per_key(["customer_id", "update_id"])
     head = table.current()
     if quarantine_root:
-        VersionedTable(spark, quarantine_root).replace(invalid_member_events(updates))
+        quarantine_member_events(spark, updates, quarantine_root)
     if head is None:
         merge_on_read(table, member_history(members, updates), 0, resolve)
         return resolve(table.read())

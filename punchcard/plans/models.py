@@ -77,7 +77,7 @@ def _nearest(points: list[Column], centroids: list[list[float]]) -> Column:
 
 
 def rfm_segments(
-    purchases: DataFrame, menu: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 500
+    purchases: DataFrame, menu: DataFrame, k: int = 4, seed: int = 7
 ) -> DataFrame:
     """Split customers into ``k`` segments by standardised recency, frequency and spend.
 
@@ -101,7 +101,7 @@ def rfm_segments(
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
     while len(centroids) < k:
         centroids.append(centroids[-1])
-    for _ in range(max_rounds):
+    while True:
         assigned = features.select(*z_cols, _nearest(points, centroids).alias("segment"))
         means = {
             r["segment"]: [r[c] for c in z_cols]
@@ -123,7 +123,8 @@ def rfm_segments(
             updated.append([float(far[c]) for c in z_cols])
         moved = max(abs(a - b) for u, c in zip(updated, centroids) for a, b in zip(u, c))
         centroids = updated
-        if moved <= 1e-12 and len(means) == k:
+        # Rounding in large sums moves a settled centroid by far less than this.
+        if moved <= 1e-9 and len(means) == k:
             break
     return features.select(
         "customer_id",
@@ -243,21 +244,15 @@ def daily_revenue_forecast(
     menu: DataFrame,
     last_training_day: str = "2024-12-03",
     horizon_days: int = 28,
-    history_days: int = 365,
 ) -> DataFrame:
     """Forecast daily revenue for the ``horizon_days`` after ``last_training_day``.
 
     A linear model of revenue on weekday indicators and a linear trend, fitted
-    on the ``history_days`` daily totals up to ``last_training_day`` (never on
-    later days). Forecasts are clipped at zero.
+    on all daily totals up to ``last_training_day`` (never on later days). Forecasts are clipped at zero.
     """
     cutoff = dt.date.fromisoformat(last_training_day)
-    first = cutoff - dt.timedelta(days=history_days - 1)
     daily = daily_revenue(
-        purchases.where(
-            (F.col("order_date") <= F.lit(cutoff)) & (F.col("order_date") >= F.lit(first))
-        ),
-        menu,
+        purchases.where(F.col("order_date") <= F.lit(cutoff)), menu
     ).select(F.col("order_date").alias("day"), F.col("revenue").cast("double").alias("label"))
 
     def design(df: DataFrame) -> DataFrame:

@@ -306,7 +306,7 @@ def menu_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchases_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "purchases_ingest", tables_dir)
     return maintenance.ingest_purchase_files(
-        spark, tables_dir, f"{root}/curated", f"{root}/quarantine", file_glob="purchases.parquet"
+        spark, table_path(tables_dir, "purchases"), f"{root}/curated", f"{root}/quarantine"
     )
 
 
@@ -346,7 +346,7 @@ def points_balance_incremental(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchase_stream(spark, tables_dir, file_glob="purchases.parquet")
+    return purchase_stream(spark, table_path(tables_dir, "purchases"))
 
 
 def purchases_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +357,7 @@ def purchases_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def members_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     root = job_folder(spark, "members_stream_upsert", tables_dir)
-    updates = member_update_stream(spark, tables_dir, file_glob="member_updates.parquet")
+    updates = member_update_stream(spark, table_path(tables_dir, "member_updates"))
     return stream_jobs.members_stream_upsert(spark, updates, t.members, root)
 
 

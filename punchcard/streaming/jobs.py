@@ -37,6 +37,7 @@ from punchcard.plans.maintenance import (
     apply_member_events,
     initial_member_state,
     member_state,
+    quarantine_member_events,
     visible_members,
 )
 from punchcard.plans.points import member_points
@@ -265,7 +266,10 @@ def stream_daily_item_counts(
 
     resolve = summed_per_key(["order_date", "product_name"], {"times_purchased": "bigint"})
 
-    def merge(batch: DataFrame, table: VersionedTable, batch_id: int) -> None:
+    # The closed days are committed last, so a batch counts as applied once they are;
+    # after a stop in between, each table skips what it already holds.
+    def merge(batch: DataFrame, closed: VersionedTable, batch_id: int) -> None:
+        table = VersionedTable(spark, result)
         rows = priced(batch.where(F.col("order_date").isNotNull()), menu)
         is_late = arrived_late(F.col("order_date"), F.col("loaded_at"), lateness_days)
         late = VersionedTable(spark, late_root)
@@ -282,11 +286,11 @@ def stream_daily_item_counts(
             .groupBy("order_date", "product_name")
             .agg(F.count(F.lit(1)).alias("times_purchased"))
         )
-        merge_on_read(table, fresh, batch_id, resolve, {"clock_micros": clock})
+        if batch_id > applied_batch(head):
+            merge_on_read(table, fresh, batch_id, resolve, {"clock_micros": clock})
 
-        closed = VersionedTable(spark, closed_root)
         closed_head = closed.current()
-        if batch_id <= applied_batch(closed_head) or clock is None:
+        if clock is None:
             return
         closed_through = closed_head.state.get("closed_through") if closed_head else None
         # A day D closes at 00:00 UTC of D + lateness_days.
@@ -298,7 +302,7 @@ def stream_daily_item_counts(
             newly = newly.where(F.col("order_date") > F.lit(closed_through).cast("date"))
         closed.append(newly, {"batch_id": batch_id, "closed_through": through})
 
-    run(merge_batches(stream, spark, result, ckpt, "daily_item_counts", merge))
+    run(merge_batches(stream, spark, closed_root, ckpt, "daily_item_counts", merge))
     return read_resolved(VersionedTable(spark, result), resolve, DAILY_COUNT_SCHEMA)
 
 
@@ -314,9 +318,14 @@ def members_stream_upsert(
     wrote them, so an older event arriving late never overwrites a newer one.
     The table starts from ``members``. Each micro-batch looks up the current
     rows of only the customers it touches, merges its events into them and
-    appends the changed rows; readers take each customer's newest row.
+    appends the changed rows; readers take each customer's newest row. Invalid
+    events go to ``quarantine``.
     """
+    quarantine_root, _ = _paths(root, "quarantine")
+
     def merge(batch: DataFrame, table: VersionedTable, batch_id: int) -> None:
+        if batch_id > applied_batch(VersionedTable(spark, quarantine_root).current()):
+            quarantine_member_events(spark, batch, quarantine_root, {"batch_id": batch_id})
         apply_member_events(table, members, batch, batch_id)
 
     result, ckpt = _paths(root, "result")
