@@ -30,7 +30,7 @@ from punchcard.plans import (
 from punchcard.sources.tables import load_tables, table_path
 from punchcard.sources.workspace import job_folder
 from punchcard.streaming import jobs as stream_jobs
-from punchcard.streaming.sources import member_update_stream, purchase_stream
+from punchcard.streaming.sources import either_shape, member_update_stream, purchase_stream
 
 
 def customer_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,7 +346,7 @@ def points_balance_incremental(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def _purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return purchase_stream(spark, table_path(tables_dir, "purchases"))
+    return purchase_stream(spark, either_shape(table_path(tables_dir, "purchases")))
 
 
 def purchases_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +357,7 @@ def purchases_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def members_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     root = job_folder(spark, "members_stream_upsert", tables_dir)
-    updates = member_update_stream(spark, table_path(tables_dir, "member_updates"))
+    updates = member_update_stream(spark, either_shape(table_path(tables_dir, "member_updates")))
     return stream_jobs.members_stream_upsert(spark, updates, t.members, root)
 
 

@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from punchcard.sources.tables import MEMBER_UPDATES_SCHEMA, PURCHASES_SCHEMA
 
 
+def either_shape(table: str) -> str:
+    """A path pattern for a table that may be one Parquet file or a folder of parts.
+
+    Spark streams a plain path only if it is a folder, but a pattern whatever it matches.
+    """
+    return f"{table[:-1]}[{table[-1]}]"
+
+
 def _file_stream(spark, schema, folder, file_glob, max_files_per_trigger) -> DataFrame:
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if file_glob:
