@@ -134,3 +134,88 @@ SELECT CAST(date_trunc('month', first_visit) AS DATE) AS first_month,
        SUM(returned) / COUNT(*) AS repeat_rate
 FROM flags GROUP BY 1
 """
+
+
+def customer_visit_calendar(timed_purchases: DataFrame, gap_hours: int = 2) -> DataFrame:
+    """Visits of each customer by weekday (1 is Monday) and three-hour band, in UTC.
+
+    A visit goes on as long as each order comes at most ``gap_hours`` after the
+    one before, and counts where its first order falls. Orders are reduced to
+    distinct times first, so a customer has at most one row per minute.
+    """
+    times = (
+        timed_purchases.where(F.col("customer_id").isNotNull())
+        .select("customer_id", F.unix_micros("ordered_at").alias("at"))
+        .distinct()
+    )
+    before = F.lag("at").over(Window.partitionBy("customer_id").orderBy("at"))
+    starts = times.withColumn("before", before).where(
+        F.col("before").isNull() | (F.col("at") - F.col("before") > gap_hours * 3_600_000_000)
+    )
+    hour = F.floor(F.col("at") / 3_600_000_000)
+    # The first day of the epoch was a Thursday.
+    weekday = F.pmod(F.floor(hour / 24) + 3, F.lit(7)) + 1
+    band = F.floor(F.pmod(hour, F.lit(24)) / 3) * 3
+    return starts.groupBy(
+        "customer_id", weekday.cast("int").alias("weekday"), band.cast("int").alias("hour_band")
+    ).agg(F.count("*").alias("visits"))
+
+
+CUSTOMER_VISIT_CALENDAR_SQL = """
+WITH gaps AS (
+  SELECT customer_id, ordered_at,
+         lag(ordered_at) OVER (PARTITION BY customer_id ORDER BY ordered_at) AS before
+  FROM timed_purchases WHERE customer_id IS NOT NULL
+)
+SELECT customer_id, CAST(isodow(ordered_at) AS INTEGER) AS weekday,
+       CAST(hour(ordered_at) // 3 * 3 AS INTEGER) AS hour_band, COUNT(*) AS visits
+FROM gaps WHERE before IS NULL OR ordered_at > before + INTERVAL 2 HOUR
+GROUP BY ALL
+"""
+
+
+def member_churn_flags(
+    purchases: DataFrame, members: DataFrame, days: int = 90, as_of: str = "2024-12-31"
+) -> DataFrame:
+    """Members who stayed away for ``days`` days after a visit, in the month that happened.
+
+    Only visits from the join date on count. ``returned_on`` is the next visit, if
+    any; a member who returns and stays away again is listed again.
+    """
+    visits = (
+        visit_dates(purchases)
+        .join(members.select("customer_id", "join_date"), "customer_id")
+        .where(F.col("visit_date") >= F.col("join_date"))
+    )
+    following = F.lead("visit_date").over(Window.partitionBy("customer_id").orderBy("visit_date"))
+    reached = F.date_add("visit_date", days)
+    return (
+        visits.withColumn("returned_on", following)
+        .where(F.col("returned_on").isNull() | (F.col("returned_on") > reached))
+        .where(reached <= F.lit(as_of).cast("date"))
+        .select(
+            "customer_id",
+            F.trunc(reached, "month").alias("month"),
+            F.col("visit_date").alias("last_visit_date"),
+            "returned_on",
+        )
+    )
+
+
+MEMBER_CHURN_FLAGS_SQL = """
+WITH visits AS (
+  SELECT DISTINCT p.customer_id, p.order_date
+  FROM purchases p JOIN members m ON p.customer_id = m.customer_id
+  WHERE p.order_date >= m.join_date
+), next_visits AS (
+  SELECT customer_id, order_date,
+         (SELECT MIN(b.order_date) FROM visits b
+          WHERE b.customer_id = a.customer_id AND b.order_date > a.order_date) AS returned_on
+  FROM visits a
+)
+SELECT customer_id, CAST(date_trunc('month', order_date + 90) AS DATE) AS month,
+       order_date AS last_visit_date, returned_on
+FROM next_visits
+WHERE order_date + 90 <= DATE '2024-12-31'
+  AND (returned_on IS NULL OR returned_on > order_date + 90)
+"""

@@ -27,7 +27,7 @@ from punchcard.plans import (
     quality,
     visits,
 )
-from punchcard.sources.tables import load_tables, table_path
+from punchcard.sources.tables import load_tables, read_table, table_path
 from punchcard.sources.workspace import job_folder
 from punchcard.streaming import jobs as stream_jobs
 from punchcard.streaming.sources import either_shape, member_update_stream, purchase_stream
@@ -215,6 +215,15 @@ def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.repeat_purchase_rate(load_tables(spark, tables_dir).purchases)
 
 
+def customer_visit_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.customer_visit_calendar(read_table(spark, tables_dir, "timed_purchases"))
+
+
+def member_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return visits.member_churn_flags(t.purchases, t.members)
+
+
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return baskets.basket_size_distribution(t.purchases, t.menu)

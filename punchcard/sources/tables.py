@@ -46,11 +46,20 @@ MEMBER_UPDATES_SCHEMA = T.StructType(
     ]
 )
 
+TIMED_PURCHASES_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("ordered_at", T.TimestampType()),
+        T.StructField("product_id", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "purchases": PURCHASES_SCHEMA,
     "menu": MENU_SCHEMA,
     "members": MEMBERS_SCHEMA,
     "member_updates": MEMBER_UPDATES_SCHEMA,
+    "timed_purchases": TIMED_PURCHASES_SCHEMA,
 }
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("purchases", "menu", "members", "member_updates")
+TABLES = ("purchases", "menu", "members", "member_updates", "timed_purchases")
 
 
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -84,6 +84,8 @@ SCHEMAS = {
     "purchases_ingest": "struct<customer_id:string,order_date:date,product_id:bigint,loaded_at:timestamp>",
     "purchases_stream_ingest": "struct<customer_id:string,order_date:date,product_id:bigint,loaded_at:timestamp>",
     "ranked_purchase_ledger": "struct<customer_id:string,order_date:date,product_name:string,price:decimal(12,2),is_member:string,purchase_rank:int>",
+    "customer_visit_calendar": "struct<customer_id:string,weekday:int,hour_band:int,visits:bigint>",
+    "member_churn_flags": "struct<customer_id:string,month:date,last_visit_date:date,returned_on:date>",
     "repeat_purchase_rate": "struct<first_month:date,new_customers:bigint,returned:bigint,repeat_rate:double>",
     "repeated_purchase_rows": "struct<customer_id:string,order_date:date,product_id:bigint,loaded_at:timestamp,copies:bigint>",
     "rfm_segments": "struct<customer_id:string,recency_days:int,frequency:bigint,monetary:decimal(22,2),segment:int>",
