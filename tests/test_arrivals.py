@@ -7,6 +7,7 @@ import os
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from punchcard import reports
@@ -14,6 +15,8 @@ from punchcard.plans import approximate, balances, maintenance
 from punchcard.plans.points import member_points
 from punchcard.sources.tables import load_tables
 from punchcard.sources.versioned import VersionedTable
+from punchcard.streaming import jobs
+from punchcard.streaming.sources import either_shape, purchase_stream
 from tests.conftest import tables_dir
 
 
@@ -93,3 +96,24 @@ def test_a_menu_error_names_every_bad_id(spark, tmp_path):
         maintenance.load_menu(spark, source, str(tmp_path / "target"))
     assert all(str(i) in str(error.value).replace(",", "").split() + ["24;"] for i in range(24))
     assert "24;" in str(error.value)
+
+
+def test_days_close_after_a_stop_between_the_commits(spark, scratch, monkeypatch):
+    t = load_tables(spark, tables_dir("sf0.001"))
+    source = either_shape(os.path.join(tables_dir("sf0.001"), "purchases.parquet"))
+    run = lambda root: jobs.stream_daily_item_counts(spark, purchase_stream(spark, source), t.menu, root)
+    append = VersionedTable.append
+
+    def stop(table, df, state=None):
+        if "closed" in table.root:
+            raise RuntimeError("stopped before the closed days were written")
+        return append(table, df, state)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "append", stop)
+        with pytest.raises(StreamingQueryException):
+            run(f"{scratch}/stopped")
+    rows = [sorted(map(str, run(f"{scratch}/{name}").collect())) for name in ("stopped", "whole")]
+    closed = [VersionedTable(spark, f"{scratch}/{n}/closed").read().count() for n in ("stopped", "whole")]
+    assert rows[0] == rows[1]
+    assert closed[0] == closed[1] > 0
