@@ -71,7 +71,8 @@ def with_computed(
     kept column whose name clashes with a new one gives way to it.
     """
     new = {name.lower() for name, _ in fields}
-    kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in new]
+    wanted = dict.fromkeys(df.columns if keep is None else keep)
+    kept = [c for c in wanted if c.lower() not in new]
     carried = list(dict.fromkeys([*kept, text, *also]))
     source = df.select(*(df[c] for c in carried))
     schema = StructType(

@@ -3,9 +3,13 @@
 Texts are normalised to their words: A-Z in lower case, everything but letters
 and digits a gap (all characters beyond ASCII count as letters). A benchmark
 item is cut into windows of ten consecutive words; an item with fewer words is
-one window. All windows form one Aho-Corasick automaton, and every document is
-scanned once, whole, for all of them together. Matches are mapped back to words
-and to positions in the original text.
+one window. All windows form one Aho-Corasick automaton whose letters are whole
+words, and every document is scanned once, whole, for all of them together.
+Matches are mapped back to positions in the original text.
+
+The automaton goes to every executor, so it holds at most ``BLOCK_BYTES`` of
+benchmark text. A larger benchmark is searched block by block, each adding to
+what the blocks before it found.
 
 A null text has no words. An item without words matches nothing.
 """
@@ -14,6 +18,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -25,7 +30,7 @@ from punchcard.llm.batches import with_computed
 # Words of an original text, whose A-Z are not yet in lower case.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW_WORDS = 10
-MAX_BENCHMARK_BYTES = 256_000_000
+BLOCK_BYTES = 2_000_000
 
 # Per byte: digits, letters and all bytes beyond ASCII stay, A-Z turn to lower
 # case, the rest to spaces.
@@ -39,56 +44,66 @@ def normal_words(text: str) -> list[bytes]:
     return text.encode("utf-8").translate(NORMAL).split()
 
 
-def spaced(words: list[bytes]) -> str:
-    """Words with a space on either side, one letter per UTF-8 byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def item_windows(text: str) -> Iterator[str]:
-    """All windows of an item."""
-    words = normal_words(text)
-    for start in range(max(1, len(words) - WINDOW_WORDS + 1) if words else 0):
-        yield spaced(words[start : start + WINDOW_WORDS])
-
-
-def build_automaton(items: list[tuple[str | None, str]]) -> ahocorasick.Automaton | None:
-    """One automaton over the windows of all (id, text) items; None without any window."""
-    owners: dict[str, set] = {}
-    for item, text in items:
-        for window in item_windows(text):
-            owners.setdefault(window, set()).add(item)
-    if not owners:
-        return None
-    automaton = ahocorasick.Automaton()
-    for window, ids in owners.items():
-        automaton.add_word(window, (len(window), window.count(" ") - 1, frozenset(ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def scan(automaton: ahocorasick.Automaton | None, text: str):
-    """Words of a text, hit words, ids of items found, and hit spans in the original."""
+class Windows:
+    """The windows of (id, text) items as one automaton over numbered words."""
+
+    def __init__(self, items: list[tuple[str | None, str]]) -> None:
+        self.numbers: dict[bytes, int] = {}
+        owners: dict[tuple[int, ...], set] = {}
+        for item, text in items:
+            for window in self.of_item(text):
+                owners.setdefault(window, set()).add(item)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for window, ids in owners.items():
+            self.automaton.add_word(window, (len(window), frozenset(ids)))
+        self.automaton.make_automaton()
+
+    def of_item(self, text: str) -> Iterator[tuple[int, ...]]:
+        known = self.numbers
+        words = tuple(known.setdefault(w, len(known) + 1) for w in normal_words(text))
+        for start in range(max(1, len(words) - WINDOW_WORDS + 1) if words else 0):
+            yield words[start : start + WINDOW_WORDS]
+
+    def matches(self, words: list[bytes]) -> list[tuple[int, tuple[int, frozenset]]]:
+        """The last word of every window found, with the window's length and items."""
+        if not self.numbers or not words:
+            return []
+        return list(self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))))
+
+
+def scan(
+    windows: Windows, text: str, items: list[str] = (), runs: list[int] = ()
+) -> tuple[int, list[str], list[int]]:
+    """Words of a text, ids of the items found, and its runs of hit words.
+
+    Runs are word numbers: start and end of the first run, of the second, and so
+    on. ``items`` and ``runs`` are what other windows have found in the text.
+    """
     words = normal_words(text)
-    if automaton is None or not words:
-        return len(words), 0, [], []
-    joined = spaced(words)
-    matches = list(automaton.iter(joined))
+    matches = windows.matches(words)
     if not matches:
-        return len(words), 0, [], []
-    gaps = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), dtype=np.uint8) == 32)
-    hit, items = np.zeros(len(words) + 1, dtype=np.int64), set()
-    for end, (length, n_words, ids) in matches:
-        first = int(np.searchsorted(gaps, end - length + 1))
-        hit[first] += 1
-        hit[first + n_words] -= 1
-        items |= ids
-    inside = np.cumsum(hit[:-1]) > 0
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+        return len(words), list(items), list(runs)
+    depth, found = np.zeros(len(words) + 1, dtype=np.int64), set(items)
+    earlier = np.array(runs, dtype=np.int64)
+    depth[earlier[::2]] += 1
+    depth[earlier[1::2]] -= 1
+    for last, (length, ids) in matches:
+        depth[last + 1 - length] += 1
+        depth[last + 1] -= 1
+        found |= ids
+    inside = np.concatenate([[False], np.cumsum(depth[:-1]) > 0, [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    return len(words), sorted(found - {None}), edges.tolist()
+
+
+def original_spans(text: str, runs: list[int]) -> list[tuple[int, int]]:
+    """Where runs of words stand in the original text."""
+    if not runs:
+        return []
     places = [m.span() for m in WORD.finditer(text)]
-    spans = [
-        (places[a][0], places[b - 1][1]) for a, b in zip(edges[::2], edges[1::2], strict=True)
+    return [
+        (places[a][0], places[b - 1][1]) for a, b in zip(runs[::2], runs[1::2], strict=True)
     ]
-    return len(words), int(inside.sum()), sorted(i for i in items if i is not None), spans
 
 
 def find_contamination(
@@ -104,32 +119,43 @@ def find_contamination(
     New columns: ``n_words``, ``n_hit`` (words inside any matching window),
     ``item_ids`` (strings, sorted; an item without id hits but isn't listed),
     ``hit_starts`` and ``hit_ends`` (code points in the original text).
-
-    The benchmark is sent to every executor, so its size is checked first. One
-    beyond ``MAX_BENCHMARK_BYTES`` is refused; scan for its parts in turn.
     """
     items = benchmark.select(
         F.col(item_id).cast("string").alias("id"), F.coalesce(item_text, F.lit("")).alias("text")
     ).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds {size} bytes; scan for it in parts")
-    sent = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in items.collect()])
+    blocks = 1 + size // BLOCK_BYTES
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(blocks))
+    kept = list(docs.columns if keep is None else keep)
+
+    def searching(number: int):
+        rows = [tuple(row) for row in items.where(block == number).collect()]
+        sent = docs.sparkSession.sparkContext.broadcast(rows)
+
+        def compute():
+            windows = Windows(sent.value)
 
-    def compute():
-        automaton = build_automaton(sent.value)
+            def columns(texts: list[str], items=repeat(()), runs=repeat(())):
+                found = list(map(scan, repeat(windows), texts, items, runs))
+                spans = [original_spans(t, row[2]) for t, row in zip(texts, found, strict=True)]
+                return [
+                    [row[0] for row in found],
+                    [sum(row[2][1::2]) - sum(row[2][::2]) for row in found],
+                    [row[1] for row in found],
+                    *([[span[i] for span in row] for row in spans] for i in range(2)),
+                    [row[2] for row in found],
+                ]
 
-        def columns(texts: list[str]):
-            found = [scan(automaton, t) for t in texts]
-            return [
-                *([row[i] for row in found] for i in range(3)),
-                *([[span[i] for span in row[3]] for row in found] for i in range(2)),
-            ]
+            return columns
 
-        return columns
+        return compute
 
     fields = [
         ("n_words", "long"), ("n_hit", "long"), ("item_ids", "array<string>"),
-        ("hit_starts", "array<long>"), ("hit_ends", "array<long>"),
+        ("hit_starts", "array<long>"), ("hit_ends", "array<long>"), ("_hit_runs", "array<long>"),
     ]
-    return with_computed(docs, text, fields, compute, keep)
+    found = with_computed(docs, text, fields, searching(0), [*kept, text] if blocks > 1 else kept)
+    for number in range(1, blocks):
+        more = [*kept, text] if number < blocks - 1 else kept
+        found = with_computed(found, text, fields, searching(number), more, ["item_ids", "_hit_runs"])
+    return found.drop("_hit_runs")

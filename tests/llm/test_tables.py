@@ -293,3 +293,14 @@ def test_pipeline_applies_every_stage(spark):
     tokens = corpus_pipeline.run(spark, tables)
     assert tokens.count() == docs.count()
     assert tokens.where(F.size("token_ids") == 0).count() == 0
+
+
+def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    folder = tables_dir("sf0.001")
+    docs, benchmark = (queries.read(spark, folder, t) for t in ("documents", "benchmark"))
+    docs = docs.withColumn("item_ids", F.lit("x"))
+    found = lambda: sorted(map(tuple, decontamination.find_contamination(docs, benchmark).collect()))
+    at_once = found()
+    assert any(row[docs.columns.index("n_chars") + 2] for row in at_once)
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 3_000)
+    assert found() == at_once

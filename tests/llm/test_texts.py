@@ -223,10 +223,13 @@ def test_contamination_equals_plain_windows():
                     if words[at : at + size] == window:
                         hit |= set(range(at, at + size))
                         ids.add(item)
-        n_words, n_hit, found, spans = decontamination.scan(
-            decontamination.build_automaton(items), text
-        )
+        whole = decontamination.scan(decontamination.Windows(items), text)
+        n_words, found, runs = whole
+        n_hit = sum(b - a for a, b in zip(runs[::2], runs[1::2], strict=True))
         assert (n_words, n_hit, found) == (len(words), len(hit), sorted(ids))
+        _, some, part = decontamination.scan(decontamination.Windows(items[:1]), text)
+        assert decontamination.scan(decontamination.Windows(items[1:]), text, some, part) == whole
+        spans = decontamination.original_spans(text, runs)
         inside = [w for a, b in spans for w in decontamination.WORD.findall(text[a:b])]
         assert len(inside) == len(hit)
 
