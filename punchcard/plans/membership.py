@@ -20,7 +20,7 @@ from punchcard.operators.relations import (
     attach_membership,
     expand_units,
     keep_top_rank,
-    priced,
+    priced_lines,
     priced_rows,
     purchase_lines,
     times_units,
@@ -193,15 +193,14 @@ GROUP BY p.customer_id
 def join_day_purchases(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Priced purchases members made on the very day they joined.
 
-    The join key is the pair (customer, day), so a heavy customer spreads
-    over as many shuffle keys as it has buying days.
+    Purchases are compacted to lines before they meet the members, so a heavy
+    customer's busy day crosses the shuffle as a few lines, and expanded after.
     """
     joins = members.select(
         "customer_id", F.col("join_date").alias("order_date")
     ).where(F.col("order_date").isNotNull())
-    return priced(purchases, menu).join(joins, ["customer_id", "order_date"], "inner").select(
-        "customer_id", "order_date", "product_name", "price"
-    )
+    lines = priced_lines(_known(purchases), menu)
+    return expand_units(lines.join(joins, ["customer_id", "order_date"]))
 
 
 JOIN_DAY_PURCHASES_SQL = """

@@ -9,13 +9,14 @@ reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import AMOUNT_TYPE, is_standard_customer_code
@@ -62,18 +63,9 @@ def _standardized(features: DataFrame, columns) -> DataFrame:
     return features.select("*", *scaled)
 
 
-def _nearest(points: list[Column], centroids: list[list[float]]) -> Column:
-    """Index of the nearest centroid (lowest index on ties) as an expression."""
-    distances = [
-        sum((p - F.lit(c)) * (p - F.lit(c)) for p, c in zip(points, centre))
-        for centre in centroids
-    ]
-    best = F.lit(0)
-    best_distance = distances[0]
-    for i, d in enumerate(distances[1:], start=1):
-        best = F.when(d < best_distance, F.lit(i)).otherwise(best)
-        best_distance = F.least(best_distance, d)
-    return best
+# Rounds go on until no centroid moves further than this, in standard deviations.
+SETTLED = 1e-9
+UNTIL_SETTLED = 2**31 - 1
 
 
 def rfm_segments(
@@ -81,58 +73,23 @@ def rfm_segments(
 ) -> DataFrame:
     """Split customers into ``k`` segments by standardised recency, frequency and spend.
 
-    Spark ML's k-means gives the starting centroids; Lloyd rounds then run
-    until the assignment is a fixed point, so every customer is nearest to
-    the mean of its own segment. An emptied segment is re-seeded with the
-    customer farthest from its current centroid.
+    K-means runs until its centroids have settled, so every customer is nearest
+    to the mean of its own segment. A run that leaves a segment empty is made
+    again from another start. There are no more segments than distinct points.
     """
-    features = _standardized(rfm_features(purchases, menu), RFM_FEATURES)
-    features = materialize(features)
+    features = materialize(_standardized(rfm_features(purchases, menu), RFM_FEATURES))
     z_cols = [f"z_{c}" for c in RFM_FEATURES]
-    points = [F.col(c) for c in z_cols]
-    distinct_points = features.select(*z_cols).distinct().limit(k).count()
-    if distinct_points == 0:
-        return features.select(
-            "customer_id", "recency_days", "frequency", "monetary", F.lit(0).alias("segment")
-        )
-    k = min(k, distinct_points)
-    vectors = VectorAssembler(inputCols=z_cols, outputCol="features").transform(features)
-    model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(vectors)
-    centroids = [list(map(float, c)) for c in model.clusterCenters()]
-    while len(centroids) < k:
-        centroids.append(centroids[-1])
-    while True:
-        assigned = features.select(*z_cols, _nearest(points, centroids).alias("segment"))
-        means = {
-            r["segment"]: [r[c] for c in z_cols]
-            for r in assigned.groupBy("segment").agg(*[F.avg(c).alias(c) for c in z_cols]).collect()
-        }
-        updated = []
-        for i in range(k):
-            if i in means:
-                updated.append([float(v) for v in means[i]])
-                continue
-            nearest_distance = F.least(
-                *[
-                    sum((p - F.lit(c)) * (p - F.lit(c)) for p, c in zip(points, centre))
-                    for centre in centroids
-                ],
-                F.lit(float("inf")),
-            )
-            far = features.orderBy(nearest_distance.desc()).select(*z_cols).first()
-            updated.append([float(far[c]) for c in z_cols])
-        moved = max(abs(a - b) for u, c in zip(updated, centroids) for a, b in zip(u, c))
-        centroids = updated
-        # Rounding in large sums moves a settled centroid by far less than this.
-        if moved <= 1e-9 and len(means) == k:
+    k = min(k, features.select(*z_cols).distinct().limit(k).count())
+    columns = ["customer_id", "recency_days", "frequency", "monetary"]
+    if k < 2:
+        return features.select(*columns, F.lit(0).alias("segment"))
+    points = VectorAssembler(inputCols=z_cols, outputCol="features").transform(features)
+    for start in count(seed):
+        model = KMeans(k=k, seed=start, maxIter=UNTIL_SETTLED, tol=SETTLED).fit(points)
+        sizes = model.summary.clusterSizes
+        if len(sizes) == k and all(sizes):
             break
-    return features.select(
-        "customer_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        _nearest(points, centroids).cast("int").alias("segment"),
-    )
+    return model.transform(points).select(*columns, F.col("prediction").alias("segment"))
 
 
 PROPENSITY_FEATURES = (
@@ -164,17 +121,45 @@ def customer_behaviour(
     price, weekend share) and whether the code is well formed, since codes
     typed with a variant spelling at the till are a different population.
     """
-    rows = with_menu(purchases.where(F.col("customer_id").isNotNull()), menu)
-    weekend = F.dayofweek("order_date").isin(1, 7)
-    stats = rows.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.count_distinct("order_date").alias("visit_days"),
-        F.coalesce(F.sum("price"), F.lit(0)).cast("double").alias("spend"),
-        F.count_distinct("product_id").alias("items"),
-        F.count_distinct(F.trunc("order_date", "month")).alias("active_months"),
+    lines = (
+        with_menu(purchases.where(F.col("customer_id").isNotNull()), menu)
+        .groupBy("customer_id", "order_date", "product_id")
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("spend"))
+        .repartition("customer_id")
+    )
+    # From here on every step finds a customer's lines in one place. Distinct items,
+    # days and months are counted by adding up, one level at a time.
+    times_seen = F.row_number().over(
+        Window.partitionBy("customer_id", "product_id").orderBy("order_date")
+    )
+    is_new = F.col("product_id").isNotNull() & (F.col("times_seen") == 1)
+    totals = [F.sum(c).alias(c) for c in ("purchases", "spend", "items")]
+    days = (
+        lines.withColumn("times_seen", times_seen)
+        .withColumn("items", is_new.cast("int"))
+        .groupBy("customer_id", "order_date")
+        .agg(*totals)
+    )
+    on_weekend = F.when(F.dayofweek("order_date").isin(1, 7), F.col("purchases")).otherwise(0)
+    months = days.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        *totals,
+        F.count("order_date").alias("visit_days"),
         F.min("order_date").alias("first_day"),
         F.max("order_date").alias("last_day"),
-        F.avg(F.when(weekend, 1.0).otherwise(0.0)).alias("weekend_share"),
+        F.sum(on_weekend).alias("on_weekend"),
+    )
+    stats = (
+        months.groupBy("customer_id")
+        .agg(
+            *totals,
+            F.sum("visit_days").alias("visit_days"),
+            F.count("month").alias("active_months"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
+            F.sum("on_weekend").alias("on_weekend"),
+        )
+        .withColumn("spend", F.coalesce("spend", F.lit(0)).cast("double"))
+        .withColumn("weekend_share", F.col("on_weekend") / F.col("purchases"))
     )
     span = F.coalesce(F.datediff("last_day", "first_day"), F.lit(0))
     recency = F.coalesce(F.datediff(F.lit(as_of).cast("date"), F.col("last_day")), F.lit(0))

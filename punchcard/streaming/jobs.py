@@ -115,10 +115,10 @@ SPEND_SCHEMA = T.StructType(
     ]
 )
 
-VISIT_DAYS_SCHEMA = T.StructType(
+VISITS_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
-        T.StructField("visit_days", T.LongType()),
+        T.StructField("order_date", T.DateType()),
     ]
 )
 
@@ -153,20 +153,22 @@ def stream_customer_spend(
 def stream_visit_days(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Distinct visit days per customer over a purchase stream.
 
-    Days already seen are dropped by a streaming deduplication on
-    (customer, day) before counting, so repeated and late rows for a counted
-    day change nothing.
+    The table ``visits`` holds the (customer, day) pairs seen so far. A
+    micro-batch is reduced to its distinct pairs, first within each map task, and
+    these are added; pairs that the table holds already are merged when it is
+    read. Repeated and late rows for a counted day therefore change nothing.
     """
-    days = (
-        stream.select("customer_id", "order_date")
-        .dropDuplicates(["customer_id", "order_date"])
-        .groupBy("customer_id")
-        .agg(F.count("order_date").alias("visit_days"))
-    )
-    result, ckpt = _paths(root, "result")
-    resolve = latest_per_key(["customer_id"])
-    run(merge_batches(days, spark, result, ckpt, "visit_days", _appending(resolve), "update"))
-    return read_resolved(VersionedTable(spark, result), resolve, VISIT_DAYS_SCHEMA)
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return rows.select(*VISITS_SCHEMA.fieldNames()).distinct()
+
+    def merge(batch: DataFrame, table: VersionedTable, batch_id: int) -> None:
+        merge_on_read(table, pairs(batch), batch_id, pairs)
+
+    visits, ckpt = _paths(root, "visits")
+    run(merge_batches(stream, spark, visits, ckpt, "visit_days", merge))
+    seen = read_resolved(VersionedTable(spark, visits), pairs, VISITS_SCHEMA)
+    return seen.groupBy("customer_id").agg(F.count("order_date").alias("visit_days"))
 
 
 def stream_member_points(

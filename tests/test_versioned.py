@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from punchcard.sources import versioned
 from punchcard.sources.versioned import VersionedTable
 
 
@@ -23,6 +24,16 @@ def test_replace_append_and_state(spark, scratch):
     assert rows(table.read()) == [(2, "b"), (3, "c")]
 
 
+def test_many_appends_leave_few_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_EVERY", 3)
+    table = VersionedTable(spark, f"{scratch}/t")
+    for k in range(20):
+        table.append(spark.createDataFrame([(k % 7, "same")], "k int, v string"), {"batch_id": k})
+        assert len(table.current().parts) <= 6
+    assert table.current().state == {"batch_id": 19}
+    assert rows(table.read()) == sorted((k % 7, "same") for k in range(20))
+
+
 def test_unfinished_marker_is_ignored(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/t")
     table.replace(spark.createDataFrame([(1, "a")], "k int, v string"))
