@@ -3,8 +3,8 @@
 Texts are normalised to their words: A-Z in lower case, everything but letters
 and digits a gap (all characters beyond ASCII count as letters). A benchmark
 item is cut into windows of ten consecutive words; an item with fewer words is
-one window. All windows form one Aho-Corasick automaton whose letters are whole
-words, and every document is scanned once, whole, for all of them together.
+one window. All windows form one Aho-Corasick automaton, and every document is
+scanned once, whole, for all of them together.
 Matches are mapped back to positions in the original text.
 
 The automaton goes to every executor, so it holds at most ``BLOCK_BYTES`` of
@@ -17,7 +17,6 @@ A null text has no words. An item without words matches nothing.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from itertools import repeat
 
 import ahocorasick
@@ -30,7 +29,8 @@ from punchcard.llm.batches import with_computed
 # Words of an original text, whose A-Z are not yet in lower case.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW_WORDS = 10
-BLOCK_BYTES = 2_000_000
+# An automaton takes about a thousand times as many bytes as its items.
+BLOCK_BYTES = 250_000
 
 # Per byte: digits, letters and all bytes beyond ASCII stay, A-Z turn to lower
 # case, the rest to spaces.
@@ -44,31 +44,37 @@ def normal_words(text: str) -> list[bytes]:
     return text.encode("utf-8").translate(NORMAL).split()
 
 
+def spaced(words: list[bytes]) -> str:
+    """Words with a space on either side, one letter per UTF-8 byte."""
+    return f" {b' '.join(words).decode('latin-1')} "
+
+
 class Windows:
-    """The windows of (id, text) items as one automaton over numbered words."""
+    """The windows of (id, text) items as one automaton."""
 
     def __init__(self, items: list[tuple[str | None, str]]) -> None:
-        self.numbers: dict[bytes, int] = {}
-        owners: dict[tuple[int, ...], set] = {}
+        owners: dict[str, tuple[int, set]] = {}
         for item, text in items:
-            for window in self.of_item(text):
-                owners.setdefault(window, set()).add(item)
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for window, ids in owners.items():
-            self.automaton.add_word(window, (len(window), frozenset(ids)))
+            words = normal_words(text)
+            for start in range(max(1, len(words) - WINDOW_WORDS + 1) if words else 0):
+                window = words[start : start + WINDOW_WORDS]
+                owners.setdefault(spaced(window), (len(window), set()))[1].add(item)
+        self.automaton = ahocorasick.Automaton()
+        for window, found in owners.items():
+            self.automaton.add_word(window, found)
         self.automaton.make_automaton()
 
-    def of_item(self, text: str) -> Iterator[tuple[int, ...]]:
-        known = self.numbers
-        words = tuple(known.setdefault(w, len(known) + 1) for w in normal_words(text))
-        for start in range(max(1, len(words) - WINDOW_WORDS + 1) if words else 0):
-            yield words[start : start + WINDOW_WORDS]
-
-    def matches(self, words: list[bytes]) -> list[tuple[int, tuple[int, frozenset]]]:
-        """The last word of every window found, with the window's length and items."""
-        if not self.numbers or not words:
+    def matches(self, words: list[bytes]) -> list[tuple[int, int, set]]:
+        """First and last word of every window found in a text, and the window's items."""
+        if not len(self.automaton) or not words:
+            return []
+        joined = spaced(words)
+        found = list(self.automaton.iter(joined))
+        if not found:
             return []
-        return list(self.automaton.iter(tuple(map(self.numbers.get, words, repeat(0)))))
+        gaps = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), dtype=np.uint8) == 32)
+        after = np.searchsorted(gaps, [end for end, _ in found]).tolist()
+        return [(i - size, i - 1, ids) for i, (_, (size, ids)) in zip(after, found, strict=True)]
 
 
 def scan(
@@ -87,8 +93,8 @@ def scan(
     earlier = np.array(runs, dtype=np.int64)
     depth[earlier[::2]] += 1
     depth[earlier[1::2]] -= 1
-    for last, (length, ids) in matches:
-        depth[last + 1 - length] += 1
+    for first, last, ids in matches:
+        depth[first] += 1
         depth[last + 1] -= 1
         found |= ids
     inside = np.concatenate([[False], np.cumsum(depth[:-1]) > 0, [False]])
