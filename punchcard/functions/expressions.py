@@ -75,6 +75,11 @@ def utc_midnight(day: Column, plus_days: int = 0) -> Column:
     return F.timestamp_seconds((F.unix_date(day) + F.lit(plus_days)).cast("long") * F.lit(86_400))
 
 
+def utc_date(moment: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
 def arrived_late(order_date: Column, loaded_at: Column, lateness_days: int) -> Column:
     """True when a row reached the feed at or after 00:00 UTC of ``order_date + lateness_days``."""
     return order_date.isNotNull() & (loaded_at >= utc_midnight(order_date, lateness_days))
@@ -93,6 +98,12 @@ def is_standard_customer_code(customer_id: Column) -> Column:
     )
 
 
+def standard_customer_code(customer_id: Column) -> Column:
+    """The code without white space at its ends and in upper case, or NULL if that isn't standard."""
+    tidy = F.upper(F.btrim(customer_id, F.lit(" \t\n\r")))
+    return F.when(is_standard_customer_code(tidy), tidy)
+
+
 def normalized_change_type(change_type: Column) -> Column:
     """'upsert' or 'delete' ignoring case and surrounding white space, else NULL."""
     kind = F.lower(F.regexp_replace(change_type, r"^\s+|\s+$", ""))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from punchcard.functions.expressions import normalized_change_type
+from punchcard.functions.expressions import normalized_change_type, standard_customer_code
 from punchcard.sources.tables import MENU_SCHEMA, PURCHASES_SCHEMA
 from punchcard.sources.versioned import (
     VersionedTable,
@@ -119,6 +119,42 @@ def _loaded_files(table: VersionedTable) -> set[str]:
     return set(head.state.get("files", [])) if head else set()
 
 
+def repair_customer_codes(spark: SparkSession, purchases: DataFrame, root: str) -> DataFrame:
+    """Give purchases with a mistyped customer code their standard code, and publish them.
+
+    White space at a code's ends and lower case are repaired; nothing else is
+    guessed. Three tables under ``root`` are replaced: ``purchases``, the rows
+    with a standard code; ``quarantine``, all other rows as they came; and
+    ``repairs``, each code changed with its standard form and number of rows.
+    Returns the repaired purchases.
+    """
+    code = standard_customer_code(F.col("customer_id"))
+    coded = purchases.withColumn("standard_code", code)
+    repairs = (
+        coded.where(F.col("standard_code") != F.col("customer_id"))
+        .groupBy("customer_id", "standard_code")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    fields = PURCHASES_SCHEMA.fieldNames()
+    repaired = coded.where(F.col("standard_code").isNotNull()).select(
+        F.col("standard_code").alias("customer_id"), *fields[1:]
+    )
+    VersionedTable(spark, f"{root}/repairs").replace(repairs)
+    VersionedTable(spark, f"{root}/quarantine").replace(
+        coded.where(F.col("standard_code").isNull()).select(*fields)
+    )
+    table = VersionedTable(spark, f"{root}/purchases")
+    table.replace(repaired)
+    return table.read()
+
+
+CUSTOMER_CODE_REPAIR_SQL = """
+SELECT upper(trim(customer_id, E' \\t\\n\\r')) AS customer_id, order_date, product_id, loaded_at
+FROM purchases
+WHERE regexp_full_match(upper(trim(customer_id, E' \\t\\n\\r')), 'CU[0-9]{10}')
+"""
+
+
 MEMBER_STATE_SCHEMA = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),

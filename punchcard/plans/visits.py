@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from punchcard.functions.expressions import AMOUNT_TYPE
+from punchcard.operators.relations import attach_membership
+
 
 def visit_dates(purchases: DataFrame) -> DataFrame:
     """Distinct non-NULL (customer_id, visit_date) pairs, priced or not."""
@@ -174,6 +177,71 @@ GROUP BY ALL
 """
 
 
+def visit_baskets(
+    timed_purchases: DataFrame, menu: DataFrame, gap_hours: int = 2
+) -> DataFrame:
+    """What each visit's basket held and cost, one row per visit.
+
+    A visit goes on as long as each order comes at most ``gap_hours`` after the
+    one before. Every order counts for that; items, amount and names are those
+    of products on the menu. Visits are told apart on distinct order times only,
+    so the window holds at most one narrow row per minute of a customer.
+    """
+    orders = timed_purchases.where(F.col("customer_id").isNotNull())
+    lines = orders.groupBy("customer_id", "ordered_at", "product_id").agg(
+        F.count(F.lit(1)).alias("units")
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("ordered_at")
+    before = F.lag("ordered_at").over(in_order)
+    gap = F.unix_micros("ordered_at") - F.unix_micros("before")
+    starts = F.when(F.col("before").isNull() | (gap > gap_hours * 3_600_000_000), F.col("ordered_at"))
+    times = (
+        orders.select("customer_id", "ordered_at")
+        .distinct()
+        .withColumn("before", before)
+        .withColumn("starts", starts)
+        .select("customer_id", "ordered_at", F.max("starts").over(in_order).alias("visit_start"))
+    )
+    known = menu.select("product_id", "product_name", "price", F.lit(True).alias("on_menu"))
+    return (
+        lines.join(known, "product_id", "left")
+        .join(times, ["customer_id", "ordered_at"])
+        .groupBy("customer_id", "visit_start")
+        .agg(
+            F.max("ordered_at").alias("visit_end"),
+            F.coalesce(F.sum(F.when(F.col("on_menu"), F.col("units"))), F.lit(0)).alias("items"),
+            F.coalesce(F.sum(F.col("price") * F.col("units")), F.lit(0))
+            .cast(AMOUNT_TYPE)
+            .alias("amount"),
+            F.array_sort(F.collect_set("product_name")).alias("product_names"),
+        )
+    )
+
+
+VISIT_BASKETS_SQL = """
+WITH gaps AS (
+  SELECT *, lag(ordered_at) OVER (PARTITION BY customer_id ORDER BY ordered_at) AS before
+  FROM timed_purchases WHERE customer_id IS NOT NULL
+), numbered AS (
+  SELECT *, SUM(CASE WHEN before IS NULL OR ordered_at > before + INTERVAL 2 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY customer_id ORDER BY ordered_at) AS visit
+  FROM gaps
+)
+SELECT customer_id, MIN(ordered_at) AS visit_start, MAX(ordered_at) AS visit_end,
+       COUNT(m.product_id) AS items, COALESCE(SUM(m.price), 0) AS amount,
+       list_sort(list_distinct(list(m.product_name))) AS product_names
+FROM numbered n LEFT JOIN menu m ON n.product_id = m.product_id
+GROUP BY customer_id, visit
+"""
+
+
+def member_visits(purchases: DataFrame, members: DataFrame) -> DataFrame:
+    """Members' distinct visit days from their join date on."""
+    return attach_membership(visit_dates(purchases), members).where(
+        F.col("visit_date") >= F.col("join_date")
+    )
+
+
 def member_churn_flags(
     purchases: DataFrame, members: DataFrame, days: int = 90, as_of: str = "2024-12-31"
 ) -> DataFrame:
@@ -182,11 +250,7 @@ def member_churn_flags(
     Only visits from the join date on count. ``returned_on`` is the next visit, if
     any; a member who returns and stays away again is listed again.
     """
-    visits = (
-        visit_dates(purchases)
-        .join(members.select("customer_id", "join_date"), "customer_id")
-        .where(F.col("visit_date") >= F.col("join_date"))
-    )
+    visits = member_visits(purchases, members)
     following = F.lead("visit_date").over(Window.partitionBy("customer_id").orderBy("visit_date"))
     reached = F.date_add("visit_date", days)
     return (

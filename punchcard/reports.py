@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from punchcard.plans import (
+    accounts,
     approximate,
     balances,
     baskets,
@@ -219,6 +220,17 @@ def customer_visit_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.customer_visit_calendar(read_table(spark, tables_dir, "timed_purchases"))
 
 
+def visit_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = read_table(spark, tables_dir, "timed_purchases")
+    return visits.visit_baskets(orders, read_table(spark, tables_dir, "menu"))
+
+
+def points_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    redemptions = read_table(spark, tables_dir, "redemptions")
+    return accounts.points_expiry(t.purchases, t.menu, t.members, redemptions)
+
+
 def member_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return visits.member_churn_flags(t.purchases, t.members)
@@ -351,6 +363,28 @@ def points_balance_incremental(spark: SparkSession, tables_dir: str) -> DataFram
     return balances.update_points_balance(spark, t.purchases, t.menu, t.members, root)
 
 
+def customer_code_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "customer_code_repair", tables_dir)
+    return maintenance.repair_customer_codes(spark, load_tables(spark, tables_dir).purchases, root)
+
+
+def points_accounts_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "points_accounts_publish", tables_dir)
+    redemptions = read_table(spark, tables_dir, "redemptions")
+    return accounts.publish_points_accounts(
+        spark, t.purchases, t.menu, t.members, redemptions, root
+    )
+
+
+def points_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    root = job_folder(spark, "points_restatement", tables_dir)
+    return accounts.post_points_restatement(
+        spark, t.purchases, t.menu, t.members, t.member_updates, root
+    )
+
+
 # --- streaming jobs over the purchases file as it lands in the tables folder ------
 
 

@@ -54,12 +54,22 @@ TIMED_PURCHASES_SCHEMA = T.StructType(
     ]
 )
 
+REDEMPTIONS_SCHEMA = T.StructType(
+    [
+        T.StructField("redemption_id", T.LongType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("redeemed_at", T.TimestampType()),
+        T.StructField("points", T.LongType()),
+    ]
+)
+
 SCHEMAS = {
     "purchases": PURCHASES_SCHEMA,
     "menu": MENU_SCHEMA,
     "members": MEMBERS_SCHEMA,
     "member_updates": MEMBER_UPDATES_SCHEMA,
     "timed_purchases": TIMED_PURCHASES_SCHEMA,
+    "redemptions": REDEMPTIONS_SCHEMA,
 }
 
 

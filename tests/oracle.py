@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("purchases", "menu", "members", "member_updates", "timed_purchases")
+TABLES = ("purchases", "menu", "members", "member_updates", "timed_purchases", "redemptions")
 
 
 def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -39,6 +39,8 @@ def canonical(value):
         return ("ts", value.isoformat())
     if isinstance(value, dt.date):
         return ("date", value.isoformat())
+    if isinstance(value, list):
+        return tuple(map(canonical, value))
     return value
 
 

@@ -86,6 +86,11 @@ SCHEMAS = {
     "ranked_purchase_ledger": "struct<customer_id:string,order_date:date,product_name:string,price:decimal(12,2),is_member:string,purchase_rank:int>",
     "customer_visit_calendar": "struct<customer_id:string,weekday:int,hour_band:int,visits:bigint>",
     "member_churn_flags": "struct<customer_id:string,month:date,last_visit_date:date,returned_on:date>",
+    "visit_baskets": "struct<customer_id:string,visit_start:timestamp,visit_end:timestamp,items:bigint,amount:decimal(22,2),product_names:array<string>>",
+    "points_expiry": "struct<customer_id:string,month:date,points_expired:decimal(25,2)>",
+    "customer_code_repair": "struct<customer_id:string,order_date:date,product_id:bigint,loaded_at:timestamp>",
+    "points_accounts_publish": "struct<customer_id:string,earned:decimal(25,2),redeemed:decimal(25,2),expired:decimal(25,2),outstanding:decimal(25,2)>",
+    "points_restatement": "struct<customer_id:string,points_before:decimal(25,2),points_after:decimal(25,2),adjustment:decimal(25,2)>",
     "repeat_purchase_rate": "struct<first_month:date,new_customers:bigint,returned:bigint,repeat_rate:double>",
     "repeated_purchase_rows": "struct<customer_id:string,order_date:date,product_id:bigint,loaded_at:timestamp,copies:bigint>",
     "rfm_segments": "struct<customer_id:string,recency_days:int,frequency:bigint,monetary:decimal(22,2),segment:int>",
