@@ -75,48 +75,56 @@ def ingest_purchase_files(
     Files are read with the declared schema. A row is valid when customer_id,
     order_date and product_id are all present; valid rows are appended
     unchanged (identical rows all kept), the others go to the quarantine with
-    a reason. Each table remembers, in the same commit as its data, which
-    source files it already holds, so a rerun or a restart after a stop loads
-    every file exactly once. Returns the curated table after the run.
+    a reason. Returns the curated table after the run.
+
+    New files are entered first in a table of files, each with the number of
+    its run. Both tables remember, in the same commit as their data, the last
+    run they hold, so a rerun or a restart after a stop loads every file exactly
+    once, and a run handles the names of new files only.
     """
-    reader = spark.read.schema(PURCHASES_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    scan = reader.parquet(source)
-    raw = scan.select("*", F.col("_metadata.file_path").alias("_file"))
-    files = sorted(_as_metadata_path(f) for f in scan.inputFiles())
     valid = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull() & F.col(
         "product_id"
     ).isNotNull()
+    files = VersionedTable(spark, f"{quarantine_root}/files")
+    _enter_new_files(files, source, file_glob)
 
-    quarantine = VersionedTable(spark, quarantine_root)
-    done = _loaded_files(quarantine)
-    todo = [f for f in files if f not in done]
-    if todo:
-        rows = raw.where(F.col("_file").isin(todo) & ~valid).select(
-            *PURCHASES_SCHEMA.fieldNames(),
-            _missing_reason().alias("reason"),
-            F.col("_file").alias("source_file"),
-        )
-        quarantine.append(rows, {"files": sorted(done | set(todo))})
+    def load(table: VersionedTable, keep: F.Column, *more: F.Column) -> None:
+        paths, run = _files_to_load(files, table)
+        if paths:
+            rows = spark.read.schema(PURCHASES_SCHEMA).parquet(*paths)
+            table.append(
+                rows.where(keep).select(*PURCHASES_SCHEMA.fieldNames(), *more), {"run": run}
+            )
 
     curated = VersionedTable(spark, curated_root)
-    done = _loaded_files(curated)
-    todo = [f for f in files if f not in done]
-    if todo:
-        rows = raw.where(F.col("_file").isin(todo) & valid).select(*PURCHASES_SCHEMA.fieldNames())
-        curated.append(rows, {"files": sorted(done | set(todo))})
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    load(VersionedTable(spark, quarantine_root), ~valid, _missing_reason().alias("reason"), source_file)
+    load(curated, valid)
     return curated.read_or_empty(PURCHASES_SCHEMA)
 
 
-def _as_metadata_path(uri: str) -> str:
-    """Spell a listed file the way ``_metadata.file_path`` does (``file:/x``, not ``file:///x``)."""
-    return "file:/" + uri[len("file:///"):] if uri.startswith("file:///") else uri
-
-
-def _loaded_files(table: VersionedTable) -> set[str]:
-    head = table.current()
-    return set(head.state.get("files", [])) if head else set()
+def _enter_new_files(files: VersionedTable, source: str, file_glob: str | None) -> None:
+    """Add the files under ``source`` that aren't in the table of files yet, under a new run."""
+    # Only names are selected, so the files themselves aren't opened.
+    listing = files.spark.read.format("binaryFile")
+    if file_glob:
+        listing = listing.option("pathGlobFilter", file_glob)
+    found, known, head = listing.load(source).select("path"), files.read(), files.current()
+    if known is not None:
+        found = found.join(known, "path", "left_anti")
+    if not found.isEmpty():
+        run = int(head.state["run"]) + 1 if head else 0
+        files.append(found.withColumn("run", F.lit(run).cast("long")), {"run": run})
+
+
+def _files_to_load(files: VersionedTable, table: VersionedTable) -> tuple[list[str], int]:
+    """The files of all runs that ``table`` doesn't hold yet, and the last run."""
+    entered, held = files.current(), table.current()
+    last = int(held.state["run"]) if held else -1
+    if entered is None or entered.state["run"] == last:
+        return [], last
+    missing = files.read().where(F.col("run") > last).select("path").orderBy("path")
+    return [row.path for row in missing.collect()], int(entered.state["run"])
 
 
 def repair_customer_codes(spark: SparkSession, purchases: DataFrame, root: str) -> DataFrame:

@@ -87,6 +87,8 @@ def test_ingest_loads_each_file_once(spark, odd, scratch):
     held = VersionedTable(spark, quarantine).read().drop("reason", "source_file")
     both = Counter(canonical_rows(spark_rows(result) + spark_rows(held)))
     assert both == Counter(canonical_rows(con.sql("SELECT * FROM purchases").fetchall()))
+    # Commits say how far a table has come, not which files it holds.
+    assert VersionedTable(spark, curated).current().state == {"run": 1}
 
 
 def test_members_upsert_matches_sql_and_is_idempotent(spark, odd, scratch):
