@@ -20,6 +20,7 @@ from punchcard.operators.relations import (
     attach_membership,
     expand_units,
     keep_top_rank,
+    priced,
     priced_lines,
     priced_rows,
     purchase_lines,
