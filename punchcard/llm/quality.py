@@ -10,8 +10,14 @@ of cutoffs; the strata and rules share the error budget ``delta``
 (Bonferroni), so with probability ``1 - delta`` every chosen cutoff keeps its
 promise. Of the safe cutoffs the one with the least cost on the labels is taken, a
 rejected good document costing as much as ten bad ones kept; the most lenient if
-several tie. A stratum with too few labels gets no
-cutoff and loses no document to the rules.
+several tie.
+
+Cutoffs of their own for all rules take many labels, as the rules share the risk.
+A stratum with fewer has the cutoffs of all rules moved together, in the fixed
+proportions of ``PACES``, which is one test against the whole risk. Only a stratum
+with too few labels even for that gets no cutoff and loses no document to the
+rules; it takes no share of the error budget either. The number of labelled good
+documents alone decides which way a stratum goes, never their faults.
 
 Words are runs of anything but ASCII white space. A null text has no words.
 """
@@ -20,6 +26,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -48,6 +55,12 @@ RULES = {
     "repeated_lines": lambda: F.try_divide("n_dup_lines", "n_lines"),
     "few_distinct_words": lambda: 1 - F.try_divide("n_distinct_words", "n_words"),
 }
+# Steps by which the cutoffs of the rules rise together. The tenth level has the usual
+# limits of hand-made filters: a symbol in ten words, three tenths of repeated lines.
+PACES = {
+    "symbols": 1, "capitals": 3, "repeated_words": 3, "repeated_lines": 3, "few_distinct_words": 7,
+}
+TOGETHER = "together"
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -111,6 +124,18 @@ def faults() -> Column:
     )
 
 
+def common_level() -> Column:
+    """The lowest level of common cutoffs that a measured document passes."""
+    paces = F.create_map(*(F.lit(x) for pair in PACES.items() for x in pair))
+    levels = F.transform(faults(), lambda f: F.ceil(f["step"] / paces[f["rule"]]))
+    return F.array_max(levels).cast("int")
+
+
+def provable(n: int, risk: float, error: float) -> bool:
+    """Whether ``n`` trials without a failure rule out a failure rate above ``risk``."""
+    return n * math.log1p(-risk) <= math.log(error)
+
+
 def tolerated(n: int, risk: float, error: float) -> int:
     """The most failures among ``n`` that still rule out a failure rate above ``risk``.
 
@@ -128,6 +153,22 @@ def tolerated(n: int, risk: float, error: float) -> int:
     return k
 
 
+def best_cutoff(steps: pd.DataFrame, risk: float, error: float) -> int | None:
+    """The safe cutoff of least cost, from counts of ``good`` and ``bad`` documents per ``step``."""
+    good, bad = (dict(zip(steps["step"], steps[c], strict=True)) for c in ("good", "bad"))
+    allowed = tolerated(sum(good.values()), risk, error)
+    chosen, least_cost, lost, caught = None, 0, 0, 0
+    for cutoff in range(STEPS - 1, -1, -1):
+        lost += good.get(cutoff + 1, 0)
+        caught += bad.get(cutoff + 1, 0)
+        if lost > allowed:
+            break
+        cost = GOOD_COST * lost - caught
+        if cost < least_cost:
+            chosen, least_cost = cutoff, cost
+    return chosen
+
+
 def learn_cutoffs(
     measured: DataFrame,
     labels: DataFrame,
@@ -142,39 +183,44 @@ def learn_cutoffs(
     ``quality``, 1 for good documents (a document labelled more than once is
     good if any label says so). Every labelled document that passes the base
     rules counts; Spark reduces them to one row per stratum, rule and step.
-    The rules of a stratum share its ``max_risk`` equally. A null stratum is
-    one of its own. Without labels the result is empty.
+    The rules of a stratum share its ``max_risk`` equally, unless their cutoffs move
+    together. A null stratum is one of its own. Without labels the result is empty.
     """
     good = labels.where(F.col("quality").isNotNull()).groupBy(doc_id).agg(
         (F.max("quality") == 1).alias("good")
     )
     histogram = materialize(
         measured.where(~base_failed())
-        .select(doc_id, F.coalesce(F.col(stratum), F.lit("")).alias("stratum"), faults().alias("f"))
+        .select(
+            doc_id,
+            F.coalesce(F.col(stratum), F.lit("")).alias("stratum"),
+            F.array_append(
+                faults(), F.struct(F.lit(TOGETHER).alias("rule"), common_level().alias("step"))
+            ).alias("f"),
+        )
         .join(good, doc_id)
         .select("stratum", "good", F.inline("f"))
         .groupBy("stratum", "rule", "step")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
-    tests = max(1, histogram.select("stratum", "rule").distinct().count())
-
-    def choose(steps: pd.DataFrame) -> pd.DataFrame:
-        good, bad = (dict(zip(steps["step"], steps[c], strict=True)) for c in ("good", "bad"))
-        allowed = tolerated(sum(good.values()), max_risk / len(RULES), delta / tests)
-        chosen, least_cost, lost, caught = None, 0, 0, 0
-        for cutoff in range(STEPS - 1, -1, -1):
-            lost += good.get(cutoff + 1, 0)
-            caught += bad.get(cutoff + 1, 0)
-            if lost > allowed:
-                break
-            cost = GOOD_COST * lost - caught
-            if cost < least_cost:
-                chosen, least_cost = cutoff, cost
-        rows = [] if chosen is None else [(steps["stratum"].iloc[0], steps["rule"].iloc[0], chosen)]
+    labelled = histogram.where(F.col("rule") == TOGETHER).groupBy("stratum").agg(F.sum("good"))
+    sizes = [n for _, n in labelled.collect()]
+    tests = next(m for m in count(1) if sum(provable(n, max_risk, delta / m) for n in sizes) <= m)
+    error, rules = delta / tests, len(RULES)
+
+    def choose(found: pd.DataFrame) -> pd.DataFrame:
+        steps = dict(list(found.groupby("rule")))
+        together = steps.pop(TOGETHER)
+        if provable(together["good"].sum(), max_risk / rules, error / rules):
+            cutoffs = {r: best_cutoff(s, max_risk / rules, error / rules) for r, s in steps.items()}
+        else:
+            level = best_cutoff(together, max_risk, error)
+            cutoffs = {r: None if level is None else level * pace for r, pace in PACES.items()}
+        rows = [(found["stratum"].iloc[0], r, c) for r, c in cutoffs.items() if c is not None]
         return pd.DataFrame(rows, columns=["stratum", "rule", "cutoff"])
 
     return (
-        histogram.groupBy("stratum", "rule")
+        histogram.groupBy("stratum")
         .applyInPandas(choose, "stratum string, rule string, cutoff int")
         .groupBy("stratum")
         .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))

@@ -280,6 +280,18 @@ def test_quality_cutoffs_catch_bad_documents_and_keep_good_ones(spark):
     assert {tuple(r["broken_rules"]) for r in judged if not r["kept"]} == {("symbols",)}
 
 
+def test_quality_cutoffs_reach_languages_with_few_labels(spark):
+    """Made-up words; 250 labelled good documents are enough for a cutoff, 100 are not."""
+    draw = random.Random(5)
+    text = lambda mark: " ".join("".join(draw.choices("aehinrst", k=5)) + mark for _ in range(60))
+    rows = [(i, text("" if i % 6 else "###"), "fi") for i in range(300)]
+    rows += [(i, text("" if i % 6 else "###"), "is") for i in range(300, 420)]
+    labels = spark.createDataFrame([(i, int(i % 6 > 0)) for i, _, _ in rows], "doc_id long, quality long")
+    measured = quality.measure(documents(spark, rows))
+    judged = quality.judge(measured, quality.learn_cutoffs(measured, labels)).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == set(range(0, 300, 6))
+
+
 def test_pipeline_applies_every_stage(spark):
     tables = tables_dir("sf0.01")
     docs, sizes = queries.read(spark, tables, "documents"), []
