@@ -32,7 +32,24 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+# Where a bank account number may start, with all that could belong to it.
+IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+IBAN_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
+# Characters of an account number per country.
+IBAN_LENGTHS = {
+    country: int(length)
+    for length, countries in (
+        line.split(":")
+        for line in (
+            "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK",
+            "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL",
+            "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR",
+            "27:BI DJ FR GR IT MC MR SM", "28:AL AZ BY CY DO GT HN HU LB NI PL SV",
+            "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU",
+        )
+    )
+    for country in countries.split()
+}
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 ACCEPTED = 0.5
@@ -96,9 +113,26 @@ def valid_card(value: str) -> bool:
     return 16 <= len(digits) <= 19 and passes_luhn(digits)
 
 
-def valid_iban(value: str) -> bool:
-    code = value.replace(" ", "")
-    return 15 <= len(code) <= 34 and passes_mod_97(code)
+def bank_accounts(text: str) -> list[tuple[int, int]]:
+    """Non-overlapping bank account numbers, whatever words or numbers follow them.
+
+    Of the ends of words at which the check digits hold, the one that fits the
+    country's length counts, or else the last.
+    """
+    found, floor = [], 0
+    for match in IBAN.finditer(text):
+        start, upto = match.span(1)
+        if start < floor:
+            continue
+        valid = []
+        for end in IBAN_END.finditer(text, start, upto + 1):
+            code = text[start : end.start()].replace(" ", "")
+            if end.start() <= upto and 15 <= len(code) <= 34 and passes_mod_97(code):
+                valid.append((len(code) == IBAN_LENGTHS.get(code[:2]), end.start()))
+        if valid:
+            floor = max(valid)[1]
+            found.append((start, floor))
+    return found
 
 
 def score(kind: str, text: str, start: int, end: int) -> float:
@@ -114,7 +148,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         "ip": spans(IP, text, lambda v: all(map(small_number, v.split(".")))),
         "card": spans(CARD, text, valid_card),
         "phone": spans(PHONE, text, lambda v: 8 <= digit_count(v) <= 15),
-        "iban": spans(IBAN, text, valid_iban),
+        "iban": bank_accounts(text),
         "national_id": spans(NATIONAL_ID, text, lambda v: True),
     }
     scored = (

@@ -175,6 +175,21 @@ def test_personal_data_beyond_the_base_kinds():
     assert not pii.find_spans("part 078-05-1120")
 
 
+@pytest.mark.parametrize(
+    ("number", "after"),
+    [
+        ("DE89370400440532013000", " BIC COBADEFFXXX"), ("GB82 WEST 1234 5698 7654 32", " EUR 500"),
+        ("DE89 3704 0044 0532 0130 00", " I said"), ("DE89370400440532013000", " 12"),
+        ("DE89370400440532013000", ""),
+    ],
+)
+def test_bank_accounts_end_where_the_number_does(number, after):
+    """Published example numbers in made-up sentences."""
+    text = f"Pay {number}{after} GB82WEST12345698765432 NOW"
+    found = [text[a:b] for k, a, b, _ in pii.find_spans(text) if k == "iban"]
+    assert found == [number, "GB82WEST12345698765432"]
+
+
 def test_masking_joins_overlapping_spans():
     text = "a@b.cd 10.0.0.1 z"
     assert pii.mask(text, pii.find_spans(text)) == "[EMAIL] [IP] z"
