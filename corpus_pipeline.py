@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punchcard.llm import bpe, decontamination, pii, quality, queries, simhash
+from punchcard.operators.lineage import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,10 +23,20 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near copies, and all that have no copy."""
-    groups = simhash.near_duplicates(docs, words_each=3, radius=2)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of every group of near copies, and all that have no copy.
+
+    The one with the least ``doc_id`` stays. Rows are told apart by numbers of their
+    own, as ids may be missing or repeated.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = simhash.near_duplicates(rows, doc_id="_row", words_each=3, radius=2)
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (
+        groups.join(rows.select("_row", "doc_id"), "_row")
+        .groupBy("component_id")
+        .agg(F.min(by_id)["_row"].alias("_row"))
+    )
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -292,6 +292,19 @@ def test_quality_cutoffs_reach_languages_with_few_labels(spark):
     assert {r["doc_id"] for r in judged if not r["kept"]} == set(range(0, 300, 6))
 
 
+def test_one_of_each_group_stays_with_missing_and_repeated_ids(spark):
+    rows = [
+        (None, "nothing else is like this", "en"), (None, "told twice without id", "en"),
+        (None, "told twice without id", "en"), (7, "delivered two times", "en"),
+        (7, "delivered two times", "en"), (8, "one id", "en"), (8, "but another text here", "en"),
+        (None, "copy of a numbered one", "en"), (9, "copy of a numbered one", "en"),
+    ]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, documents(spark, rows), "")
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
+        (i, text) for i, text, _ in {*rows} - {rows[7]}
+    )
+
+
 def test_pipeline_applies_every_stage(spark):
     tables = tables_dir("sf0.01")
     docs, sizes = queries.read(spark, tables, "documents"), []
