@@ -8,8 +8,8 @@ scanned once, whole, for all of them together.
 Matches are mapped back to positions in the original text.
 
 The automaton goes to every executor, so it holds at most ``BLOCK_BYTES`` of
-benchmark text. A larger benchmark is searched block by block, each adding to
-what the blocks before it found.
+benchmark text. A larger benchmark is searched block by block. Each block is a job
+of its own that writes what it found, so a task never holds two automata.
 
 A null text has no words. An item without words matches nothing.
 """
@@ -17,6 +17,7 @@ A null text has no words. An item without words matches nothing.
 from __future__ import annotations
 
 import re
+from functools import reduce
 from itertools import repeat
 
 import ahocorasick
@@ -25,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.llm.batches import with_computed
+from punchcard.operators.lineage import materialize
+from punchcard.operators.relations import broadcast_if_bounded
 
 # Words of an original text, whose A-Z are not yet in lower case.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -83,16 +86,17 @@ def scan(
     """Words of a text, ids of the items found, and its runs of hit words.
 
     Runs are word numbers: start and end of the first run, of the second, and so
-    on. ``items`` and ``runs`` are what other windows have found in the text.
+    on. ``items`` and ``runs`` are what other windows have found in the text; these
+    runs may overlap.
     """
     words = normal_words(text)
     matches = windows.matches(words)
-    if not matches:
-        return len(words), list(items), list(runs)
+    if not matches and not runs:
+        return len(words), list(items), []
     depth, found = np.zeros(len(words) + 1, dtype=np.int64), set(items)
     earlier = np.array(runs, dtype=np.int64)
-    depth[earlier[::2]] += 1
-    depth[earlier[1::2]] -= 1
+    np.add.at(depth, earlier[::2], 1)
+    np.add.at(depth, earlier[1::2], -1)
     for first, last, ids in matches:
         depth[first] += 1
         depth[last + 1] -= 1
@@ -142,7 +146,10 @@ def find_contamination(
             windows = Windows(sent.value)
 
             def columns(texts: list[str], items=repeat(()), runs=repeat(())):
-                found = list(map(scan, repeat(windows), texts, items, runs))
+                found = [
+                    scan(windows, t, i or (), r or ())
+                    for t, i, r in zip(texts, items, runs, strict=False)
+                ]
                 spans = [original_spans(t, row[2]) for t, row in zip(texts, found, strict=True)]
                 return [
                     [row[0] for row in found],
@@ -160,8 +167,21 @@ def find_contamination(
         ("n_words", "long"), ("n_hit", "long"), ("item_ids", "array<string>"),
         ("hit_starts", "array<long>"), ("hit_ends", "array<long>"), ("_hit_runs", "array<long>"),
     ]
-    found = with_computed(docs, text, fields, searching(0), [*kept, text] if blocks > 1 else kept)
-    for number in range(1, blocks):
-        more = [*kept, text] if number < blocks - 1 else kept
-        found = with_computed(found, text, fields, searching(number), more, ["item_ids", "_hit_runs"])
-    return found.drop("_hit_runs")
+    if blocks == 1:
+        return with_computed(docs, text, fields, searching(0), kept).drop("_hit_runs")
+    carried = docs.select(*(docs[c] for c in dict.fromkeys([*kept, text])))
+    rows = materialize(carried.withColumn("_row", F.monotonically_increasing_id()))
+    hits = [
+        materialize(
+            with_computed(rows, text, fields, searching(number), ["_row"])
+            .where("n_hit > 0")
+            .select("_row", "item_ids", "_hit_runs")
+        )
+        for number in range(1, blocks)
+    ]
+    earlier = reduce(DataFrame.unionAll, hits).groupBy("_row").agg(
+        F.flatten(F.collect_list("item_ids")).alias("_items"),
+        F.flatten(F.collect_list("_hit_runs")).alias("_runs"),
+    )
+    known = rows.join(broadcast_if_bounded(earlier), "_row", "left")
+    return with_computed(known, text, fields, searching(0), kept, ["_items", "_runs"]).drop("_hit_runs")

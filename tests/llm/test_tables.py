@@ -329,3 +329,5 @@ def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
     assert any(row[docs.columns.index("n_chars") + 2] for row in at_once)
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", 3_000)
     assert found() == at_once
+    plan = decontamination.find_contamination(docs, benchmark)._jdf.queryExecution().optimizedPlan()
+    assert plan.toString().count("MapInArrow") == 1, "several automata in one task"
