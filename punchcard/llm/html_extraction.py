@@ -11,7 +11,8 @@ The main text is what fills the slots of the article, or of the whole page if it
 has no article element. Menus, headers, footers, sidebars, notices, adverts,
 forms and comments are slots of another kind, told by element name, class, id or
 role. An article's own text is never taken for template, so copied articles stay.
-Hosts with fewer than ``MIN_PAGES`` pages have no template.
+Pages of a host with the same tokens count as one, so copies can't make their own
+text a template. Hosts with fewer than ``MIN_PAGES`` different pages have none.
 
 Occurrence vectors are not built: a checksum over (page, times) stands for each,
 so Spark adds them up before the shuffle however many pages a host has.
@@ -175,19 +176,20 @@ def host_templates(pages: DataFrame, host: str, page_html: str) -> DataFrame:
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 1):
-                rows = [
-                    (host, *token, number)
-                    for host, page, number in zip(*map(pa.Array.to_pylist, part.columns), strict=True)
-                    for token in page_tokens(page)
-                ]
+                rows = []
+                for host, page in zip(*map(pa.Array.to_pylist, part.columns), strict=True):
+                    found = sorted(page_tokens(page))
+                    content = xxhash.xxh64_intdigest(repr(found)) >> 1
+                    rows += [(host, *token, content) for token in found]
                 yield record_batch(rows, names, [pa.string(), pa.bool_(), *[pa.int64()] * 3])
 
     vectors = (
-        pages.select(F.col(host).alias("host"), page_html, F.monotonically_increasing_id().alias("page"))
+        pages.select(F.col(host).alias("host"), page_html)
         .where(F.col("host").isNotNull() & F.col(page_html).isNotNull())
         .mapInArrow(
             tokens, "host string, is_text boolean, token long, times long, page long"
         )
+        .distinct()
         .groupBy("host", "is_text", "token")
         .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
         .where(F.col("pages") >= MIN_PAGES)

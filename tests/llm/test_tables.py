@@ -203,6 +203,18 @@ def test_template_texts_are_left_out_per_host(spark):
     assert got[13] == "A\nAll rights reserved"
 
 
+def test_copies_do_not_make_their_own_text_a_template(spark):
+    """One host is all copies; on the other, copies alone have a section element."""
+    copy = PAGE.format("<section><p>The same story</section>")
+    rows = [(i, f"http://copies.example/{i}", copy) for i in range(5)]
+    rows += [(10 + i, f"http://mixed.example/{i}", copy) for i in range(5)]
+    rows += [(20 + i, f"http://mixed.example/x{i}", PAGE.format(f"<p>Story {i}")) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(pages).collect()}
+    assert got[0] == "The same story\nAll rights reserved"
+    assert (got[10], got[20]) == ("The same story", "Story 0")
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
