@@ -10,12 +10,13 @@ it belongs to the template. All other texts fill slots.
 The main text is what fills the slots of the article, or of the whole page if it
 has no article element. Menus, headers, footers, sidebars, notices, adverts,
 forms and comments are slots of another kind, told by element name, class, id or
-role. An article's own text is never taken for template, so copied articles stay.
+role. Site-wide lines inside an article are template as well. If they would be most
+of it, its pages are near copies of each other, and the article stays whole.
 Pages of a host with the same tokens count as one, so copies can't make their own
 text a template. Hosts with fewer than ``MIN_PAGES`` different pages have none.
 
 Occurrence vectors are not built: a checksum over (page, times) stands for each,
-so Spark adds them up before the shuffle however many pages a host has.
+so Spark adds them up in parts however many pages a host has.
 """
 
 from __future__ import annotations
@@ -153,17 +154,20 @@ def read_blocks(page: str) -> tuple[list[Block], Counter]:
 
 
 def main_text(page: str, template: frozenset[int] | set[int] = frozenset()) -> str:
-    """The article's blocks, one per line; without an article, all slots that aren't template."""
+    """The slots of the article, or of the page if it has none, one per line."""
     blocks, _ = read_blocks(page)
     article = [b for b in blocks if b.in_main]
-    chosen = article or [b for b in blocks if not template or b.token() not in template]
-    return "\n".join(b.text() for b in chosen)
+    slots = [b for b in article or blocks if not template or b.token() not in template]
+    size = lambda chosen: sum(len(b.text()) for b in chosen)
+    if len(slots) < len(article) and 2 * size(slots) < size(article):
+        slots = article
+    return "\n".join(b.text() for b in slots)
 
 
 def page_tokens(page: str) -> list[tuple[bool, int, int]]:
-    """(is a text, token, times) for every element path and every text outside articles."""
+    """(is a text, token, times) for every element path and every text."""
     blocks, paths = read_blocks(page)
-    texts = Counter(b.token() for b in blocks if not b.in_main)
+    texts = Counter(b.token() for b in blocks)
     return [(False, xxhash.xxh64_intdigest(path) >> 1, n) for path, n in paths.items()] + [
         (True, token, n) for token, n in texts.items()
     ]

@@ -203,6 +203,18 @@ def test_template_texts_are_left_out_per_host(spark):
     assert got[13] == "A\nAll rights reserved"
 
 
+def test_template_texts_are_left_out_of_articles(spark):
+    """Near copies, which differ in their date only, keep their articles."""
+    article = "<article><h1>News {0}</h1><p>A long enough story {0}</p><p>Read our app</p></article>"
+    near = "<article><p>The very same long story</p><p>Day {0}</p></article>"
+    rows = [(i, f"http://h.example/{i}", PAGE.format(article.format(i))) for i in range(5)]
+    rows += [(10 + i, f"http://near.example/{i}", PAGE.format(near.format(i))) for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(pages).collect()}
+    assert got[2] == "News 2\nA long enough story 2"
+    assert got[12] == "The very same long story\nDay 2"
+
+
 def test_copies_do_not_make_their_own_text_a_template(spark):
     """One host is all copies; on the other, copies alone have a section element."""
     copy = PAGE.format("<section><p>The same story</section>")
