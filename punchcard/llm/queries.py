@@ -18,8 +18,10 @@ from punchcard.llm import (
     chat,
     decontamination,
     html_extraction,
+    merkle,
     pii,
     quality,
+    secret_scan,
     sharding,
     simhash,
     token_counts,
@@ -139,6 +141,33 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets found in every document: counts per known form and all spans."""
+    found = secret_scan.find_secrets(read(spark, tables, "documents"), keep=["doc_id"])
+    forms = secret_scan.KINDS[:-1]
+    of_kind = lambda kind: F.filter("secrets", lambda s: s["kind"] == kind)
+    known = F.filter("secrets", lambda s: s["kind"] < len(forms))
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(i)).cast("long").alias(f"n_{name}") for i, name in enumerate(forms)),
+        F.sha2(secret_scan.written(known), 256).alias("base_sha256"),
+        secret_scan.written(F.col("secrets")).alias("spans"),
+    )
+
+
+def manifest_report(proven: DataFrame) -> DataFrame:
+    """Proofs in short, and whether each row's ``presented`` leaf leads to the root."""
+    folded = merkle.fold(F.col("presented"), F.col("proof"))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
 def written_run_folder(spark: SparkSession) -> str:
     """A new folder for one run's tables, in the cluster's shared checkpoint folder."""
     run = spark.sql("SELECT uuid()").first()[0]
