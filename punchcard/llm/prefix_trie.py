@@ -264,11 +264,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     nodes = materialize(read_nodes(blocks, materialize(known)))
 
     children = nodes.groupBy(F.col("up").alias("node")).agg(F.count("*").alias("n_children"))
-    parents = nodes.select(F.col("node").alias("up"), F.col("first.conv_id").alias("parent_conv_id"))
-    # The root has the most children; its name is one value, so they need no join.
-    root = nodes.where("depth = 0").select(F.col("first.conv_id").alias("parent_conv_id"))
-    upper = nodes.where("depth <= 1").join(F.broadcast(root), F.col("depth") == 1, "left")
-    named = upper.unionByName(nodes.where("depth > 1").join(parents, "up"))
+    names = (F.col("node").alias("up"), F.col("first.conv_id").alias("parent_conv_id"))
+    # The root has the most children; it is one row, so they need no shuffle.
+    root = F.broadcast(nodes.where("depth = 0").select(*names))
+    upper = nodes.where("depth <= 1").join(root, "up", "left")
+    named = upper.unionByName(nodes.where("depth > 1").join(nodes.select(*names), "up"))
     saved = (
         F.col("shared") - F.col("first.shared") - (F.col("n_convs") - 1) * F.col("before")
     )
