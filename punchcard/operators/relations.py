@@ -92,6 +92,20 @@ def times_units(col: str) -> Column:
 UNITS_PER_PIECE = 10_000
 
 
+def cut_lines(lines: DataFrame, most: int, units: str = "units") -> DataFrame:
+    """Cut each line into pieces that stand for at most ``most`` purchases each."""
+    last = F.floor((F.col(units) - 1) / most)
+    left = F.col(units) - F.col("_piece") * most
+    pieces = lines.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_piece"))
+    return pieces.withColumn(units, F.least(left, F.lit(most))).drop("_piece")
+
+
+def repeat_lines(lines: DataFrame, units: str = "units") -> DataFrame:
+    """Repeat each line ``units`` times where it stands, keeping the order of each partition."""
+    repeat = F.array_repeat(F.lit(True), F.col(units).cast("int"))
+    return lines.select("*", F.explode(repeat).alias("_copy")).drop("_copy", units)
+
+
 def expand_units(lines: DataFrame, units: str = "units", outer: bool = False) -> DataFrame:
     """Repeat each line ``units`` times, restoring one row per purchase.
 
@@ -101,15 +115,12 @@ def expand_units(lines: DataFrame, units: str = "units", outer: bool = False) ->
     ``outer=True`` a line whose ``units`` is NULL yields one row, so rows added
     by an outer join survive.
     """
-    count = F.coalesce(F.col(units), F.lit(1)) if outer else F.col(units)
-    last = F.floor((count - 1) / UNITS_PER_PIECE)
-    left = count - F.col("_piece") * UNITS_PER_PIECE
-    pieces = lines.select("*", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("_piece"))
-    dealt = pieces.withColumn(units, F.least(left, F.lit(UNITS_PER_PIECE))).repartition(
+    if outer:
+        lines = lines.withColumn(units, F.coalesce(units, F.lit(1)))
+    dealt = cut_lines(lines, UNITS_PER_PIECE, units).repartition(
         int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     )
-    repeat = F.array_repeat(F.lit(True), F.col(units).cast("int"))
-    return dealt.select("*", F.explode(repeat).alias("_copy")).drop("_copy", "_piece", units)
+    return repeat_lines(dealt, units)
 
 
 def members_by_customer(members: DataFrame) -> DataFrame:

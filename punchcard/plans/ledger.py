@@ -5,8 +5,7 @@ item and price, with a ``units`` count). The full outer join with members, the
 per-customer rank window and the sort by customer all run on those lines, so
 a customer holding a large share of all purchases contributes at most one line
 per day and item to any single task. The lines are expanded back to one row
-per purchase as the last step; expansion keeps the sort order of each
-partition.
+per purchase as the last step, inside the partitions they were sorted or dealt into.
 """
 
 from __future__ import annotations
@@ -15,7 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import membership_flag
-from punchcard.operators.relations import compacted_lines, expand_units
+from punchcard.operators.lineage import materialize
+from punchcard.operators.relations import (
+    compacted_lines,
+    cut_lines,
+    expand_units,
+    repeat_lines,
+)
 
 LEDGER_COLUMNS = ["customer_id", "order_date", "product_name", "price", "is_member"]
 
@@ -49,15 +54,19 @@ def purchase_ledger(
     Sorted by customer, NULL first. ``lines``, when given, is
     ``priced_lines(purchases, menu)`` shared between analyses.
     """
-    lines = _ledger_lines(purchases, menu, members, lines)
+    lines = materialize(
+        _ledger_lines(purchases, menu, members, lines).withColumn(
+            "units", F.coalesce("units", F.lit(1))
+        )
+    )
+    # Ranges hold equal numbers of pieces. Pieces of the average size at most keep the
+    # rows they expand to within twice the average, and are no more than twice the lines.
+    average = lines.agg(F.avg("units")).first()[0] or 1
     # Order within a customer is open; the further keys let the range partitioner
     # split a customer with very many purchases, and the blank rows.
     keys = ("customer_id", "order_date", "product_name", "price", "member_id")
-    return (
-        expand_units(lines, outer=True)
-        .orderBy(*(F.col(key).asc_nulls_first() for key in keys))
-        .drop("member_id")
-    )
+    pieces = cut_lines(lines, int(average)).orderBy(*(F.col(k).asc_nulls_first() for k in keys))
+    return repeat_lines(pieces).drop("member_id")
 
 
 PURCHASE_LEDGER_SQL = """
