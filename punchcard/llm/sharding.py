@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from punchcard.operators.lineage import materialize
 from punchcard.operators.relations import broadcast_if_bounded
 
 # NumPy's generator draws from populations up to this size.
@@ -110,7 +111,7 @@ def deal(df: DataFrame, counts: list[int], shards: int, seed: int) -> DataFrame:
             )
             at = upto
         if at != expected:
-            raise RuntimeError("the input changed between two reads; write it to a table first")
+            raise RuntimeError(f"partition {me} has other rows than were counted")
 
     return df.mapInArrow(run, schema)
 
@@ -123,11 +124,12 @@ def shuffle_into_shards(
     Shard sizes differ by at most one row and slots run from 0 without gaps;
     every arrangement is equally likely. Values play no part, so nulls and
     repeated rows are shuffled like any others, and an empty table stays empty.
-    ``df`` must yield the same partitions each time it is read, as files and
-    checkpoints do; a task that finds another number of rows fails. Columns
+    The rows are written to the shared checkpoint folder first, so that both passes
+    find the same partitions whatever happens to the executors in between. Columns
     already named ``shard`` or ``slot`` are replaced.
     """
     kept = [c for c in df.columns if c.lower() not in {"shard", "slot"}]
+    df = materialize(df.select(*(df[c] for c in kept)))
     counted = df.groupBy(F.spark_partition_id().alias("p")).count().collect()
     counts = [0] * (max([r["p"] for r in counted], default=0) + 1)
     for r in counted:
@@ -144,7 +146,7 @@ def shuffle_into_shards(
     )
     order = F.row_number().over(Window.partitionBy("shard", "_cell").orderBy("_key"))
     return (
-        deal(df.select(*(df[c] for c in kept)), counts, shards, seed)
+        deal(df, counts, shards, seed)
         .select("*", cell)
         .withColumn("_order", order)
         .join(broadcast_if_bounded(starts), ["shard", "_cell"])

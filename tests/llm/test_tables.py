@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -236,6 +237,12 @@ def test_copies_do_not_make_their_own_text_a_template(spark):
         ("<main>x &lt;y&gt; 1 < 2 &amp z</main><footer>f", "x <y> 1 < 2 & z"),
         ("<!-- <p>no --><p title='>'>yes</p><form>no</form><p>cut <foo", "yes\ncut"),
         ("plain", "plain"),
+        ("<article class='post comments-open'><p>a</article>", "a"),
+        ("<div class='content no-sidebar'><article>a</article></div>", "a"),
+        ("<div class='sidebar'><article>a<div class=ad>x</div></article></div>b", "a"),
+        ("<article><p class='share-price'>a<section id=search-algorithms>b</section></article>", "a\nb"),
+        ("<main>a</main><aside><article>x</article></aside>", "a"),
+        ("<article>a<article class=comment>x</article></article>", "a"),
         ("<article><p>a</div></span>b</article>", "a\nb"),
     ],
 )
@@ -243,6 +250,67 @@ def test_main_text_of_odd_markup(page, text):
     assert html_extraction.main_text(page) == text
 
 
+def test_deeply_nested_pages_take_little_memory():
+    page = "<div>" * 100_000 + "deep" + "</div></b></p>" * 100_000
+    tracemalloc.start()
+    assert html_extraction.main_text(page) == "deep"
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+
+
+def test_shards_survive_a_change_of_cores_between_the_passes(spark, scratch):
+    spark.range(0, 3000, numPartitions=6).write.parquet(f"{scratch}/rows")
+    shuffled = sharding.shuffle_into_shards(spark.read.parquet(f"{scratch}/rows"), 4, seed=2)
+    spark.conf.set("spark.sql.files.minPartitionNum", "2")
+    try:
+        sizes = [r["count"] for r in shuffled.groupBy("shard").count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert sizes == [750] * 4
+
+
+def brute_force_texts(pages: dict[int, str]) -> dict[int, str]:
+    """Main texts of one host's different pages by occurrence vectors written out in full."""
+    tokens = {i: html_extraction.page_tokens(page)[1] for i, page in pages.items()}
+    vectors = {}
+    for i, found in tokens.items():
+        for is_text, token, times in found:
+            vectors.setdefault((is_text, token), dict.fromkeys(pages, 0))[i] = times
+    elements = [v for (is_text, _), v in vectors.items() if not is_text]
+    template = {
+        token
+        for (is_text, token), v in vectors.items()
+        if is_text and v in elements and sum(map(bool, v.values())) >= html_extraction.MIN_PAGES
+    }
+    return {i: html_extraction.main_text(page, template) for i, page in pages.items()}
+
+
+def test_only_the_template_tells_unnamed_menus_and_adverts(spark):
+    rng = random.Random(4)
+    pages = {}
+    for i in range(40):
+        parts = [f"<p>Paragraph {i} {n} of the story</p>" for n in range(rng.randrange(1, 4))]
+        if i % 3 == 0:
+            parts.insert(rng.randrange(len(parts) + 1), "<section><b>Buy now</b></section>")
+        if i % 5 == 0:
+            parts.append("<p>Said by many</p>")
+        menu = "<div><div>Home</div><div>About</div></div>"
+        pages[i] = f"<html><body>{menu}<div>{''.join(parts)}</div></body></html>"
+    rows = [(i, f"http://h.example/{i}", page) for i, page in pages.items()]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(5)
+    got = {r["page_id"]: r["text"] for r in html_extraction.extract_main_text(table).collect()}
+    assert got == brute_force_texts(pages)
+    assert not any(word in text for text in got.values() for word in ("Buy now", "Home", "About"))
+    assert got[5].endswith("Said by many")
+
+
+def test_pages_with_clashing_columns_and_without_rows(spark):
+    rows = [(1, "http://h.example/", "<p>a", "x", "y")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, Text string, host string")
+    assert html_extraction.extract_main_text(pages).first()["text"] == "a"
+    assert html_extraction.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_archives_read_back(spark):
     payloads = ["a", None, "", "a", "b" * 700_000, "é", "a"]
     rows = [(i + 3, f"http://x.example/{i} y", p) for i, p in enumerate(payloads)] + [(3, None, "a")]
