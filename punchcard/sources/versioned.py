@@ -41,15 +41,9 @@ _MARKER_SCHEMA = T.StructType(
 )
 
 
-# Parts of one level that a table gathers before they are merged into one. Tables
-# that resolve their rows when read compact themselves sooner (``COMPACT_EVERY``).
-MERGE_EVERY = 64
-
-
-def _level(part: str) -> int:
-    """How many merges a part has gone through, as its folder's name says."""
-    pieces = part.rsplit("/", 1)[-1].split("-")
-    return int(pieces[1]) if len(pieces) == 3 else 0
+# Appended batches that a table gathers before they are written together as one part.
+# Tables that resolve their rows when read compact themselves sooner (``COMPACT_EVERY``).
+BATCHES_PER_PART = 64
 
 
 @dataclass(frozen=True)
@@ -138,25 +132,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], version.schema)
         return self.spark.read.schema(version.schema).parquet(*version.parts)
 
-    def _write_part(self, df: DataFrame, version: int, level: int = 0) -> str:
-        part = f"{self.root}/v{version:08d}-{level}-{uuid.uuid4().hex}"
+    def _write_part(self, df: DataFrame, version: int, kind: str = "rows") -> str:
+        part = f"{self.root}/{kind}-{version:08d}-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(part)
         return part
 
-    def _merge_parts(self, parts: list[str], version: int, schema: T.StructType) -> list[str]:
-        """Write ``MERGE_EVERY`` parts of one level as a single part of the next.
-
-        A row is rewritten once per level, so a table that has taken a million
-        appends has a few hundred parts and rewrote each row three times.
-        """
-        level = 0
-        while len(alike := [p for p in parts if _level(p) == level]) >= MERGE_EVERY:
-            level += 1
-            rows = self.spark.read.schema(schema).parquet(*alike)
-            parts = [p for p in parts if p not in alike]
-            parts.append(self._write_part(rows, version, level))
-        return parts
-
     def _commit(self, version: int, parts: list[str], schema: T.StructType, state: dict) -> Version:
         marker = self.spark.createDataFrame(
             [(version, parts, schema.json(), json.dumps(state, sort_keys=True))], _MARKER_SCHEMA
@@ -179,8 +159,11 @@ class VersionedTable:
         parts = [] if head is None else list(head.parts)
         schema = df.schema if df is not None else (head.schema if head else T.StructType())
         if df is not None:
-            parts.append(self._write_part(df, version))
-            parts = self._merge_parts(parts, version, schema)
+            parts.append(self._write_part(df, version, "batch"))
+            batches = [p for p in parts if p.rsplit("/", 1)[-1].startswith("batch-")]
+            if len(batches) >= BATCHES_PER_PART:
+                together = self.spark.read.schema(schema).parquet(*batches)
+                parts = [p for p in parts if p not in batches] + [self._write_part(together, version)]
         merged = {} if head is None else dict(head.state)
         merged.update(state or {})
         return self._commit(version, parts, schema, merged)

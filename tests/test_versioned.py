@@ -25,11 +25,11 @@ def test_replace_append_and_state(spark, scratch):
 
 
 def test_many_appends_leave_few_parts(spark, scratch, monkeypatch):
-    monkeypatch.setattr(versioned, "MERGE_EVERY", 3)
+    monkeypatch.setattr(versioned, "BATCHES_PER_PART", 5)
     table = VersionedTable(spark, f"{scratch}/t")
     for k in range(20):
         table.append(spark.createDataFrame([(k % 7, "same")], "k int, v string"), {"batch_id": k})
-        assert len(table.current().parts) <= 6
+        assert len(table.current().parts) <= 4 + (k + 1) // 5
     assert table.current().state == {"batch_id": 19}
     assert rows(table.read()) == sorted((k % 7, "same") for k in range(20))
 
