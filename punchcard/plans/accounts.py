@@ -41,7 +41,7 @@ def _redeemed_by_day(redemptions: DataFrame) -> DataFrame:
     )
 
 
-def points_expiry(
+def expired_by_day(
     purchases: DataFrame,
     menu: DataFrame,
     members: DataFrame,
@@ -49,7 +49,7 @@ def points_expiry(
     months: int = 6,
     as_of: str = "2024-12-31",
 ) -> DataFrame:
-    """Points that lapse when a member stays away for ``months`` months after a visit.
+    """Points that lapse on each ``day`` when a member's last visit is ``months`` months ago.
 
     On the lapse day all that is left goes: points earned less points redeemed
     up to that day, less what lapsed before. What has lapsed in total is thus
@@ -83,15 +83,28 @@ def points_expiry(
     return (
         balances.withColumn("expired", F.col("balance") - lapsed_before)
         .where("expired > 0")
-        .select(
-            "customer_id",
-            month_start(F.col("day")).alias("month"),
-            _points(F.col("expired")).alias("points_expired"),
-        )
+        .select("customer_id", "day", _points(F.col("expired")).alias("expired"))
+    )
+
+
+def points_expiry(
+    purchases: DataFrame,
+    menu: DataFrame,
+    members: DataFrame,
+    redemptions: DataFrame,
+    months: int = 6,
+    as_of: str = "2024-12-31",
+) -> DataFrame:
+    """Points that lapse when a member stays away for ``months`` months, by the month they lapse in."""
+    expired = expired_by_day(purchases, menu, members, redemptions, months, as_of)
+    return expired.select(
+        "customer_id",
+        month_start(F.col("day")).alias("month"),
+        F.col("expired").alias("points_expired"),
     )
 
 
-POINTS_EXPIRY_SQL = """
+EXPIRED_POINTS_CTES = """
 WITH RECURSIVE visits AS (
   SELECT DISTINCT p.customer_id, p.order_date AS day
   FROM purchases p JOIN members b ON p.customer_id = b.customer_id
@@ -122,6 +135,9 @@ WITH RECURSIVE visits AS (
          e.so_far + greatest(b.balance - e.so_far, 0)
   FROM expired e JOIN balances b ON b.customer_id = e.customer_id AND b.number = e.number + 1
 )
+"""
+
+POINTS_EXPIRY_SQL = f"""{EXPIRED_POINTS_CTES}
 SELECT customer_id, CAST(date_trunc('month', day) AS DATE) AS month, points AS points_expired
 FROM expired WHERE points > 0
 """

@@ -341,3 +341,94 @@ LEFT JOIN members b ON p.customer_id = b.customer_id
 WHERE p.order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def joining_effect(
+    purchases: DataFrame,
+    menu: DataFrame,
+    members: DataFrame,
+    first_month: str = "2023-04-01",
+    last_month: str = "2024-09-01",
+    months: int = 3,
+) -> DataFrame:
+    """What joining does to spend: new members against customers who never joined.
+
+    For each join month, the ``months`` calendar months before it are compared with those
+    after it, for everyone who bought in the months before. ``effect`` is the mean change of
+    the month's new members less that of the others over the same time. Purchases are summed
+    per customer and month first; each sum then counts for the few join months around it.
+    """
+    month = F.trunc("order_date", "month")
+    spent = (
+        priced(purchases.where("customer_id IS NOT NULL AND order_date IS NOT NULL"), menu)
+        .groupBy("customer_id", month.alias("month"))
+        .agg(F.coalesce(F.sum("price"), F.lit(0)).cast(AMOUNT_TYPE).alias("amount"))
+    )
+    joins = members.select(
+        "customer_id", F.lit(True).alias("joined"), F.trunc("join_date", "month").alias("own_month")
+    )
+    offsets = [o for o in range(-months, months + 1) if o]
+    around = F.explode(
+        F.array(
+            *(
+                F.struct(F.add_months("month", -o).alias("join_month"), F.lit(o > 0).alias("after"))
+                for o in offsets
+            )
+        )
+    )
+    changes = (
+        spent.join(joins, "customer_id", "left")
+        .select("*", around.alias("around"))
+        .select("customer_id", "joined", "own_month", "amount", "around.*")
+        .where(F.col("join_month").between(F.lit(first_month), F.lit(last_month)))
+        .where(F.col("joined").isNull() | (F.col("own_month") == F.col("join_month")))
+        .groupBy("customer_id", "joined", "join_month")
+        .agg(
+            F.sum(F.when(F.col("after"), F.col("amount")).otherwise(-F.col("amount"))).alias("change"),
+            F.min("after").alias("only_after"),
+        )
+        .where("NOT only_after")
+    )
+    mean = lambda who: (
+        F.sum(F.when(who, F.col("change"))).cast("double") / F.nullif(F.count_if(who), F.lit(0))
+    )
+    member, other = F.col("joined").isNotNull(), F.col("joined").isNull()
+    return (
+        changes.groupBy("join_month")
+        .agg(
+            F.count_if(member).alias("members"),
+            F.count_if(other).alias("others"),
+            mean(member).alias("member_change"),
+            mean(other).alias("other_change"),
+        )
+        .where("members > 0")
+        .withColumn("effect", F.col("member_change") - F.col("other_change"))
+    )
+
+
+JOINING_EFFECT_SQL = """
+WITH months AS (
+  SELECT CAST(unnest(generate_series(DATE '2023-04-01', DATE '2024-09-01', INTERVAL 1 MONTH)) AS DATE)
+         AS join_month
+), sales AS (
+  SELECT p.customer_id, p.order_date, m.price
+  FROM purchases p JOIN menu m ON p.product_id = m.product_id WHERE p.customer_id IS NOT NULL
+), changes AS (
+  SELECT t.join_month, s.customer_id,
+         COALESCE(SUM(s.price) FILTER (WHERE s.order_date >= t.join_month), 0)
+         - COALESCE(SUM(s.price) FILTER (WHERE s.order_date < t.join_month), 0) AS change
+  FROM months t JOIN sales s
+    ON s.order_date >= t.join_month - INTERVAL 3 MONTH AND s.order_date < t.join_month + INTERVAL 4 MONTH
+   AND date_trunc('month', s.order_date) <> t.join_month
+  GROUP BY ALL
+  HAVING COUNT(*) FILTER (WHERE s.order_date < t.join_month) > 0
+), means AS (
+  SELECT c.join_month,
+         COUNT(*) FILTER (WHERE date_trunc('month', b.join_date) = c.join_month) AS members,
+         COUNT(*) FILTER (WHERE b.customer_id IS NULL) AS others,
+         AVG(c.change) FILTER (WHERE date_trunc('month', b.join_date) = c.join_month) AS member_change,
+         AVG(c.change) FILTER (WHERE b.customer_id IS NULL) AS other_change
+  FROM changes c LEFT JOIN members b ON b.customer_id = c.customer_id GROUP BY 1
+)
+SELECT *, member_change - other_change AS effect FROM means WHERE members > 0
+"""

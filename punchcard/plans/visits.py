@@ -177,6 +177,22 @@ GROUP BY ALL
 """
 
 
+def visit_of_each_order(timed_purchases: DataFrame, gap_hours: int = 2) -> DataFrame:
+    """Each customer's distinct order times with the start of the visit they belong to."""
+    in_order = Window.partitionBy("customer_id").orderBy("ordered_at")
+    before = F.lag("ordered_at").over(in_order)
+    gap = F.unix_micros("ordered_at") - F.unix_micros("before")
+    starts = F.when(F.col("before").isNull() | (gap > gap_hours * 3_600_000_000), F.col("ordered_at"))
+    return (
+        timed_purchases.where(F.col("customer_id").isNotNull())
+        .select("customer_id", "ordered_at")
+        .distinct()
+        .withColumn("before", before)
+        .withColumn("starts", starts)
+        .select("customer_id", "ordered_at", F.max("starts").over(in_order).alias("visit_start"))
+    )
+
+
 def visit_baskets(
     timed_purchases: DataFrame, menu: DataFrame, gap_hours: int = 2
 ) -> DataFrame:
@@ -191,17 +207,7 @@ def visit_baskets(
     lines = orders.groupBy("customer_id", "ordered_at", "product_id").agg(
         F.count(F.lit(1)).alias("units")
     )
-    in_order = Window.partitionBy("customer_id").orderBy("ordered_at")
-    before = F.lag("ordered_at").over(in_order)
-    gap = F.unix_micros("ordered_at") - F.unix_micros("before")
-    starts = F.when(F.col("before").isNull() | (gap > gap_hours * 3_600_000_000), F.col("ordered_at"))
-    times = (
-        orders.select("customer_id", "ordered_at")
-        .distinct()
-        .withColumn("before", before)
-        .withColumn("starts", starts)
-        .select("customer_id", "ordered_at", F.max("starts").over(in_order).alias("visit_start"))
-    )
+    times = visit_of_each_order(timed_purchases, gap_hours)
     known = menu.select("product_id", "product_name", "price", F.lit(True).alias("on_menu"))
     return (
         lines.join(known, "product_id", "left")
@@ -235,6 +241,75 @@ GROUP BY customer_id, visit
 """
 
 
+HOUR = 3_600_000_000
+
+
+def seating_peaks(
+    timed_purchases: DataFrame, stay_minutes: int = 60, gap_hours: int = 2
+) -> DataFrame:
+    """How many visits were going on in each UTC hour, in all and at most at one moment.
+
+    A visit lasts until ``stay_minutes`` after its last order. It is cut at full hours, and
+    in each hour arrivals and departures are added up per moment before they are put in
+    order, so an hour holds one row per moment however many customers there are.
+    """
+    visits = (
+        visit_of_each_order(timed_purchases, gap_hours)
+        .groupBy("customer_id", "visit_start")
+        .agg(F.max("ordered_at").alias("visit_end"))
+        .select(
+            F.unix_micros("visit_start").alias("since"),
+            (F.unix_micros("visit_end") + stay_minutes * 60_000_000).alias("until"),
+        )
+    )
+    hours = F.sequence(F.floor(F.col("since") / HOUR), F.floor((F.col("until") - 1) / HOUR))
+    comes = F.struct(
+        F.greatest("since", F.col("hour") * HOUR).alias("at"), F.lit(1).alias("change"), F.lit(1).alias("visits")
+    )
+    leaves = F.struct(F.col("until").alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("visits"))
+    moments = (
+        visits.select("*", F.explode(hours).alias("hour"))
+        .select("hour", F.inline(F.array(comes, leaves)))
+        .where(F.col("at") < (F.col("hour") + 1) * HOUR)
+        .groupBy("hour", "at")
+        .agg(F.sum("change").alias("change"), F.sum("visits").alias("visits"))
+    )
+    present = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    return (
+        moments.withColumn("present", present)
+        .groupBy("hour")
+        .agg(F.sum("visits").alias("visits"), F.max("present").alias("peak_visits"))
+        .select(
+            F.date_from_unix_date(F.floor(F.col("hour") / 24).cast("int")).alias("visit_date"),
+            F.pmod("hour", F.lit(24)).cast("int").alias("hour"),
+            "visits",
+            "peak_visits",
+        )
+    )
+
+
+SEATING_PEAKS_SQL = f"""
+WITH visits AS (
+  SELECT visit_start AS since, visit_end + INTERVAL 1 HOUR AS until FROM ({VISIT_BASKETS_SQL})
+), hours AS (
+  SELECT since, until, unnest(generate_series(
+    date_trunc('hour', since), until - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour
+  FROM visits
+), totals AS (
+  SELECT hour, COUNT(*) AS visits FROM hours GROUP BY hour
+), moments AS (
+  SELECT DISTINCT hour, greatest(since, hour) AS at FROM hours
+), present AS (
+  SELECT m.hour, m.at, COUNT(*) AS visits
+  FROM moments m JOIN hours v ON v.hour = m.hour AND v.since <= m.at AND v.until > m.at
+  GROUP BY ALL
+)
+SELECT CAST(t.hour AS DATE) AS visit_date, CAST(hour(t.hour) AS INTEGER) AS hour, t.visits,
+       MAX(p.visits) AS peak_visits
+FROM totals t JOIN present p ON p.hour = t.hour GROUP BY t.hour, t.visits
+"""
+
+
 def member_visits(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Members' distinct visit days from their join date on."""
     return attach_membership(visit_dates(purchases), members).where(

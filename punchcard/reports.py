@@ -17,15 +17,19 @@ from punchcard.plans import (
     approximate,
     balances,
     baskets,
+    combos,
     ledger,
     maintenance,
     membership,
     models,
+    outlook,
     points,
     primitives,
     publish,
     purchases,
     quality,
+    redemptions,
+    repairs,
     visits,
 )
 from punchcard.sources.tables import load_tables, read_table, table_path
@@ -231,6 +235,26 @@ def points_expiry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.points_expiry(t.purchases, t.menu, t.members, redemptions)
 
 
+def redemption_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    spent = read_table(spark, tables_dir, "redemptions")
+    return redemptions.redemption_funding(t.purchases, t.menu, t.members, spent)
+
+
+def seating_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.seating_peaks(read_table(spark, tables_dir, "timed_purchases"))
+
+
+def joining_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return membership.joining_effect(t.purchases, t.menu, t.members)
+
+
+def item_combo_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = read_table(spark, tables_dir, "timed_purchases")
+    return combos.item_combo_rules(orders, read_table(spark, tables_dir, "menu"))
+
+
 def member_churn_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_tables(spark, tables_dir)
     return visits.member_churn_flags(t.purchases, t.members)
@@ -363,6 +387,29 @@ def points_balance_incremental(spark: SparkSession, tables_dir: str) -> DataFram
     return balances.update_points_balance(spark, t.purchases, t.menu, t.members, root)
 
 
+def customer_return_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.customer_return_forecast(read_table(spark, tables_dir, "purchases"))
+
+
+def item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = load_tables(spark, tables_dir)
+    return outlook.item_recommendations(t.purchases, t.menu)
+
+
+def order_date_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "order_date_repair", tables_dir)
+    purchases, timed = (read_table(spark, tables_dir, n) for n in ("purchases", "timed_purchases"))
+    return repairs.repair_order_dates(spark, purchases, timed, root)
+
+
+def leavers_anonymise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = job_folder(spark, "leavers_anonymise", tables_dir)
+    names = ("purchases", "timed_purchases", "redemptions")
+    tables = {name: read_table(spark, tables_dir, name) for name in names}
+    updates = read_table(spark, tables_dir, "member_updates")
+    return repairs.anonymise_leavers(spark, tables, updates, root)["purchases"]
+
+
 def customer_code_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "customer_code_repair", tables_dir)
     return maintenance.repair_customer_codes(spark, load_tables(spark, tables_dir).purchases, root)

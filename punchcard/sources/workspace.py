@@ -17,7 +17,7 @@ from punchcard.operators.lineage import shared_checkpoint_folder
 
 # Version of the on-disk layout of job tables. A change to how a job stores
 # its tables bumps it, so a job never reads tables written in an older layout.
-LAYOUT_VERSION = 9
+LAYOUT_VERSION = 10
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

@@ -34,11 +34,16 @@ WRITES_OR_STREAMS = {
     "stream_daily_item_counts",
     "stream_purchase_flags",
     "stream_late_arrivals",
+    "order_date_repair",
+    "leavers_anonymise",
     # Fit models while the plan is built; their feature tables are aggregates.
     "rfm_segments",
     "member_join_propensity",
     "daily_revenue_forecast",
     "item_affinity_components",
+    "customer_return_forecast",
+    "item_combo_rules",
+    "item_recommendations",
 }
 
 QUERIES = sorted(
