@@ -7,9 +7,10 @@ one window. All windows form one Aho-Corasick automaton, and every document is
 scanned once, whole, for all of them together.
 Matches are mapped back to positions in the original text.
 
-The automaton goes to every executor, so it holds at most ``BLOCK_BYTES`` of
-benchmark text. A larger benchmark is searched block by block. Each block is a job
-of its own that writes what it found, so a task never holds two automata.
+The automaton goes to every executor. It takes about two hundred times as many bytes
+as its items, so it holds at most ``BLOCK_BYTES`` of benchmark text. A larger benchmark
+is searched block by block. Each block is a job of its own that writes what it found, so
+a task never holds two automata.
 
 A null text has no words. An item without words matches nothing.
 """
@@ -19,6 +20,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 from itertools import repeat
+from math import isqrt
 
 import ahocorasick
 import numpy as np
@@ -32,8 +34,9 @@ from punchcard.operators.relations import broadcast_if_bounded
 # Words of an original text, whose A-Z are not yet in lower case.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 WINDOW_WORDS = 10
-# An automaton takes about a thousand times as many bytes as its items.
-BLOCK_BYTES = 250_000
+# Stands for all words that no item has.
+UNKNOWN = "\0\0"
+BLOCK_BYTES = 2_500_000
 
 # Per byte: digits, letters and all bytes beyond ASCII stay, A-Z turn to lower
 # case, the rest to spaces.
@@ -47,37 +50,41 @@ def normal_words(text: str) -> list[bytes]:
     return text.encode("utf-8").translate(NORMAL).split()
 
 
-def spaced(words: list[bytes]) -> str:
-    """Words with a space on either side, one letter per UTF-8 byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
 class Windows:
-    """The windows of (id, text) items as one automaton."""
+    """The windows of (id, text) items as one automaton.
+
+    Every distinct word of the items is written as two letters, so a window has few
+    states however long its words are. The first and the second letter come from
+    different alphabets, so matches begin and end with a word. Each alphabet has about
+    the square root of the number of words, as the automaton tries a state's next
+    letters in turn.
+    """
 
     def __init__(self, items: list[tuple[str | None, str]]) -> None:
-        owners: dict[str, tuple[int, set]] = {}
-        for item, text in items:
-            words = normal_words(text)
+        split = [(item, normal_words(text)) for item, text in items]
+        distinct = dict.fromkeys(word for _, words in split for word in words)
+        base = isqrt(len(distinct)) + 1
+        self.codes = {
+            word: chr(1 + n % base) + chr(1 + base + n // base) for n, word in enumerate(distinct)
+        }
+        owners: dict[str, set] = {}
+        for item, words in split:
+            coded = "".join(map(self.codes.get, words))
             for start in range(max(1, len(words) - WINDOW_WORDS + 1) if words else 0):
-                window = words[start : start + WINDOW_WORDS]
-                owners.setdefault(spaced(window), (len(window), set()))[1].add(item)
+                window = coded[2 * start : 2 * (start + WINDOW_WORDS)]
+                owners.setdefault(window, set()).add(item)
         self.automaton = ahocorasick.Automaton()
         for window, found in owners.items():
-            self.automaton.add_word(window, found)
+            self.automaton.add_word(window, (len(window) // 2, found))
         self.automaton.make_automaton()
 
     def matches(self, words: list[bytes]) -> list[tuple[int, int, set]]:
         """First and last word of every window found in a text, and the window's items."""
-        if not len(self.automaton) or not words:
-            return []
-        joined = spaced(words)
-        found = list(self.automaton.iter(joined))
-        if not found:
+        if not len(self.automaton):
             return []
-        gaps = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), dtype=np.uint8) == 32)
-        after = np.searchsorted(gaps, [end for end, _ in found]).tolist()
-        return [(i - size, i - 1, ids) for i, (_, (size, ids)) in zip(after, found, strict=True)]
+        coded = "".join(map(self.codes.get, words, repeat(UNKNOWN)))
+        found = ((end // 2, held) for end, held in self.automaton.iter(coded))
+        return [(last - size + 1, last, ids) for last, (size, ids) in found]
 
 
 def scan(
