@@ -1,23 +1,21 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Each rule measures one fault of a text (symbols per word, share of capitals,
-repeated passages, ...) and rejects documents above a cutoff. Cutoffs are
-chosen on labelled documents, per stratum (a language). Going down from the
+repeated passages, ...). The limits of all rules rise together, level by level, in the
+fixed proportions of ``PACES``, so one number says how faulty a document is: the lowest
+level whose limits it keeps. Documents above the cutoff of their language are rejected.
+
+Cutoffs are chosen on labelled documents, per stratum (a language). Going down from the
 most lenient cutoff, one is safe as long as an exact binomial test on the
 labelled good documents rules out that more than ``max_risk`` of all good ones
 lie above it. Testing in this fixed order needs no correction for the number
-of cutoffs; the strata and rules share the error budget ``delta``
-(Bonferroni), so with probability ``1 - delta`` every chosen cutoff keeps its
-promise. Of the safe cutoffs the one with the least cost on the labels is taken, a
-rejected good document costing as much as ten bad ones kept; the most lenient if
-several tie.
-
-Cutoffs of their own for all rules take many labels, as the rules share the risk.
-A stratum with fewer has the cutoffs of all rules moved together, in the fixed
-proportions of ``PACES``, which is one test against the whole risk. Only a stratum
-with too few labels even for that gets no cutoff and loses no document to the
-rules; it takes no share of the error budget either. The number of labelled good
-documents alone decides which way a stratum goes, never their faults.
+of cutoffs; the strata share the error budget ``delta`` (Bonferroni), so with
+probability ``1 - delta`` every chosen cutoff keeps its promise. Of the safe cutoffs the
+one with the least cost on the labels is taken, a rejected good document costing as much
+as ten bad ones kept; the most lenient if several tie.
+
+A stratum with too few labelled good documents to prove anything gets no cutoff and
+loses no document to the rules; it takes no share of the error budget either.
 
 Words are runs of anything but ASCII white space. A null text has no words.
 """
@@ -55,12 +53,11 @@ RULES = {
     "repeated_lines": lambda: F.try_divide("n_dup_lines", "n_lines"),
     "few_distinct_words": lambda: 1 - F.try_divide("n_distinct_words", "n_words"),
 }
-# Steps by which the cutoffs of the rules rise together. The tenth level has the usual
+# Steps by which the limits of the rules rise from one level to the next. The tenth level has the usual
 # limits of hand-made filters: a symbol in ten words, three tenths of repeated lines.
 PACES = {
     "symbols": 1, "capitals": 3, "repeated_words": 3, "repeated_lines": 3, "few_distinct_words": 7,
 }
-TOGETHER = "together"
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -124,11 +121,13 @@ def faults() -> Column:
     )
 
 
-def common_level() -> Column:
-    """The lowest level of common cutoffs that a measured document passes."""
+def fault_levels() -> Column:
+    """An array of (rule, level): the lowest level at which a document keeps each rule."""
     paces = F.create_map(*(F.lit(x) for pair in PACES.items() for x in pair))
-    levels = F.transform(faults(), lambda f: F.ceil(f["step"] / paces[f["rule"]]))
-    return F.array_max(levels).cast("int")
+    return F.transform(
+        faults(),
+        lambda f: F.struct(f["rule"], F.ceil(f["step"] / paces[f["rule"]]).cast("int").alias("level")),
+    )
 
 
 def provable(n: int, risk: float, error: float) -> bool:
@@ -153,9 +152,9 @@ def tolerated(n: int, risk: float, error: float) -> int:
     return k
 
 
-def best_cutoff(steps: pd.DataFrame, risk: float, error: float) -> int | None:
-    """The safe cutoff of least cost, from counts of ``good`` and ``bad`` documents per ``step``."""
-    good, bad = (dict(zip(steps["step"], steps[c], strict=True)) for c in ("good", "bad"))
+def best_cutoff(levels: pd.DataFrame, risk: float, error: float) -> int | None:
+    """The safe cutoff of least cost, from counts of ``good`` and ``bad`` documents per ``level``."""
+    good, bad = (dict(zip(levels["level"], levels[c], strict=True)) for c in ("good", "bad"))
     allowed = tolerated(sum(good.values()), risk, error)
     chosen, least_cost, lost, caught = None, 0, 0, 0
     for cutoff in range(STEPS - 1, -1, -1):
@@ -177,14 +176,13 @@ def learn_cutoffs(
     max_risk: float = 0.02,
     delta: float = 0.05,
 ) -> DataFrame:
-    """The chosen cutoffs: one row per ``stratum`` with a map from rule to cutoff.
+    """The chosen cutoffs: one row (``stratum``, ``cutoff``) per stratum that has one.
 
     ``measured`` comes from :func:`measure`; ``labels`` has ``doc_id`` and
     ``quality``, 1 for good documents (a document labelled more than once is
     good if any label says so). Every labelled document that passes the base
-    rules counts; Spark reduces them to one row per stratum, rule and step.
-    The rules of a stratum share its ``max_risk`` equally, unless their cutoffs move
-    together. A null stratum is one of its own. Without labels the result is empty.
+    rules counts; Spark reduces them to one row per stratum and level.
+    A null stratum is one of its own. Without labels the result is empty.
     """
     good = labels.where(F.col("quality").isNotNull()).groupBy(doc_id).agg(
         (F.max("quality") == 1).alias("good")
@@ -194,37 +192,21 @@ def learn_cutoffs(
         .select(
             doc_id,
             F.coalesce(F.col(stratum), F.lit("")).alias("stratum"),
-            F.array_append(
-                faults(), F.struct(F.lit(TOGETHER).alias("rule"), common_level().alias("step"))
-            ).alias("f"),
+            F.array_max(F.transform(fault_levels(), lambda f: f["level"])).alias("level"),
         )
         .join(good, doc_id)
-        .select("stratum", "good", F.inline("f"))
-        .groupBy("stratum", "rule", "step")
+        .groupBy("stratum", "level")
         .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
     )
-    labelled = histogram.where(F.col("rule") == TOGETHER).groupBy("stratum").agg(F.sum("good"))
-    sizes = [n for _, n in labelled.collect()]
+    sizes = [n for _, n in histogram.groupBy("stratum").agg(F.sum("good")).collect()]
     tests = next(m for m in count(1) if sum(provable(n, max_risk, delta / m) for n in sizes) <= m)
-    error, rules = delta / tests, len(RULES)
 
     def choose(found: pd.DataFrame) -> pd.DataFrame:
-        steps = dict(list(found.groupby("rule")))
-        together = steps.pop(TOGETHER)
-        if provable(together["good"].sum(), max_risk / rules, error / rules):
-            cutoffs = {r: best_cutoff(s, max_risk / rules, error / rules) for r, s in steps.items()}
-        else:
-            level = best_cutoff(together, max_risk, error)
-            cutoffs = {r: None if level is None else level * pace for r, pace in PACES.items()}
-        rows = [(found["stratum"].iloc[0], r, c) for r, c in cutoffs.items() if c is not None]
-        return pd.DataFrame(rows, columns=["stratum", "rule", "cutoff"])
+        cutoff = best_cutoff(found, max_risk, delta / tests)
+        rows = [] if cutoff is None else [(found["stratum"].iloc[0], cutoff)]
+        return pd.DataFrame(rows, columns=["stratum", "cutoff"])
 
-    return (
-        histogram.groupBy("stratum")
-        .applyInPandas(choose, "stratum string, rule string, cutoff int")
-        .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    )
+    return histogram.groupBy("stratum").applyInPandas(choose, "stratum string, cutoff int")
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -233,16 +215,16 @@ def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
     Adds ``base_failed`` (too short, or more than half of it repeated),
     ``broken_rules`` and ``kept``, false if either speaks against the document.
     """
-    rules = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoffs").alias("_cutoffs"))
-    above = F.filter(faults(), lambda f: f["step"] > F.col("_cutoffs")[f["rule"]])
+    limits = cutoffs.select(F.col("stratum").alias("_stratum"), F.col("cutoff").alias("_cutoff"))
+    above = F.filter(fault_levels(), lambda f: f["level"] > F.col("_cutoff"))
     return (
         measured.join(
-            broadcast_if_bounded(rules),
+            broadcast_if_bounded(limits),
             F.coalesce(F.col(stratum), F.lit("")) == F.col("_stratum"),
             "left",
         )
         .withColumn("base_failed", base_failed())
         .withColumn("broken_rules", F.coalesce(F.transform(above, lambda f: f["rule"]), F.array()))
         .withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
-        .drop("_stratum", "_cutoffs")
+        .drop("_stratum", "_cutoff")
     )
