@@ -13,9 +13,8 @@ Finding the links without comparing everything:
 - Each shard builds a BK-tree, whose children are keyed by their Hamming
   distance to the parent, and follows only the edges within the radius.
 - A shard with more fingerprints than ``tree_size`` (near copies by the
-  thousand) would make its tree slow. Its members meet by key instead: two
-  fingerprints are within ``radius`` of each other exactly if flipping at most
-  ``radius / 2`` bits of each can make them equal. That work is linear.
+  thousand, or a very large corpus) would make its tree slow. It is split in the same
+  way by the bits in which its members may still differ, until every tree is small.
 
 Each shard reports links to one member per group, not all pairs; the groups of
 all shards are then merged as connected components.
@@ -24,7 +23,7 @@ all shards are then merged as connected components.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -118,79 +117,84 @@ def shard_links(members: dict[int, int], radius: int) -> list[tuple[int, int]]:
     return [(members[v], members[first(v)]) for v in members if first(v) != v]
 
 
-def link_shards(prints: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """Search every shard of ``prints`` (fp, rep).
+def signed(bits: int) -> int:
+    """64 bits as the signed number that Spark holds them in."""
+    return bits - (1 << BITS) if bits >> (BITS - 1) else bits
 
-    Returns (src, dst) links between representatives, and for members of
-    shards beyond ``tree_size`` their (fp, src) with a null ``dst``.
+
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """``mask`` with one of ``radius + 1`` parts of its free bits added, for every part."""
+    free = [1 << bit for bit in range(BITS) if not mask >> bit & 1]
+    cuts = [round(i * len(free) / (radius + 1)) for i in range(radius + 2)]
+    return [mask | sum(free[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
+
+
+def search_shards(
+    crowded: DataFrame, finer: dict[int, list[int]], radius: int, tree_size: int
+) -> DataFrame:
+    """Split shards of fingerprints (mask, fp, rep) by ``finer`` masks and search the parts.
+
+    The members of a shard agree in the bits of its mask. Returns (src, dst) links
+    between representatives, and the members of parts beyond ``tree_size`` as
+    (mask, fp, src) with a null ``dst``.
     """
-    edges = [round(i * BITS / (radius + 1)) for i in range(radius + 2)]
-    blocks = [
-        F.struct(
-            F.lit(i).alias("block"),
-            F.shiftrightunsigned("fp", low)
-            .bitwiseAND(F.lit((1 << (high - low)) - 1))
-            .alias("bits"),
+    masks = F.create_map(
+        *(
+            part
+            for mask, parts in finer.items()
+            for part in (F.lit(signed(mask)), F.array(*(F.lit(signed(m)) for m in parts)))
         )
-        for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
-    ]
+    )
     shards = (
-        prints.select(F.inline(F.array(*blocks)), "fp", "rep")
-        .repartition("block", "bits")
-        .sortWithinPartitions("block", "bits", "fp")
+        crowded.select(F.explode(masks[F.col("mask")]).alias("mask"), "fp", "rep")
+        .select("mask", F.col("fp").bitwiseAND(F.col("mask")).alias("bits"), "fp", "rep")
+        .repartition("mask", "bits")
+        .sortWithinPartitions("mask", "bits", "fp")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, members, crowded, rows = None, {}, False, []
+        shard, members, large, rows = (None, None), {}, False, []
 
         def close() -> None:
-            if crowded:
-                rows.extend((fp, rep, None) for fp, rep in members.items())
+            if large:
+                rows.extend((shard[0], fp, rep, None) for fp, rep in members.items())
             elif len(members) > 1:
-                rows.extend((None, a, b) for a, b in shard_links(members, radius))
+                rows.extend((None, None, a, b) for a, b in shard_links(members, radius))
 
         def flush() -> pa.RecordBatch:
-            batch = record_batch(rows, ["fp", "src", "dst"], [pa.int64()] * 3)
+            batch = record_batch(rows, ["mask", "fp", "src", "dst"], [pa.int64()] * 4)
             rows.clear()
             return batch
 
         for batch in batches:
             columns = (batch.column(i).to_pylist() for i in range(4))
-            for block, bits, fp, rep in zip(*columns, strict=True):
-                if (block, bits) != shard:
+            for mask, bits, fp, rep in zip(*columns, strict=True):
+                if (mask, bits) != shard:
                     close()
-                    shard, members, crowded = (block, bits), {}, False
+                    shard, members, large = (mask, bits), {}, False
                 members[fp] = rep
                 if len(members) > tree_size:
-                    crowded = True
-                    rows.extend((f, r, None) for f, r in members.items())
+                    large = True
+                    rows.extend((mask, f, r, None) for f, r in members.items())
                     members = {}
             if rows:
                 yield flush()
         close()
         yield flush()
 
-    return shards.mapInArrow(search, "fp long, src long, dst long")
+    return shards.mapInArrow(search, "mask long, fp long, src long, dst long")
 
 
-def links_by_key(crowded: DataFrame, radius: int) -> DataFrame:
-    """Links among the members of crowded shards, in work linear in their number."""
-    flips = [0] + [
-        sum(1 << bit for bit in bits)
-        for n in range(1, radius // 2 + 1)
-        for bits in combinations(range(BITS), n)
-    ]
-    signed = [flip - (1 << BITS) if flip >> (BITS - 1) else flip for flip in flips]
-    keys = crowded.select(
-        "src", F.explode(F.array(*(F.col("fp").bitwiseXOR(F.lit(s)) for s in signed))).alias("key")
-    )
-    groups = keys.groupBy("key").agg(F.min("src").alias("dst"), F.max("src").alias("last"))
-    return (
-        keys.join(groups.where(F.col("dst") < F.col("last")).select("key", "dst"), "key")
-        .where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
-        .distinct()
-    )
+def find_links(prints: DataFrame, radius: int, tree_size: int) -> DataFrame:
+    """Links (src, dst) that connect all fingerprints (fp, rep) within the radius."""
+    crowded, masks, links = prints.select(F.lit(0).cast("long").alias("mask"), "fp", "rep"), [0], []
+    while masks:
+        finer = {mask: finer_masks(mask, radius) for mask in masks}
+        searched = materialize(search_shards(crowded, finer, radius, tree_size))
+        links.append(searched.where("dst IS NOT NULL").select("src", "dst"))
+        crowded = searched.where("dst IS NULL").select("mask", "fp", F.col("src").alias("rep"))
+        masks = [mask & ALL_BITS for (mask,) in crowded.select("mask").distinct().collect()]
+    return reduce(DataFrame.unionAll, links).distinct()
 
 
 def near_duplicates(
@@ -208,8 +212,8 @@ def near_duplicates(
     like others. Ids are whole numbers; a row without one links nothing and
     takes the group of its fingerprint, or null if only such rows have it.
     """
-    if radius < 2 or radius % 2:
-        raise ValueError("radius must be an even number of bits, 2 or more")
+    if tree_size < 2**radius:
+        raise ValueError("a tree must have room for all fingerprints that differ in radius bits")
 
     def compute():
         return lambda texts: [[fingerprint(t, words_each) for t in texts]]
@@ -218,14 +222,7 @@ def near_duplicates(
     prints = materialize(
         found.groupBy("fp").agg(F.min(doc_id).cast("long").alias("rep")).where("rep IS NOT NULL")
     )
-    searched = materialize(link_shards(prints, radius, tree_size))
-    crowded = searched.where("dst IS NULL AND src IS NOT NULL").select("fp", "src").distinct()
-    links = materialize(
-        searched.where("dst IS NOT NULL")
-        .select("src", "dst")
-        .unionByName(links_by_key(crowded, radius))
-        .distinct()
-    )
+    links = materialize(find_links(prints, radius, tree_size))
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     groups = connected_components(nodes, links)
     component = F.coalesce("component", "rep").alias("component_id")

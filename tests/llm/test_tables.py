@@ -111,9 +111,9 @@ def test_nulls_have_the_stated_results(odd_documents, operators):
     assert not first("quality")[1]["kept"]
 
 
-@pytest.mark.parametrize("tree_size", [2_000, 3])
+@pytest.mark.parametrize("tree_size", [2_000, 4])
 def test_groups_equal_comparing_all_fingerprints(spark, tree_size):
-    """Also with every shard too crowded for a tree."""
+    """Also with shards that are split again and again."""
     draw = random.Random(4)
     texts = [" ".join(draw.choices("abcde", k=40)) for _ in range(12)]
     rows = []
@@ -139,15 +139,28 @@ def test_groups_equal_comparing_all_fingerprints(spark, tree_size):
     assert 1 < len(set(group.values())) < len(group)
 
 
-def test_links_by_key_find_pairs_two_bits_apart(spark):
-    prints = [0, 1, 3, 7 << 20, 1 << 63, -1, -4, 0b1111]
-    rows = [(v - 2**64 if v >> 63 == 1 else v, i) for i, v in enumerate(prints)]
-    links = simhash.links_by_key(spark.createDataFrame(rows, "fp long, src long"), 2).collect()
-    linked = {frozenset(r) for r in links}
-    for a, b in linked:
-        assert simhash.bits_apart(prints[a], prints[b]) <= 2
-    assert {0, 1, 2, 4} <= set().union(*linked) and 3 not in set().union(*linked)
-    assert frozenset((5, 6)) in linked
+@pytest.mark.parametrize("radius", [1, 2, 3])
+def test_crowded_shards_lose_no_link(spark, radius):
+    """Fingerprints that all lie close together, the sign bit among those that differ."""
+    draw = random.Random(radius)
+    places = [0, 1, 2, 20, 21, 22, 40, 41, 62, 63]
+    prints = {simhash.signed(sum(1 << p for p in draw.sample(places, 5))) for _ in range(60)}
+    prints = {v: i for i, v in enumerate(sorted(prints))}
+    table = spark.createDataFrame(list(prints.items()), "fp long, rep long")
+    found = simhash.find_links(table, radius, tree_size=8).collect()
+    near = [
+        (i, j) for (a, i), (b, j) in itertools.combinations(prints.items(), 2)
+        if simhash.bits_apart(a, b) <= radius
+    ]
+
+    def groups(links):
+        group = {i: i for i in prints.values()}
+        for _ in prints:
+            for a, b in links:
+                group[a] = group[b] = min(group[a], group[b])
+        return group
+
+    assert groups(found) == groups(near)
 
 
 def test_shards_have_exact_sizes_and_gapless_slots(spark):
