@@ -16,9 +16,9 @@ from punchcard.operators.lineage import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    cutoffs = quality.learn_cutoffs(
-        quality.measure(docs, keep=["doc_id", "lang"]), queries.read(spark, sf_dir, "labels")
-    )
+    labels = queries.read(spark, sf_dir, "labels")
+    labelled = docs.join(labels, "doc_id", "left_semi")
+    cutoffs = quality.learn_cutoffs(quality.measure(labelled, keep=["doc_id", "lang"]), labels)
     return quality.judge(quality.measure(docs), cutoffs).where("kept").select(*docs.columns)
 
 
