@@ -2,10 +2,11 @@
 
 Three steps per text. Regular expressions propose spans; validators confirm
 them (Luhn for payment cards, mod-97 for bank account numbers, value ranges
-for network addresses, digit counts for phones); words near a span adjust its
-score. Addresses, cards and phones in their full form are accepted on their
-own. A national id (``123-45-6789``) looks like any other number, so it counts
-only where words around it say what it is.
+for network addresses, digit counts for phones, the calendar for dates); words near a
+span adjust its score. Addresses, cards and phones in their full form are accepted on
+their own. A national id (``123-45-6789``) looks like any other number and a birth date
+(``1984-02-29``) like any other date, so these count only where words around them say
+what they are.
 
 Positions are code points, the end exclusive. A null text has no spans.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import re
 import string
+from calendar import monthrange
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from punchcard.llm.batches import with_computed
 
 # Kinds in the order in which reports list them.
-KINDS = ("email", "ip", "card", "phone", "iban", "national_id")
+KINDS = ("email", "ip", "card", "phone", "iban", "national_id", "birth_date")
 BASE_KINDS = KINDS[:4]
 
 # A quantifier with a second "+" never gives back what it took, which keeps
@@ -51,10 +53,12 @@ IBAN_LENGTHS = {
     for country in countries.split()
 }
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+DATE = re.compile(r"(?<![0-9-])(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-])")
 
 ACCEPTED = 0.5
 START_SCORE = {
     "email": 0.8, "ip": 0.6, "card": 0.8, "phone": 0.6, "iban": 0.9, "national_id": 0.3,
+    "birth_date": 0.3,
 }
 CONTEXT_BONUS = 0.2
 CONTEXT_CHARS = 48
@@ -65,6 +69,7 @@ CONTEXT_WORDS = {
     "phone": ("phone", "call", "mobile", "tel"),
     "iban": ("iban", "bank", "account"),
     "national_id": ("ssn", "social security", "national id", "tax id"),
+    "birth_date": ("born on", "birth", "dob"),
 }
 
 
@@ -104,6 +109,12 @@ def digit_count(text: str) -> int:
     return sum(map(text.count, "0123456789"))
 
 
+def on_calendar(value: str) -> bool:
+    """Whether a date written as year, month and day exists."""
+    year, month, day = map(int, value.split("-"))
+    return 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+
+
 def spans(pattern: re.Pattern, text: str, valid) -> list[tuple[int, int]]:
     return [m.span() for m in pattern.finditer(text) if valid(m[0])]
 
@@ -150,6 +161,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         "phone": spans(PHONE, text, lambda v: 8 <= digit_count(v) <= 15),
         "iban": bank_accounts(text),
         "national_id": spans(NATIONAL_ID, text, lambda v: True),
+        "birth_date": spans(DATE, text, on_calendar),
     }
     scored = (
         (kind, start, end, score(kind, text, start, end))
@@ -222,6 +234,5 @@ def span_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         *(of_kind(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(F.concat_ws(",", base), 256).alias("base_sha256"),
         F.concat_ws(",", "written").alias("spans"),
-        of_kind("iban").alias("n_iban"),
-        of_kind("national_id").alias("n_national_id"),
+        *(of_kind(kind).alias(f"n_{kind}") for kind in KINDS[len(BASE_KINDS) :]),
     )

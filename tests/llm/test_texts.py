@@ -175,6 +175,21 @@ def test_personal_data_beyond_the_base_kinds():
     assert not pii.find_spans("part 078-05-1120")
 
 
+@pytest.mark.parametrize(
+    ("kind", "value", "telling", "other"),
+    [
+        ("national_id", "078-05-1120", "Her SSN is", "Order part"),
+        ("birth_date", "1984-02-29", "Date of birth:", "Delivered on"),
+    ],
+)
+def test_words_nearby_decide_what_a_number_is(kind, value, telling, other):
+    """Made-up sentences; spans of the base kinds are the same in both."""
+    found = {w: pii.find_spans(f"{w} {value}, from 10.0.0.1") for w in (telling, other)}
+    assert (kind, len(telling) + 1, len(telling) + 1 + len(value)) in {s[:3] for s in found[telling]}
+    assert [s[0] for s in found[other]] == ["ip"]
+    assert not pii.find_spans("Date of birth: 1983-02-29 or 1983-13-01")
+
+
 @pytest.mark.parametrize(
     ("number", "after"),
     [
