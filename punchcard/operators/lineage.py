@@ -9,6 +9,7 @@ the plan of the next round starts from the written data.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +42,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_checkpoint_folder(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+def write_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared checkpoint folder and continue from those files.
+
+    Unlike a checkpoint, later queries read only the columns and row groups they need.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_checkpoint_folder(spark)}/written-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -8,6 +8,8 @@ together with the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,25 +137,36 @@ def repair_customer_codes(spark: SparkSession, purchases: DataFrame, root: str)
     with a standard code; ``quarantine``, all other rows as they came; and
     ``repairs``, each code changed with its standard form and number of rows.
     Returns the repaired purchases.
+
+    Purchases are read and written once, into a folder per outcome. The first two
+    tables consist of those folders, and ``repairs`` is counted from the changed rows.
     """
     code = standard_customer_code(F.col("customer_id"))
-    coded = purchases.withColumn("standard_code", code)
-    repairs = (
-        coded.where(F.col("standard_code") != F.col("customer_id"))
-        .groupBy("customer_id", "standard_code")
-        .agg(F.count(F.lit(1)).alias("rows"))
+    changed = code != F.col("customer_id")
+    outcome = F.when(code.isNull(), "unknown").when(changed, "repaired").otherwise("standard")
+    rows = purchases.select(
+        F.coalesce(code, "customer_id").alias("customer_id"),
+        *PURCHASES_SCHEMA.fieldNames()[1:],
+        F.when(changed, F.col("customer_id")).alias("typed_code"),
+        outcome.alias("outcome"),
     )
-    fields = PURCHASES_SCHEMA.fieldNames()
-    repaired = coded.where(F.col("standard_code").isNotNull()).select(
-        F.col("standard_code").alias("customer_id"), *fields[1:]
+    folder = f"{root}/outcomes-{uuid.uuid4().hex}"
+    rows.write.partitionBy("outcome").parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    present = {row.outcome for row in written.select("outcome").distinct().collect()}
+
+    def publish(name: str, *outcomes: str) -> VersionedTable:
+        table = VersionedTable(spark, f"{root}/{name}")
+        folders = [f"{folder}/outcome={o}" for o in outcomes if o in present]
+        table.replace_with_folders(folders, PURCHASES_SCHEMA)
+        return table
+
+    repairs = written.where("outcome = 'repaired'").groupBy(
+        F.col("typed_code").alias("customer_id"), F.col("customer_id").alias("standard_code")
     )
-    VersionedTable(spark, f"{root}/repairs").replace(repairs)
-    VersionedTable(spark, f"{root}/quarantine").replace(
-        coded.where(F.col("standard_code").isNull()).select(*fields)
-    )
-    table = VersionedTable(spark, f"{root}/purchases")
-    table.replace(repaired)
-    return table.read()
+    VersionedTable(spark, f"{root}/repairs").replace(repairs.agg(F.count(F.lit(1)).alias("rows")))
+    publish("quarantine", "unknown")
+    return publish("purchases", "standard", "repaired").read()
 
 
 CUSTOMER_CODE_REPAIR_SQL = """

@@ -21,7 +21,7 @@ from punchcard.functions.expressions import (
     DEFAULT_PROMO_DAYS,
     DEFAULT_RATE,
 )
-from punchcard.operators.lineage import materialize
+from punchcard.operators.lineage import write_once
 from punchcard.operators.relations import priced_lines
 from punchcard.plans import ledger, membership, points, purchases
 from punchcard.sources.tables import Tables
@@ -122,14 +122,14 @@ def publish_loyalty_marts(
 ) -> DataFrame:
     """Run every loyalty analysis, publish each under ``target``, and write a manifest.
 
-    Purchases are priced and compacted to lines once, checkpointed to the
-    shared checkpoint folder, and every analysis that can reads those lines
-    instead of scanning and shuffling purchases again. Each analysis table is
+    Purchases are priced and compacted to lines once and written to the
+    shared checkpoint folder as Parquet. Every analysis that can reads the
+    columns it needs from there instead of scanning and shuffling purchases again. Each analysis table is
     replaced atomically on its own, up to ``parallelism`` at a time; the
     manifest, written last, lists every analysis with the row count of the
     version just published. Returns the manifest.
     """
-    lines = materialize(priced_lines(tables.purchases, tables.menu))
+    lines = write_once(priced_lines(tables.purchases, tables.menu))
     builders = loyalty_marts(tables, bonus_items, rate, multiplier, promo_days, as_of, lines)
 
     def publish(name: str) -> tuple[str, int]:

@@ -152,6 +152,11 @@ class VersionedTable:
         part = self._write_part(df, version)
         return self._commit(version, [part], df.schema, state or {})
 
+    def replace_with_folders(self, folders: list[str], schema: T.StructType) -> Version:
+        """Publish Parquet folders that a job has already written as the whole new content."""
+        head = self.current()
+        return self._commit(0 if head is None else head.version + 1, folders, schema, {})
+
     def append(self, df: DataFrame | None, state: dict | None = None) -> Version:
         """Publish the current rows plus ``df``; ``df=None`` only updates the state."""
         head = self.current()

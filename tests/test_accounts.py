@@ -85,6 +85,8 @@ def test_codes_are_repaired_and_the_rest_set_aside(spark, tables, scratch):
     )
     again = maintenance.repair_customer_codes(spark, repaired, f"{scratch}/again")
     assert again.exceptAll(repaired).count() == 0 == repaired.exceptAll(again).count()
+    assert maintenance.repair_customer_codes(spark, purchases.where("false"), scratch).count() == 0
+    assert VersionedTable(spark, f"{scratch}/quarantine").read().count() == 0
 
 
 def test_restated_points_are_posted_once(spark, tables, scratch):
