@@ -14,7 +14,8 @@ both sorted by position, so a binary search per span finds its tokens. Control
 tokens never join their neighbours, so the tokens found cover exactly the span.
 
 A conversation longer than ``SEGMENT_CHARS`` continues in further segments,
-always cut between turns, so memory stays bounded. A null role or text is empty.
+always cut between turns, so memory stays bounded. Turns are dealt out by ranges, so
+several tasks share a very long conversation. A null role or text is empty.
 """
 
 from __future__ import annotations
@@ -22,19 +23,24 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer, processors
 
-from punchcard.llm.batches import record_batch
+from punchcard.llm.batches import record_batch, text_slices, with_computed
+from punchcard.llm.numbering import ROW_BITS, range_keys
 
 ROLE, TEXT, END = "<|role|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
 SEGMENT_CHARS = 1_000_000
 BATCH_CHARS = 2_000_000
+DIGESTS_PER_BATCH = 10_000
 
 TURN = re.compile(re.escape(ROLE) + "(.*?)" + re.escape(TEXT) + "(.*?)" + re.escape(END), re.DOTALL)
 CONTROL = re.compile(r"<(\\*\|)")
@@ -91,21 +97,21 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     mask as token ranges ``learned_starts`` to ``learned_ends`` (exclusive). Rows
     of a conversation are taken by turn, a null turn first; rows with the same
     turn by role and text, repeated ones included. Rows without ``conv_id`` belong
-    to no conversation and are left out. Segments of one conversation follow each
-    other in one partition.
+    to no conversation and are left out. Segments of one conversation have ascending
+    numbers, with gaps, and may stand in several partitions.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = turns.sparkSession.sparkContext.broadcast(file.read())
+    told = turns.where(F.col("conv_id").isNotNull()).select(
+        F.col("conv_id").cast("long"),
+        "turn",
+        F.coalesce("role", F.lit("")).alias("role"),
+        F.coalesce("text", F.lit("")).alias("text"),
+    )
+    order = ["conv_id", "turn", "role", "text"]
     ordered = (
-        turns.where(F.col("conv_id").isNotNull())
-        .select(
-            F.col("conv_id").cast("long"),
-            "turn",
-            F.coalesce("role", F.lit("")).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
-        )
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "turn", "role", "text")
+        told.repartitionByRange(*range_keys(told, order))
+        .sortWithinPartitions(*order)
         .select("conv_id", "role", "text")
     )
     types = [
@@ -113,14 +119,14 @@ def format_conversations(turns: DataFrame, tokenizer: str) -> DataFrame:
     ]
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, list]]:
-        conversation, segment, held, size = None, 0, [], 0
-        for batch in batches:
-            for conv, role, text in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
+        segment = TaskContext.get().partitionId() << ROW_BITS
+        conversation, held, size = None, [], 0
+        for part in (part for batch in batches for part in text_slices(batch, 2)):
+            for conv, role, text in zip(*map(pa.Array.to_pylist, part.columns), strict=True):
                 if held and (conv != conversation or size > SEGMENT_CHARS):
                     yield conversation, segment, held
                     segment, held, size = segment + 1, [], 0
-                if conv != conversation:
-                    conversation, segment = conv, 0
+                conversation = conv
                 held.append((role, text))
                 size += len(text)
         if held:
@@ -160,45 +166,63 @@ def read_back(formatted: DataFrame, tokenizer: str) -> DataFrame:
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = formatted.sparkSession.sparkContext.broadcast(file.read())
+
+    def reader() -> Callable[..., tuple[list, ...]]:
+        chat = chat_tokenizer(definition.value)
+
+        def answers(ids: list[int], starts: list[int], ends: list[int]) -> str:
+            spans = [ids[a:b] for a, b in zip(starts, ends, strict=True)]
+            return "".join(map(unescape, chat.decode_batch(spans, skip_special_tokens=False)))
+
+        def read(texts: list[str], *tokens: list) -> tuple[list, ...]:
+            turns = [TURN.findall(text) for text in texts]
+            said = ["".join(f"{unescape(r)}\n{unescape(t)}\n" for r, t in found) for found in turns]
+            return [len(found) for found in turns], said, list(map(answers, *tokens))
+
+        return read
+
+    pieces = with_computed(
+        formatted.withColumn("chars", F.length("text")),
+        "text",
+        [("n_turns", "long"), ("said", "string"), ("learned", "string")],
+        reader,
+        keep=["conv_id", "segment", "chars"],
+        also=["token_ids", "learned_starts", "learned_ends"],
+    )
     names = [
         "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars",
     ]
     types = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chat = chat_tokenizer(definition.value)
-        conversation, n_turns, loss_chars, chars = None, 0, 0, 0
-        said, learned = hashlib.sha256(), hashlib.sha256()
-
-        def row() -> tuple:
-            return conversation, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), chars
-
-        for batch in batches:
-            out = []
-            for conv, _, text, ids, starts, ends in zip(
-                *map(pa.Array.to_pylist, batch.columns), strict=True
-            ):
-                if conv != conversation:
-                    if conversation is not None:
-                        out.append(row())
-                    conversation, n_turns, loss_chars, chars = conv, 0, 0, 0
-                    said, learned = hashlib.sha256(), hashlib.sha256()
-                for turn in TURN.finditer(text):
-                    n_turns += 1
-                    said.update(f"{unescape(turn[1])}\n{unescape(turn[2])}\n".encode())
-                spans = [ids[a:b] for a, b in zip(starts, ends, strict=True)]
-                for span in chat.decode_batch(spans, skip_special_tokens=False):
-                    answer = unescape(span)
-                    loss_chars += len(answer)
-                    learned.update(answer.encode())
-                chars += len(text)
-            if out:
+        rows = (
+            row
+            for batch in batches
+            for part in text_slices(batch, 3)
+            for row in zip(*map(pa.Array.to_pylist, part.columns), strict=True)
+        )
+        out = []
+        for conversation, parts in groupby(rows, itemgetter(0)):
+            n_turns, loss_chars, chars = 0, 0, 0
+            all_said, all_learned = hashlib.sha256(), hashlib.sha256()
+            for _, length, turns, said, learned in parts:
+                n_turns, loss_chars, chars = n_turns + turns, loss_chars + len(learned), chars + length
+                all_said.update(said.encode())
+                all_learned.update(learned.encode())
+            digests = all_said.hexdigest(), all_learned.hexdigest()
+            out.append((conversation, n_turns, digests[0], loss_chars, digests[1], chars))
+            if len(out) == DIGESTS_PER_BATCH:
                 yield record_batch(out, names, types)
-        if conversation is not None:
-            yield record_batch([row()], names, types)
+                out = []
+        yield record_batch(out, names, types)
 
     schema = (
         "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
         "formatted_chars long"
     )
-    return formatted.select(*FORMATTED).mapInArrow(digest, schema)
+    return (
+        pieces.repartition("conv_id")
+        .sortWithinPartitions("conv_id", "segment")
+        .select("conv_id", "chars", "n_turns", "said", "learned")
+        .mapInArrow(digest, schema)
+    )

@@ -22,6 +22,22 @@ ROW_BITS = 33
 RANGE_CHARS = 100
 
 
+def range_keys(df: DataFrame, order: Sequence[str]) -> list[Column]:
+    """Short keys that split rows into ranges which follow the columns ``order``.
+
+    A string longer than its key hides where rows that share the key belong, so the
+    columns after it don't count for them and they stay in one partition.
+    """
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    keys, told_apart = [], F.lit(True)
+    for c in order:
+        key = F.substring(c, 1, RANGE_CHARS) if c in texts else F.col(c)
+        keys.append(F.when(told_apart, key))
+        if c in texts:
+            told_apart = told_apart & (F.coalesce(F.length(c), F.lit(0)) < RANGE_CHARS)
+    return keys
+
+
 def number_rows(
     df: DataFrame, group: str, order: Sequence[str], keep: Sequence[str | Column]
 ) -> DataFrame:
@@ -30,10 +46,8 @@ def number_rows(
     Rows are ordered by the columns ``order``, nulls first and strings bytewise;
     rows equal in all of them may change places. ``group`` must not hold nulls.
     """
-    texts = {name for name, kind in df.dtypes if kind == "string"}
-    ranges = [F.substring(c, 1, RANGE_CHARS) if c in texts else F.col(c) for c in order]
     rows = materialize(
-        df.repartitionByRange(F.col(group), *ranges)
+        df.repartitionByRange(F.col(group), *range_keys(df, order))
         .sortWithinPartitions(group, *order)
         .select(group, *keep, F.monotonically_increasing_id().alias("_row"))
     ).withColumn("_part", F.shiftright("_row", ROW_BITS))

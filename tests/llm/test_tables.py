@@ -368,6 +368,27 @@ def test_conversations_read_back(spark, monkeypatch):
     assert set(got) == {1, 2}
 
 
+def test_several_tasks_share_a_long_conversation(spark):
+    """Made-up turns. Long roles that begin alike must not mix up the order of texts."""
+    rows = [(5, i // 2, ("user", "assistant")[i % 2], f"turn {i}") for i in range(400)]
+    rows += [(5, None, "r" * 150 + "ba"[i % 2], f"text {i:03}") for i in range(100)]
+    rows += [(i, 0, "assistant", "short") for i in (4, 6)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    together = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        formatted = chat.format_conversations(turns, BPE_FILE)
+        tasks = formatted.where("conv_id = 5").select(F.spark_partition_id()).distinct().count()
+        got = {r["conv_id"]: r for r in chat.read_back(formatted, BPE_FILE).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", together)
+    assert tasks > 3
+    said = sorted((r for r in rows if r[0] == 5), key=lambda r: (r[1] is not None, *r[1:]))
+    written = "".join(f"{role}\n{text}\n" for *_, role, text in said)
+    assert got[5]["turns_sha256"] == hashlib.sha256(written.encode()).hexdigest()
+    assert (got[5]["n_turns"], got[4]["n_turns"], len(got)) == (500, 1, 3)
+
+
 def test_quality_cutoffs_catch_bad_documents_and_keep_good_ones(spark):
     draw = random.Random(2)
     word = lambda: "".join(draw.choices("aehinrst", k=5))
