@@ -39,7 +39,7 @@ from punchcard.llm.numbering import ROW_BITS, range_keys
 ROLE, TEXT, END = "<|role|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
 SEGMENT_CHARS = 1_000_000
-BATCH_CHARS = 2_000_000
+BATCH_CHARS = 500_000
 DIGESTS_PER_BATCH = 10_000
 
 TURN = re.compile(re.escape(ROLE) + "(.*?)" + re.escape(TEXT) + "(.*?)" + re.escape(END), re.DOTALL)
