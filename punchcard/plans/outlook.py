@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.operators.lineage import materialize
-from punchcard.operators.relations import broadcast_if_bounded, priced
+from punchcard.operators.relations import priced
 
 RETURN_FEATURES = (
     "log_recency", "log_month", "log_quarter", "log_half", "log_year", "log_visits", "log_age",
@@ -77,14 +81,53 @@ def customer_return_forecast(
     )
 
 
+# Steps in which the votes for an item are counted, and cells of a table that a task holds at a time.
+VOTE_STEPS = 2**40
+CELLS_AT_A_TIME = 1_000_000
+
+
+def known_items(
+    batches: Iterator[pa.RecordBatch], names: pa.Array
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Some customers at a time, with a table of customers by names: 1 for what they ``bought``."""
+    rows = max(1, CELLS_AT_A_TIME // max(1, len(names)))
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            customers = batch.slice(start, rows)
+            bought = customers.column("bought")
+            owner = np.repeat(np.arange(len(bought)), bought.value_lengths().to_numpy())
+            known = np.zeros((len(bought), len(names)))
+            known[owner, pc.index_in(bought.flatten(), names).to_numpy()] = 1
+            yield customers, known
+
+
+def buyers_of_both(tastes: DataFrame, names: pa.Array) -> np.ndarray:
+    """How many customers bought both of two names, as a table of names by names."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        buyers = np.zeros((len(names), len(names)))
+        for _, known in known_items(batches, names):
+            buyers += known.T @ known
+        item, other = np.nonzero(buyers)
+        counts = (item, other, buyers[item, other])
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in counts], ["item", "other", "buyers"])
+
+    pairs = tastes.mapInArrow(count, "item long, other long, buyers double")
+    together = np.zeros((len(names), len(names)))
+    for item, other, buyers in pairs.groupBy("item", "other").agg(F.sum("buyers")).collect():
+        together[item, other] = buyers
+    return together
+
+
 def item_recommendations(
     purchases: DataFrame, menu: DataFrame, cutoff: str = "2024-10-02", k: int = 10
 ) -> DataFrame:
     """The ``k`` items each customer hasn't bought yet and is most likely to buy.
 
     Every item a customer knows speaks for others as often as its buyers bought those too;
-    the items with the largest sum are recommended. The votes of an item are one vector with
-    a place for each name on the menu, so a customer's score is a sum of vectors.
+    the items with the largest sum are recommended, equal ones by name. The votes of all
+    items are one table of names by names, which grows with the menu but not with the
+    purchases. Each task adds them up for its own customers, so no votes are shuffled.
     """
     known = (
         priced(purchases.where(F.col("order_date") <= F.lit(cutoff).cast("date")), menu)
@@ -95,43 +138,24 @@ def item_recommendations(
     tastes = materialize(
         known.groupBy("customer_id").agg(F.array_sort(F.collect_list("product_name")).alias("bought"))
     )
-    # One row per pair of names in the end, however many customers bought both.
-    together = materialize(
-        tastes.select("bought", F.explode("bought").alias("product_name"))
-        .select("product_name", F.explode("bought").alias("other"))
-        .groupBy("product_name", "other")
-        .agg(F.count("*").alias("buyers"))
-    )
-    own = together.where("product_name = other").select("product_name", F.col("buyers").alias("of_name"))
     # The names come from the menu, which doesn't grow with the purchases.
-    names = F.array(
-        *(F.lit(row["product_name"]) for row in own.select("product_name").orderBy("product_name").collect())
-    ).cast("array<string>")
-    shares = F.map_from_entries(
-        F.collect_list(F.struct("other", F.col("buyers") / F.col("of_name")))
-    )
-    votes = (
-        together.join(own, "product_name")
-        .groupBy("product_name")
-        .agg(shares.alias("shares"))
-        .select(
-            "product_name",
-            F.transform(names, lambda n: F.coalesce(F.col("shares")[n], F.lit(0.0))).alias("votes"),
-        )
-    )
-    scored = (
-        tastes.select("customer_id", F.explode("bought").alias("product_name"))
-        .join(broadcast_if_bounded(votes), "product_name")
-        .groupBy("customer_id")
-        .agg(
-            vector_to_array(Summarizer.sum(array_to_vector("votes"))).alias("scores"),
-            F.collect_set("product_name").alias("bought"),
-        )
-    )
-    rated = F.zip_with(
-        names, "scores", lambda name, score: F.struct((-score).alias("order"), name.alias("product_name"))
-    )
-    fresh = F.filter(rated, lambda item: ~F.array_contains("bought", item["product_name"]))
-    return scored.select(
-        "customer_id", F.posexplode(F.slice(F.array_sort(fresh), 1, k)).alias("place", "item")
-    ).select("customer_id", (F.col("place") + 1).alias("item_rank"), "item.product_name")
+    sold = tastes.select(F.explode("bought").alias("product_name")).distinct().orderBy("product_name")
+    names = pa.array([row["product_name"] for row in sold.collect()], pa.string())
+    together = buyers_of_both(tastes, names)
+    # Whole multiples of a small power of two add up exactly, in any order.
+    votes = np.floor(together / together.diagonal()[:, None] * VOTE_STEPS) / VOTE_STEPS
+
+    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for customers, known in known_items(batches, names):
+            scores = np.where(known == 1, -np.inf, known @ votes)
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+            fresh = len(names) - known.sum(axis=1)
+            customer, place = np.nonzero(np.arange(best.shape[1]) < fresh[:, None])
+            columns = [
+                customers.column("customer_id").take(pa.array(customer)),
+                pa.array(place + 1, pa.int32()),
+                names.take(pa.array(best[customer, place])),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["customer_id", "item_rank", "product_name"])
+
+    return tastes.mapInArrow(recommend, "customer_id string, item_rank int, product_name string")

@@ -81,6 +81,28 @@ def test_recommendations_for_small_and_empty_tables(spark):
     assert outlook.item_recommendations(purchases.limit(0), menu).count() == 0
 
 
+def test_recommendations_add_up_votes_without_moving_them(spark):
+    menu = spark.range(1, 7).select(
+        F.col("id").alias("product_id"), F.concat(F.lit("item "), "id").alias("product_name"), F.lit(1).alias("price")
+    )
+    baskets = {f"c{n}": {i for i in range(1, 7) if n * 5 >> i & 1} for n in range(1, 60)}
+    baskets = {customer: items for customer, items in baskets.items() if items}
+    rows = [(customer, CUTOFF, i) for customer, items in baskets.items() for i in items]
+    advice = outlook.item_recommendations(
+        spark.createDataFrame(rows, "customer_id string, order_date date, product_id long"), menu, k=2
+    )
+    both = Counter(pair for items in baskets.values() for pair in itertools.product(items, items))
+    want = set()
+    for customer, items in baskets.items():
+        votes = {new: sum(both[i, new] / both[i, i] for i in items) for new in {1, 2, 3, 4, 5, 6} - items}
+        best = sorted(votes, key=lambda new: (-round(votes[new], 9), new))[:2]
+        want |= {(customer, rank, f"item {new}") for rank, new in enumerate(best, 1)}
+    assert {tuple(row) for row in advice.collect()} == want
+    # Scores are wide rows, so they must stay in the task that made them.
+    plan = advice._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
 def test_combo_rules_equal_counting_every_combination(spark):
     start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
     menu = [(i, f"item {i}", 1) for i in range(6)]
