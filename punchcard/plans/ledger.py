@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import membership_flag
-from punchcard.operators.lineage import materialize
+from punchcard.operators.lineage import write_once
 from punchcard.operators.relations import (
     compacted_lines,
     cut_lines,
@@ -54,7 +54,8 @@ def purchase_ledger(
     Sorted by customer, NULL first. ``lines``, when given, is
     ``priced_lines(purchases, menu)`` shared between analyses.
     """
-    lines = materialize(
+    # Read three times: for the average, for the ranges, and to be sorted.
+    lines = write_once(
         _ledger_lines(purchases, menu, members, lines).withColumn(
             "units", F.coalesce("units", F.lit(1))
         )

@@ -69,6 +69,12 @@ def test_the_ledger_is_sorted_before_it_is_expanded(spark, tables):
     assert codes == sorted(codes)
 
 
+def test_the_ledger_keeps_its_lines_in_columns(tables):
+    """They are read several times, mostly for a few columns."""
+    plan = physical(ledger.purchase_ledger(*tables)).toString()
+    assert "FileScan parquet" in plan and "ExistingRDD" not in plan
+
+
 def test_pieces_add_up_to_their_lines(spark):
     lines = spark.createDataFrame([("a", 7), ("b", 1), ("c", 6)], "name string, units long")
     pieces = cut_lines(lines, 3).collect()
