@@ -38,7 +38,7 @@ ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 HEX_STRING = "[0-9a-f]{16,}"
 
 # Strings put to the tests, in ASCII letters, digits and what the encodings add.
-SHORTEST_RANDOM, LONGEST_RANDOM = 20, 512
+SHORTEST_RANDOM = 20
 ENCODED = rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{SHORTEST_RANDOM},}}={{0,6}}"
 
 ALPHABETS = {
@@ -171,10 +171,7 @@ def candidates(text: Column) -> Column:
             F.xxhash64(m["found"]).alias("string"),
         )
 
-    likely = F.filter(
-        matches(text, ENCODED),
-        lambda m: (F.length(m["found"]) <= LONGEST_RANDOM) & encoding(m["found"]).isNotNull(),
-    )
+    likely = F.filter(matches(text, ENCODED), lambda m: encoding(m["found"]).isNotNull())
     return F.transform(likely, tested)
 
 
