@@ -46,6 +46,19 @@ def _ledger_lines(
     )
 
 
+def _flagged_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Priced lines with their Y/N member flag."""
+    flagged = lines.join(members.select("customer_id", "join_date"), "customer_id", "left")
+    return flagged.select(
+        "customer_id",
+        "order_date",
+        "product_name",
+        "price",
+        membership_flag(F.col("order_date"), F.col("join_date")).alias("is_member"),
+        "units",
+    )
+
+
 def purchase_ledger(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
 ) -> DataFrame:
@@ -88,19 +101,22 @@ def ranked_purchase_ledger(
     The rank counts all of the customer's ledger rows with an earlier date
     (NULL dates first), so 'N' rows before joining push member ranks up. Ties
     share a rank and leave a gap; 'N' rows show NULL. On lines the rank is
-    one plus the units on strictly earlier days.
+    one plus the units on strictly earlier days. Blank rows have no rank and are
+    added last, so lines stay with their customer from the join to the ranking.
     """
-    lines = _ledger_lines(purchases, menu, members, lines).withColumn(
-        "blank_of", F.when(F.col("customer_id").isNull(), F.col("member_id"))
-    )
-    # Blank rows have no customer; their member keeps them out of one big partition.
-    by_day = Window.partitionBy("customer_id", "blank_of").orderBy(F.col("order_date").asc_nulls_first())
+    lines = compacted_lines(purchases, menu, lines)
+    by_day = Window.partitionBy("customer_id").orderBy(F.col("order_date").asc_nulls_first())
     up_to_day = by_day.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = Window.partitionBy("customer_id", "blank_of", "order_date")
+    same_day = Window.partitionBy("customer_id", "order_date")
     earlier_units = F.sum("units").over(up_to_day) - F.sum("units").over(same_day)
     rank = F.when(F.col("is_member") == "Y", (earlier_units + 1).cast("int"))
-    ranked = lines.select(*LEDGER_COLUMNS, rank.alias("purchase_rank"), "units")
-    return expand_units(ranked, outer=True)
+    ranked = _flagged_lines(lines, members).select("*", rank.alias("purchase_rank"))
+    blank = (
+        members.join(lines.select("customer_id").distinct(), "customer_id", "left_anti")
+        .select(F.lit("N").alias("is_member"), F.lit(1).cast("long").alias("units"))
+    )
+    every = ranked.unionByName(blank, allowMissingColumns=True)
+    return expand_units(every).select(*LEDGER_COLUMNS, "purchase_rank")
 
 
 RANKED_PURCHASE_LEDGER_SQL = """
@@ -132,15 +148,4 @@ def flagged_purchases(
     purchases: DataFrame, menu: DataFrame, members: DataFrame, lines: DataFrame | None = None
 ) -> DataFrame:
     """Every priced purchase with its Y/N member flag: the ledger without blank member rows."""
-    lines = compacted_lines(purchases, menu, lines)
-    flagged = lines.join(members.select("customer_id", "join_date"), "customer_id", "left")
-    return expand_units(
-        flagged.select(
-            "customer_id",
-            "order_date",
-            "product_name",
-            "price",
-            membership_flag(F.col("order_date"), F.col("join_date")).alias("is_member"),
-            "units",
-        )
-    )
+    return expand_units(_flagged_lines(compacted_lines(purchases, menu, lines), members))
