@@ -1,8 +1,8 @@
 """Visit patterns: gaps between visit days and runs of consecutive visit days.
 
-Both analyses first reduce purchases to distinct (customer, day) pairs, which
-Spark does with map-side partial aggregation; the per-customer windows then
-hold at most one row per calendar day, however many purchases a customer made.
+Both analyses first reduce purchases to distinct (customer, day) pairs, dealt out
+by both; the per-customer windows then hold at most one row per calendar day,
+however many purchases a customer made.
 """
 
 from __future__ import annotations
@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import AMOUNT_TYPE
-from punchcard.operators.relations import attach_membership
+from punchcard.operators.relations import attach_membership, tasks_for
 
 
 def visit_dates(purchases: DataFrame) -> DataFrame:
-    """Distinct non-NULL (customer_id, visit_date) pairs, priced or not."""
+    """Distinct non-NULL (customer_id, visit_date) pairs, priced or not.
+
+    All days of a customer are in one partition.
+    """
+    tasks = tasks_for(purchases)
     return (
         purchases.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
         .select("customer_id", F.col("order_date").alias("visit_date"))
+        .repartition(tasks, "customer_id", "visit_date")
         .distinct()
+        .repartition(tasks, "customer_id")
     )
 
 

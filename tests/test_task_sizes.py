@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.operators import relations
-from punchcard.plans import publish
+from punchcard.plans import publish, visits
 
 from .test_skew_plans import children, physical
 
@@ -58,3 +58,7 @@ def test_shared_lines_are_not_shuffled_again_by_customer(purchases, menu):
     spend = publish.purchases.customer_spend(purchases, menu, lines)
     assert shuffles(physical(spend)) == 0
     lines.unpersist()
+
+
+def test_visit_streaks(small_tasks, purchases):
+    assert_dealt_out(visits.visit_streaks(purchases))
