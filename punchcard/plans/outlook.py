@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from punchcard.operators.lineage import materialize
 from punchcard.operators.relations import priced
+from punchcard.plans.visits import visit_dates
 
 RETURN_FEATURES = (
     "log_recency", "log_month", "log_quarter", "log_half", "log_year", "log_visits", "log_age",
@@ -55,11 +56,8 @@ def customer_return_forecast(
     and whether they came back in time. Nothing after the cutoff is read.
     """
     end = F.lit(cutoff).cast("date")
-    visits = (
-        purchases.where(F.col("customer_id").isNotNull() & (F.col("order_date") <= end))
-        .select("customer_id", "order_date")
-        .distinct()
-    )
+    visits = visit_dates(purchases).withColumnRenamed("visit_date", "order_date")
+    visits = visits.where(F.col("order_date") <= end)
     todays = F.array(*(F.date_sub(end, days * lesson) for lesson in range(lessons + 1)))
     seen = visits.select("*", F.explode(todays).alias("today")).where(
         F.col("order_date") <= F.date_add("today", days)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.operators import relations
-from punchcard.plans import publish, visits
+from punchcard.plans import outlook, publish, visits
 
 from .test_skew_plans import children, physical
 
@@ -62,3 +62,7 @@ def test_shared_lines_are_not_shuffled_again_by_customer(purchases, menu):
 
 def test_visit_streaks(small_tasks, purchases):
     assert_dealt_out(visits.visit_streaks(purchases))
+
+
+def test_return_forecast(small_tasks, purchases):
+    assert_dealt_out(outlook.customer_return_forecast(purchases))
