@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import TOTAL_POINTS_TYPE, month_start, utc_date
-from punchcard.operators.relations import attach_membership
+from punchcard.operators.relations import attach_membership, tasks_for
 from punchcard.plans.maintenance import (
     MEMBERS_UPSERT_SQL,
     initial_member_state,
@@ -73,6 +73,7 @@ def expired_by_day(
     balances = (
         earned.unionByName(redeemed)
         .unionByName(lapses)
+        .repartition(tasks_for(purchases), "customer_id")
         .groupBy("customer_id", "day")
         .agg(F.sum("points").alias("points"), F.max("lapse").alias("lapse"))
         .withColumn("balance", F.sum("points").over(account))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.operators import relations
-from punchcard.plans import outlook, publish, visits
+from punchcard.plans import accounts, outlook, publish, visits
 
 from .test_skew_plans import children, physical
 
@@ -66,3 +66,10 @@ def test_visit_streaks(small_tasks, purchases):
 
 def test_return_forecast(small_tasks, purchases):
     assert_dealt_out(outlook.customer_return_forecast(purchases))
+
+
+def test_points_expiry(spark, small_tasks, purchases, menu, members):
+    none = spark.createDataFrame(
+        [], "redemption_id long, customer_id string, redeemed_at timestamp, points long"
+    )
+    assert_dealt_out(accounts.points_expiry(purchases, menu, members, none))
