@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punchcard.functions.expressions import arrived_late, is_standard_customer_code
+from punchcard.operators.relations import tasks_for
 
 PURCHASE_COLUMNS = ["customer_id", "order_date", "product_id", "loaded_at"]
 
@@ -44,13 +45,18 @@ GROUP BY p.product_id
 """
 
 
+def distinct_purchase_rows(purchases: DataFrame) -> DataFrame:
+    """Every different purchase row, NULL equal to NULL, with its number of ``copies``.
+
+    Few rows have copies, so they are dealt out first and grouped once they are together.
+    """
+    dealt = purchases.repartition(tasks_for(purchases), *PURCHASE_COLUMNS)
+    return dealt.groupBy(*PURCHASE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def repeated_purchase_rows(purchases: DataFrame) -> DataFrame:
     """Purchase rows that occur more than once, NULL equal to NULL, with their copies."""
-    return (
-        purchases.groupBy(*PURCHASE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    return distinct_purchase_rows(purchases).where(F.col("copies") > 1)
 
 
 REPEATED_PURCHASE_ROWS_SQL = """
@@ -126,9 +132,8 @@ def purchase_quality_report(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         ).alias("c")
     ).select("c.check", "c.rows")
     copies = (
-        purchases.groupBy(*PURCHASE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("rows"))
+        distinct_purchase_rows(purchases)
+        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("rows"))
         .select(F.lit("extra_copies").alias("check"), "rows")
     )
     return per_check.unionByName(copies)

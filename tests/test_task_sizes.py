@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.operators import relations
-from punchcard.plans import accounts, outlook, publish, visits
+from punchcard.plans import accounts, outlook, publish, quality, visits
 
 from .test_skew_plans import children, physical
 
@@ -73,3 +73,7 @@ def test_points_expiry(spark, small_tasks, purchases, menu, members):
         [], "redemption_id long, customer_id string, redeemed_at timestamp, points long"
     )
     assert_dealt_out(accounts.points_expiry(purchases, menu, members, none))
+
+
+def test_different_purchase_rows(small_tasks, purchases):
+    assert_dealt_out(quality.distinct_purchase_rows(purchases))
