@@ -77,3 +77,7 @@ def test_points_expiry(spark, small_tasks, purchases, menu, members):
 
 def test_different_purchase_rows(small_tasks, purchases):
     assert_dealt_out(quality.distinct_purchase_rows(purchases))
+
+
+def test_repeated_purchase_rows(small_tasks, purchases):
+    assert_dealt_out(quality.repeated_purchase_rows(purchases))
