@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from punchcard.operators import relations
-from punchcard.plans import accounts, outlook, publish, quality, visits
+from punchcard.plans import accounts, outlook, points, publish, quality, visits
 
 from .test_skew_plans import children, physical
 
@@ -81,3 +81,7 @@ def test_different_purchase_rows(small_tasks, purchases):
 
 def test_repeated_purchase_rows(small_tasks, purchases):
     assert_dealt_out(quality.repeated_purchase_rows(purchases))
+
+
+def test_monthly_points(small_tasks, purchases, menu, members):
+    assert_dealt_out(points.monthly_points_statement(purchases, menu, members))
