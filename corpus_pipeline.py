@@ -15,11 +15,14 @@ from punchcard.operators.lineage import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    labels = queries.read(spark, sf_dir, "labels")
-    labelled = docs.join(labels, "doc_id", "left_semi")
-    cutoffs = quality.learn_cutoffs(quality.measure(labelled, keep=["doc_id", "lang"]), labels)
-    return quality.judge(quality.measure(docs), cutoffs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules.
+
+    Each text is measured once, where it is. What passes the base rules is written before
+    the cutoffs are learned, so only counts are joined with the labels and no text is shuffled.
+    """
+    measured = materialize(quality.measure(docs).where(~quality.base_failed()))
+    cutoffs = quality.learn_cutoffs(measured, queries.read(spark, sf_dir, "labels"))
+    return quality.judge(measured, cutoffs).where("kept").select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

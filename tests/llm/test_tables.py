@@ -431,6 +431,20 @@ def test_one_of_each_group_stays_with_missing_and_repeated_ids(spark):
     )
 
 
+def test_labels_are_joined_with_counts_not_with_texts(spark, monkeypatch):
+    """With more labels than can be broadcast, a join shuffles both of its sides."""
+    tables, learn, learned_from = tables_dir("sf0.001"), quality.learn_cutoffs, []
+    monkeypatch.setattr(quality, "learn_cutoffs", lambda *given: learned_from.append(given[0]) or learn(*given))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = queries.read(spark, tables, "documents")
+        assert corpus_pipeline.keep_good_quality(spark, docs, tables).count()
+        plan = learned_from[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Exchange" not in plan
+
+
 def test_pipeline_applies_every_stage(spark):
     tables = tables_dir("sf0.01")
     docs, sizes = queries.read(spark, tables, "documents"), []
